@@ -1,0 +1,68 @@
+"""A keyed table kept current by idempotent, versioned upserts.
+
+Each committed version is a complete Parquet copy of the table written into its
+own folder ``v=<batch>-<attempt>``; Spark's ``_SUCCESS`` marker is the commit.
+Readers take the highest committed batch. Applying a batch id that is already
+committed is a no-op, so a streaming ``foreachBatch`` sink (which replays the
+last batch after a restart) or a re-run job never counts a delivery twice.
+
+Every version rewrites the table; that suits tables with one row per key and
+day (they are small next to the raw feeds). Old versions are left in place for
+audit; clearing them is an operational choice outside this module.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """``(batch, folder)`` of every committed version, oldest first."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
+        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(m.group(1)), status.getPath().toString()))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """The latest committed version, or None when nothing is committed yet."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(versions[-1][1])
+
+
+def upsert(spark: SparkSession, table: str, changes: DataFrame, batch_id: int,
+           combine: Callable[[DataFrame], DataFrame]) -> bool:
+    """Merge ``changes`` into ``table`` as version ``batch_id``.
+
+    ``combine`` turns the union of the current rows and the changes into one row
+    per key; it must be associative (a re-aggregation of partial states, or
+    "newest row wins"). Returns False when the batch was already committed.
+    """
+    versions = committed_versions(spark, table)
+    if versions and versions[-1][0] >= batch_id:
+        return False
+    current = spark.read.parquet(versions[-1][1]) if versions else None
+    merged = combine(changes if current is None else current.unionByName(changes))
+    merged.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    return True
