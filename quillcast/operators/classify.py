@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from quillcast.functions.columns import TOKEN_PATTERN, top_label, tokenize
 from quillcast.operators.text import hashed_feature_stages
 
-_TOKENS_SQL = ("SELECT *, regexp_extract_all(coalesce({col}, ''), r'" + TOKEN_PATTERN + "', 0) AS _tokens FROM __THIS__")
+_TOKENS_SQL = ("SELECT *, regexp_extract_all(coalesce(__COL__, ''), r'" + TOKEN_PATTERN + "', 0) AS _tokens FROM __THIS__")
 _ATTRS_SQL = ("SELECT *, transform(_tokens, x -> lower(x)) AS _norm, transform(_tokens, x -> substring(x, 1, 1)) AS _prefix, "
               "transform(_tokens, x -> CASE WHEN length(x) <= 3 THEN x ELSE substring(x, -3, 3) END) AS _suffix, "
               "transform(_tokens, x -> regexp_replace(regexp_replace(regexp_replace(regexp_replace(x, r'\\p{Lu}', 'X'), "
@@ -37,12 +37,12 @@ _ATTRS_SQL = ("SELECT *, transform(_tokens, x -> lower(x)) AS _norm, transform(_
 
 
 def text_pipeline(text_col: str = "text", label_col: str = "label", reg_param: float = 0.01,
-                  max_iter: int = 100) -> Pipeline:
+                  max_iter: int = 50) -> Pipeline:
     """Tokens, hashed attributes and a (multinomial) logistic regression."""
     _, hash_stages = hashed_feature_stages("_tokens", "features")
     lr = LogisticRegression(featuresCol="features", labelCol=label_col, regParam=reg_param, elasticNetParam=0.0,
-                            maxIter=max_iter, family="multinomial", probabilityCol="probability")
-    return Pipeline(stages=[SQLTransformer(statement=_TOKENS_SQL.format(col=text_col)),
+                            maxIter=max_iter, tol=1e-4, family="multinomial", probabilityCol="probability")
+    return Pipeline(stages=[SQLTransformer(statement=_TOKENS_SQL.replace("__COL__", text_col)),
                             SQLTransformer(statement=_ATTRS_SQL), *hash_stages, lr])
 
 

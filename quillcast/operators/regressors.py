@@ -9,7 +9,7 @@ rows, so a value is only used when it was known 14 days earlier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Continents whose figures the reference pipelines use, in the order given.
@@ -143,3 +143,13 @@ JOIN macro_indicators m ON m.obs_date = c.ds - 14""")
 
 
 LEAD_ALIGNED_SQL = _lead_sql()
+
+
+def macro_as_of(macro: DataFrame) -> DataFrame:
+    """Each indicator carried forward to every later observation day (latest published value).
+
+    The macro table has one row per calendar day at most, so the running window
+    over it is bounded by the calendar.
+    """
+    w = Window.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return macro.select("obs_date", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in MACRO_NAMES])

@@ -37,8 +37,18 @@ def fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_params(spark, FC.fit_additive(train), "fit_additive")
 
 
-def _lagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    lagged = R.lagged_regressors(closes(spark, data_dir), read_table(spark, data_dir, "macro_indicators"), cases(spark, data_dir))
+def _lagged(spark: SparkSession, data_dir: str, as_of: bool = False) -> DataFrame:
+    """Closes with the 14-day-lagged regressors, complete rows only.
+
+    With ``as_of`` each macro indicator is its latest value published on or
+    before ``ds - 14`` (monthly and quarterly series are step functions), so no
+    value from after the lag date is used; without it only days whose lag date
+    has a value of every indicator remain.
+    """
+    macro = read_table(spark, data_dir, "macro_indicators")
+    if as_of:
+        macro = R.macro_as_of(macro)
+    lagged = R.lagged_regressors(closes(spark, data_dir), macro, cases(spark, data_dir))
     return R.complete_regressor_rows(lagged, R.LAGGED_REGRESSORS)
 
 
@@ -176,8 +186,11 @@ def vaccination_sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def macro_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest with the five 14-day-lagged regressors over each ticker's last 100 eligible cutoffs."""
-    s = _lagged(spark, data_dir)
+    """Backtest with the five 14-day-lagged regressors over each ticker's last 100 eligible cutoffs.
+
+    Macro indicators are taken as of the lag date (latest published value).
+    """
+    s = _lagged(spark, data_dir, as_of=True)
     spec = FC.ModelSpec(regressors=tuple(R.LAGGED_REGRESSORS))
     return _score_backtest(spark, "macro_forecast", s, FC.select_cutoffs(s, "last"), spec)
 
@@ -185,7 +198,7 @@ def macro_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_news_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``macro_forecast`` plus same-day sentiment of keyword-relevant headlines; days without any are 2."""
     rel = daily_sentiment(spark, data_dir, relevant_only=True)
-    s = _lagged(spark, data_dir).join(rel, "ds", "left").withColumn("sentiment", F.coalesce("sentiment", F.lit(2.0)))
+    s = _lagged(spark, data_dir, as_of=True).join(rel, "ds", "left").withColumn("sentiment", F.coalesce("sentiment", F.lit(2.0)))
     spec = FC.ModelSpec(regressors=(*R.LAGGED_REGRESSORS, "sentiment"))
     return _score_backtest(spark, "macro_news_forecast", s, FC.select_cutoffs(s, "last"), spec)
 

@@ -38,6 +38,17 @@ def newest_wins(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
 
 
 def stream_source(data_dir: str, name: str) -> str:
-    """A table of a data folder, given either as ``<name>.parquet`` or as a folder of files."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return path if os.path.exists(path) or "://" in path else f"{data_dir.rstrip('/')}/{name}"
+    """Stream path of one table of a data folder.
+
+    A folder ``<name>.parquet/`` (or ``<name>/``) is streamed as it is. A single
+    ``<name>.parquet`` file is given as the one-item glob ``{<name>.parquet}``:
+    the file source needs a folder or a pattern, and this pattern matches that
+    file and nothing else.
+    """
+    base = data_dir.rstrip("/")
+    path = f"{base}/{name}.parquet"
+    if os.path.isdir(path) or "://" in base:
+        return path
+    if os.path.isfile(path):
+        return f"{base}/{{{name}.parquet}}"
+    return f"{base}/{name}"
