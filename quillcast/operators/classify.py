@@ -105,7 +105,7 @@ class MultiLabelBayes:
         summed = hit.groupBy(*keep).agg(Summarizer.sum(F.col("wv")).alias("s"))
         k = len(self.categories)
         base = df.select(*keep).join(summed, keep, "left")
-        s = F.coalesce(vector_to_array("s"), F.array(*[F.lit(0.0)] * k))
+        s = F.when(F.col("s").isNotNull(), vector_to_array("s")).otherwise(F.array(*[F.lit(0.0)] * k))
         bias = F.array(*[F.lit(b) for b in self.bias])
         scores = F.zip_with(s, bias, lambda x, b: 1.0 / (1.0 + F.exp(-(x + b))))
         return base.select(*keep, scores.alias("scores"))

@@ -79,7 +79,7 @@ def pooled_vectors(tokens_df: DataFrame, vectors: DataFrame, key: str = "news_id
     pooled = dense.groupBy(key).agg(F.count(F.lit(1)).alias("n_found"), Summarizer.mean(F.col("vec")).alias("m"))
     return (tokens_df.select(key).join(pooled, key, "left")
             .select(key, F.coalesce("n_found", F.lit(0)).cast("int").alias("n_found"),
-                    vector_to_array("m").alias("vector")))
+                    F.when(F.col("m").isNotNull(), vector_to_array("m")).alias("vector")))
 
 
 def hashed_feature_stages(tokens: str = "tokens", out: str = "features"):
