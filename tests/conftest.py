@@ -1,5 +1,4 @@
 import os
-import sys
 import tempfile
 
 import duckdb
@@ -7,9 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from quillcast.session import build_session  # noqa: E402
+from quillcast.session import build_session
 
 TABLES = ["fx_quotes", "news_raw", "phrase_lines", "emotion_corpus", "web_pages", "label_sets",
           "macro_indicators", "health_daily", "word_vectors"]
