@@ -74,3 +74,27 @@ def convert_emotion_corpus(corpus: DataFrame, categories: list[str]) -> tuple[Da
     valid = corpus.filter(~bad).select("text_id", "split", "text", parse_labels("labels").alias("labels"))
     valid = valid.withColumn("targets", multi_hot("labels", categories))
     return valid, corpus.filter(bad)
+
+
+# Reference SQL (DuckDB) for the corpus jobs with exactly stated results.
+DISTINCT_LABELS_SQL = r"""
+SELECT regexp_extract(value, '@([^@]*)$', 1) AS raw_label, count(*) AS n
+FROM phrase_lines WHERE contains(value, '@') GROUP BY 1
+"""
+
+READ_CATEGORIES_SQL = "SELECT DISTINCT label_id, label FROM label_sets WHERE label_set = 'emotion'"
+
+CORPUS_LABEL_PARSE_SQL = r"""
+WITH p AS (SELECT *, row_number() OVER (ORDER BY text_id, text) - 1 AS r,
+  list_filter(string_split(labels, ','), lambda x: x <> '') AS items FROM emotion_corpus)
+SELECT text_id, r, list_filter(list_transform(items, lambda x: TRY_CAST(x AS INTEGER)), lambda x: x IS NOT NULL) AS labels,
+  CAST(len(list_filter(items, lambda x: coalesce(NOT (TRY_CAST(x AS INTEGER) BETWEEN 0 AND 27), true))) AS INTEGER) AS n_invalid
+FROM p
+"""
+
+SENTIMENT_TOTALS_SQL = r"""
+WITH k AS (SELECT lower(regexp_replace(regexp_extract(value, '@([^@]*)$', 1), '^\s+|\s+$', '', 'g')) AS label
+           FROM phrase_lines WHERE contains(value, '@') AND NOT regexp_matches(value, '^\s*$'))
+SELECT 'all' AS split, CASE label WHEN 'negative' THEN 0 WHEN 'neutral' THEN 1 ELSE 2 END AS sentiment_id, count(*) AS n
+FROM k GROUP BY 2
+"""

@@ -147,3 +147,60 @@ def roc_auc(df: DataFrame, categories: list[str], gold: str = "gold", scores: st
 def accuracy(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """Share of rows whose predicted label equals the actual one."""
     return df.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col(actual) == F.col(predicted)).cast("int")).alias("accuracy"))
+
+
+# Reference SQL (DuckDB) for the stand-in forecasts, built on the series module's CTEs.
+def _stand_in_sql(select: str) -> str:
+    from quillcast.operators.series import CHRONO_SPLIT_CTE, _with_clean
+    return _with_clean(CHRONO_SPLIT_CTE + """,
+st AS (SELECT ticker, ds, y, CASE WHEN c = 7 THEN m END AS yhat, split FROM (
+  SELECT *, avg(y) OVER f AS m, count(y) OVER f AS c FROM split
+  WINDOW f AS (PARTITION BY ticker ORDER BY ds ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)) x),
+test AS (SELECT * FROM st WHERE split = 'test' AND yhat IS NOT NULL) """ + select)
+
+
+FORECAST_METRICS_SQL = _stand_in_sql("""SELECT ticker, count(*) AS n, avg(abs(yhat - y)) AS mae,
+  CASE WHEN avg(y) <> 0 THEN 100 * avg(abs(yhat - y)) / avg(y) END AS pct_mae,
+  sqrt(avg((yhat - y) * (yhat - y))) AS rmse, avg(yhat - y) AS bias FROM test GROUP BY ticker""")
+
+ERROR_PERCENTILES_SQL = _stand_in_sql("""SELECT ticker, quantile_cont(abs(y - yhat), 0.05) AS p05,
+  quantile_cont(abs(y - yhat), 0.25) AS p25, quantile_cont(abs(y - yhat), 0.5) AS p50,
+  quantile_cont(abs(y - yhat), 0.75) AS p75, quantile_cont(abs(y - yhat), 0.95) AS p95 FROM test GROUP BY ticker""")
+
+
+def _rolling_variant_sql() -> str:
+    from quillcast.operators.series import CHRONO_SPLIT_CTE, _with_clean
+    return _with_clean(CHRONO_SPLIT_CTE + """,
+w AS (SELECT *, avg(y) OVER a AS m1, count(y) OVER a AS c1, avg(y) OVER b AS m2, count(y) OVER b AS c2 FROM split
+  WINDOW a AS (PARTITION BY ticker ORDER BY ds ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         b AS (PARTITION BY ticker ORDER BY ds ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
+v AS (SELECT ticker, y, 'with_current' AS variant, CASE WHEN c1 = 7 THEN m1 END AS yhat FROM w WHERE split = 'test'
+      UNION ALL SELECT ticker, y, 'past_only', CASE WHEN c2 = 7 THEN m2 END FROM w WHERE split = 'test')
+SELECT ticker, variant, count(*) AS n_test, avg(abs(yhat - y)) AS mae,
+  CASE WHEN avg(y) <> 0 THEN 100 * avg(abs(yhat - y)) / avg(y) END AS pct_mae,
+  sqrt(avg((yhat - y) * (yhat - y))) AS rmse, avg(yhat - y) AS bias
+FROM v WHERE yhat IS NOT NULL GROUP BY ticker, variant""")
+
+
+ROLLING_BASELINE_SQL = _rolling_variant_sql()
+
+
+def _outcomes_sql(select: str) -> str:
+    from quillcast.operators.series import _with_clean
+    return _with_clean("""m AS (SELECT ticker, ds, y, avg(y) OVER (PARTITION BY ticker ORDER BY ds
+  ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS yhat FROM clean),
+o AS (SELECT m.ticker, m.ds AS cutoff, c.ds, m.y AS y_cutoff, c.y AS y_ds, m.yhat,
+  CASE WHEN c.y - m.y > 0 THEN 1 ELSE 0 END AS actual_up, CASE WHEN m.yhat - m.y > 0 THEN 1 ELSE 0 END AS predicted_up
+  FROM m JOIN clean c ON c.ticker = m.ticker AND c.ds = m.ds + 14
+  WHERE m.ds BETWEEN DATE '2024-01-01' AND DATE '2024-05-20') """ + select)
+
+
+DIRECTIONAL_OUTCOMES_SQL = _outcomes_sql("SELECT * FROM o")
+
+DIRECTION_ACCURACY_SQL = _outcomes_sql("""SELECT ticker, count(*) AS n, avg(CASE WHEN actual_up = predicted_up THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM o GROUP BY ticker UNION ALL
+SELECT 'ALL', count(*), avg(CASE WHEN actual_up = predicted_up THEN 1.0 ELSE 0.0 END) FROM o HAVING count(*) > 0""")
+
+CONFUSION_MATRIX_SQL = _outcomes_sql("""SELECT g.a AS actual, g.p AS predicted, count(o.ticker) AS n
+FROM (SELECT * FROM (VALUES (0), (1)) t(a), (VALUES (0), (1)) u(p)) g
+LEFT JOIN o ON o.actual_up = g.a AND o.predicted_up = g.p GROUP BY g.a, g.p""")

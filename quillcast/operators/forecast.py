@@ -303,3 +303,14 @@ def rolling_mean_forecast(series: DataFrame, cutoffs: DataFrame, n: int = 7, hor
     m = series.withColumn("_m", F.avg("y").over(w)).select("ticker", F.col("ds").alias("cutoff"), F.col("_m").alias("yhat"))
     c = cutoffs.select("ticker", "cutoff").distinct().join(m, ["ticker", "cutoff"])
     return c.withColumn("ds", F.date_add("cutoff", horizon_days))
+
+
+def _cutoffs_sql() -> str:
+    from quillcast.operators.series import _with_clean
+    return _with_clean("""r AS (SELECT ticker, ds, row_number() OVER (PARTITION BY ticker ORDER BY ds DESC) AS k FROM clean)
+SELECT DISTINCT ticker, 'range' AS rule, ds AS cutoff FROM clean WHERE ds BETWEEN DATE '2024-01-01' AND DATE '2024-05-20'
+UNION ALL SELECT ticker, 'last', ds FROM r WHERE k BETWEEN 15 AND 114""")
+
+
+# Reference SQL (DuckDB): backtest cutoffs by both rules.
+SELECT_CUTOFFS_SQL = _cutoffs_sql()

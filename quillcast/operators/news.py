@@ -126,3 +126,26 @@ FROM news_raw WHERE txt IS NOT NULL GROUP BY site
 """
 
 RELEVANT_NEWS_SQL = "SELECT news_id, news_date, txt, 1 AS relevant FROM (" + CLEAN_HEADLINES_SQL + ") c WHERE contains(txt, 'VEXQOR')"
+
+# Reference SQL (DuckDB): daily headline counts attached to each pair's clean closes.
+def _attach_news_sql() -> str:
+    from quillcast.operators.quotes import CLEAN_CLOSES_CTE
+    return ("WITH " + CLEAN_CLOSES_CTE + ", h AS (" + CLEAN_HEADLINES_SQL + """),
+d AS (SELECT news_date AS ds, count(*) AS n_headlines, sum(CASE WHEN contains(txt, 'VEXQOR') THEN 1 ELSE 0 END) AS n_relevant
+      FROM h GROUP BY news_date)
+SELECT c.ticker, c.ds, c.y, d.n_headlines, d.n_relevant FROM clean c JOIN d ON d.ds = c.ds""")
+
+
+ATTACH_NEWS_SQL = _attach_news_sql()
+
+
+def _label_direction_sql() -> str:
+    from quillcast.operators.quotes import CLEAN_CLOSES_CTE
+    return ("WITH " + CLEAN_CLOSES_CTE + ", h AS (" + CLEAN_HEADLINES_SQL + """),
+t AS (SELECT ticker FROM clean GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 1),
+f AS (SELECT ds, lead(y, 5) OVER (ORDER BY ds) - y AS ch FROM clean WHERE ticker = (SELECT ticker FROM t))
+SELECT h.news_id, h.txt, CASE WHEN ch > 0 THEN 1 ELSE 0 END AS y_difference
+FROM h JOIN f ON f.ds = h.news_date WHERE ch IS NOT NULL""")
+
+
+LABEL_NEWS_DIRECTION_SQL = _label_direction_sql()

@@ -2,12 +2,15 @@
 
 import pytest
 
+from quillcast.operators import corpus as CO
+from quillcast.operators import evaluation as EV
+from quillcast.operators import forecast as FO
 from quillcast.operators import news as N
 from quillcast.operators import profile as P
 from quillcast.operators import quotes as Q
 from quillcast.operators import regressors as R
 from quillcast.operators import series as S
-from quillcast.plans import news_jobs, quote_jobs, regressor_jobs
+from quillcast.plans import corpus_jobs, forecast_jobs, news_jobs, quote_jobs, regressor_jobs
 
 from .conftest import assert_frames_match, data_root, duck, odd_dir
 
@@ -41,6 +44,18 @@ CASES = {
     "lagged_regressors": (regressor_jobs.lagged_regressors, R.LAGGED_REGRESSORS_SQL),
     "lead_aligned_panel": (regressor_jobs.lead_aligned_panel, R.LEAD_ALIGNED_SQL),
     "regressor_correlation": (regressor_jobs.regressor_correlation, R.REGRESSOR_CORRELATION_SQL),
+    "attach_news": (news_jobs.attach_news, N.ATTACH_NEWS_SQL),
+    "label_news_direction": (news_jobs.label_news_direction, N.LABEL_NEWS_DIRECTION_SQL),
+    "forecast_metrics": (forecast_jobs.forecast_metrics, EV.FORECAST_METRICS_SQL),
+    "error_percentiles": (forecast_jobs.error_percentiles, EV.ERROR_PERCENTILES_SQL),
+    "rolling_baseline": (forecast_jobs.rolling_baseline, EV.ROLLING_BASELINE_SQL),
+    "directional_outcomes": (forecast_jobs.directional_outcomes, EV.DIRECTIONAL_OUTCOMES_SQL),
+    "direction_accuracy": (forecast_jobs.direction_accuracy, EV.DIRECTION_ACCURACY_SQL),
+    "direction_confusion_matrix": (forecast_jobs.direction_confusion_matrix, EV.CONFUSION_MATRIX_SQL),
+    "select_cutoffs": (forecast_jobs.select_cutoffs, FO.SELECT_CUTOFFS_SQL),
+    "distinct_labels": (corpus_jobs.distinct_labels, CO.DISTINCT_LABELS_SQL),
+    "read_categories": (corpus_jobs.read_categories, CO.READ_CATEGORIES_SQL),
+    "corpus_label_parse": (corpus_jobs.corpus_label_parse, CO.CORPUS_LABEL_PARSE_SQL),
 }
 
 
@@ -52,3 +67,11 @@ def test_matches_reference_sql(spark, name, folder):
     expected = duck(data_dir).execute(sql).df()
     actual = job(spark, data_dir).toPandas()
     assert_frames_match(actual[list(expected.columns)], expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sentiment_totals_match_reference_sql(spark, folder):
+    data_dir = f"{data_root()}/{folder}" if folder != "odd" else odd_dir()
+    expected = duck(data_dir).execute(CO.SENTIMENT_TOTALS_SQL).df()
+    actual = corpus_jobs.sentiment_class_counts(spark, data_dir).filter("split = 'all'").toPandas()
+    assert_frames_match(actual[list(expected.columns)], expected)
