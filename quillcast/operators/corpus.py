@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import count_invalid_labels, encode_sentiment, multi_hot, parse_labels
-from quillcast.operators.ordering import assign_text_ids, global_position, seeded_split
+from quillcast.operators.ordering import bucketed_position, global_position, id_bucket_width, seeded_split
 
 _LAST_SEP = r"(?s)^(.*)@([^@]*)$"
 
@@ -23,7 +23,10 @@ def build_sentiment_corpus(lines: DataFrame, seed: int = 42) -> DataFrame:
     kept = labelled_lines(lines)
     label = F.lower(F.regexp_replace("raw_label", r"^\s+|\s+$", ""))
     corpus = kept.select("line_no", "text", encode_sentiment(label).alias("sentiment_id"))
-    corpus = assign_text_ids(corpus, [F.col("line_no")])
+    lo, hi = corpus.agg(F.min("line_no"), F.max("line_no")).first()
+    width = id_bucket_width(lo or 0, hi or 0)
+    corpus = bucketed_position(corpus, [F.col("line_no")], [F.floor((F.col("line_no") - F.lit(lo or 0)) / width)], "_pos") \
+        .withColumn("text_id", F.concat(F.lit("T"), F.col("_pos").cast("string"))).drop("_pos")
     return seeded_split(corpus, ["text_id"], seed).select("text", "sentiment_id", "text_id", "split")
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillcast.session import ensure_importable
+from quillcast.session import ensure_importable, task_partitions
 
 EPOCH = pd.Timestamp("1970-01-01")
 YEAR_DAYS = 365.25
@@ -174,7 +174,8 @@ def fit_additive(train: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
             return pd.DataFrame(columns=PARAMS_SCHEMA.fieldNames())
         return pd.DataFrame([_params_row(pdf["ticker"].iloc[0], p, regs)])
 
-    return train.select(*cols).groupBy("ticker").applyInPandas(fit_group, PARAMS_SCHEMA)
+    data = train.select(*cols).repartition(task_partitions(train.sparkSession), "ticker")
+    return data.groupBy("ticker").applyInPandas(fit_group, PARAMS_SCHEMA)
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -273,6 +274,7 @@ def backtest(series: DataFrame, cutoffs: DataFrame, horizon_days: int = 14, spec
             return pd.DataFrame(columns=["ticker", "cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper"])
         return pd.concat(out, ignore_index=True)
 
+    data = data.repartition(task_partitions(series.sparkSession), "ticker")
     return data.groupBy("ticker").applyInPandas(run, BACKTEST_SCHEMA)
 
 

@@ -32,6 +32,30 @@ def global_position(df: DataFrame, order_cols: list, out: str = "pos") -> DataFr
             .withColumn(out, (F.col("_off") + within).cast("bigint")).drop("_p", "_off", "_mid"))
 
 
+def bucketed_position(df: DataFrame, order_cols: list, bucket_exprs: list, out: str = "pos") -> DataFrame:
+    """Dense position in ``order_cols`` order, using order-preserving buckets.
+
+    ``bucket_exprs`` must sort like a prefix of the order (e.g. a day and an id
+    range, or a hash prefix). Rows are counted per bucket; the bucket table
+    (sized to about 2^17 rows by the caller's bucket width) is prefix-summed
+    and broadcast, and each row adds its rank inside its bucket. Nothing is
+    checkpointed and no task sees more than one bucket's rows.
+    """
+    names = [f"_b{i}" for i in range(len(bucket_exprs))]
+    b = df.withColumns({n: e for n, e in zip(names, bucket_exprs)})
+    counts = b.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_off", F.coalesce(
+        F.sum("_n").over(Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    inner = F.row_number().over(Window.partitionBy(*names).orderBy(*order_cols)) - 1
+    j = b.join(F.broadcast(offsets.select(*names, "_off")), names, "inner")
+    return j.withColumn(out, (F.col("_off") + inner).cast("bigint")).drop(*names, "_off")
+
+
+def id_bucket_width(lo: int, hi: int, target_buckets: int = 1 << 17) -> int:
+    """Width of id-range buckets over ``[lo, hi]`` giving at most ``target_buckets`` buckets."""
+    return max(1, -(-(hi - lo + 1) // target_buckets))
+
+
 def seeded_order_key(key_cols: list[str], seed: int):
     """A reproducible pseudo-random sort key: md5 of the seed and the row key."""
     return F.md5(F.concat_ws("\u0001", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key_cols]))
@@ -51,8 +75,12 @@ def seeded_split(df: DataFrame, key_cols: list[str], seed: int = 42, out: str =
     """Shuffle by a seeded hash of the key and cut exactly 70% train, 2/3 of the rest test, the rest dev."""
     n = df.count()
     train, test, _ = split_sizes(n)
-    order = [seeded_order_key(key_cols, seed)] + [F.col(c) for c in key_cols]
-    ranked = global_position(df, order, "_rank")
+    h = seeded_order_key(key_cols, seed)
+    order = [h] + [F.col(c) for c in key_cols]
+    k = 1
+    while 16 ** k * 65536 < n:
+        k += 1
+    ranked = bucketed_position(df, order, [F.substring(h, 1, k)], "_rank")
     lab = F.when(F.col("_rank") < train, "train").when(F.col("_rank") < train + test, "test").otherwise("dev")
     return ranked.withColumn(out, lab).drop("_rank")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import parse_day_first
-from quillcast.session import ensure_importable
+from quillcast.session import ensure_importable, task_partitions
 
 ARCHIVE_BASE = "http://archive.fxdesk.example/"
 LISTING_MARK = "archive.php?start="
@@ -164,6 +164,7 @@ def listing_cells(pages: DataFrame) -> DataFrame:
     """Every td of the news table's rows after the first: its text and first link."""
     ensure_importable(pages.sparkSession)
     listing = latest_pages(pages.filter(F.col("url").contains(LISTING_MARK)))
+    listing = listing.repartition(task_partitions(pages.sparkSession), "url")
     return listing.mapInPandas(_cells_batches, "page_url string, cell_no int, txt string, href string")
 
 
@@ -178,6 +179,7 @@ def article_dates(pages: DataFrame) -> DataFrame:
     """Text of each article page's fourth div and the day it names."""
     ensure_importable(pages.sparkSession)
     articles = latest_pages(pages.filter(F.col("url").contains(ARTICLE_MARK)))
+    articles = articles.repartition(task_partitions(pages.sparkSession), "url")
     texts = articles.mapInPandas(_div_batches, "url string, date_text string")
     return texts.withColumn("news_date", parse_day_first("date_text"))
 

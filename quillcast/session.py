@@ -79,3 +79,14 @@ def ensure_importable(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def task_partitions(spark: SparkSession) -> int:
+    """Partition count for compute-heavy stages (model fits, page parsing).
+
+    Adaptive execution merges small shuffle partitions by bytes, which would put a
+    few small but CPU-heavy groups into one task; an explicit count keeps them
+    spread over the cluster's cores.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
