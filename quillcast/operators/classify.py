@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quillcast.functions.columns import TOKEN_PATTERN, top_label, tokenize
 from quillcast.operators.text import hashed_feature_stages
+from quillcast.session import task_partitions
 
 _TOKENS_SQL = ("SELECT *, regexp_extract_all(coalesce(__COL__, ''), r'" + TOKEN_PATTERN + "', 0) AS _tokens FROM __THIS__")
 _ATTRS_SQL = ("SELECT *, transform(_tokens, x -> lower(x)) AS _norm, transform(_tokens, x -> substring(x, 1, 1)) AS _prefix, "
@@ -46,8 +47,19 @@ def text_pipeline(text_col: str = "text", label_col: str = "label", reg_param: f
                             SQLTransformer(statement=_ATTRS_SQL), *hash_stages, lr])
 
 
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
 def train_text_classifier(train: DataFrame, text_col: str, label_col: str, reg_param: float = 0.01) -> PipelineModel:
+    """Fit the text pipeline; the training rows are spread over partitions sized by their count.
+
+    Each optimiser step is one pass over the partitions, so a small training set
+    is best held in few partitions and a large one spread over many.
+    """
     data = train.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
+    n = data.count()
+    parts = max(1, min(task_partitions(train.sparkSession), -(-n // ROWS_PER_TRAINING_PARTITION)))
+    data = data.repartition(parts)
     return text_pipeline("text", "label", reg_param).fit(data)
 
 

@@ -23,11 +23,11 @@ def build_sentiment_corpus(lines: DataFrame, seed: int = 42) -> DataFrame:
     kept = labelled_lines(lines)
     label = F.lower(F.regexp_replace("raw_label", r"^\s+|\s+$", ""))
     corpus = kept.select("line_no", "text", encode_sentiment(label).alias("sentiment_id"))
-    lo, hi = corpus.agg(F.min("line_no"), F.max("line_no")).first()
+    lo, hi, n = corpus.agg(F.min("line_no"), F.max("line_no"), F.count(F.lit(1))).first()
     width = id_bucket_width(lo or 0, hi or 0)
     corpus = bucketed_position(corpus, [F.col("line_no")], [F.floor((F.col("line_no") - F.lit(lo or 0)) / width)], "_pos") \
         .withColumn("text_id", F.concat(F.lit("T"), F.col("_pos").cast("string"))).drop("_pos")
-    return seeded_split(corpus, ["text_id"], seed).select("text", "sentiment_id", "text_id", "split")
+    return seeded_split(corpus, ["text_id"], seed, n=n).select("text", "sentiment_id", "text_id", "split")
 
 
 def distinct_labels(lines: DataFrame) -> DataFrame:

@@ -71,9 +71,12 @@ def split_sizes(n: int, train_ratio: float = 0.7) -> tuple[int, int, int]:
     return train, test, n - train - test
 
 
-def seeded_split(df: DataFrame, key_cols: list[str], seed: int = 42, out: str = "split") -> DataFrame:
-    """Shuffle by a seeded hash of the key and cut exactly 70% train, 2/3 of the rest test, the rest dev."""
-    n = df.count()
+def seeded_split(df: DataFrame, key_cols: list[str], seed: int = 42, out: str = "split", n: int | None = None) -> DataFrame:
+    """Shuffle by a seeded hash of the key and cut exactly 70% train, 2/3 of the rest test, the rest dev.
+
+    ``n`` is the row count when the caller already knows it.
+    """
+    n = df.count() if n is None else n
     train, test, _ = split_sizes(n)
     h = seeded_order_key(key_cols, seed)
     order = [h] + [F.col(c) for c in key_cols]

@@ -131,10 +131,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ sentiment model
-def _sentiment_model(spark: SparkSession, data_dir: str):
-    corpus = sentiment_corpus(spark, data_dir).cache()
-    model = train_text_classifier(corpus.filter(F.col("split") == "train"), "text", "sentiment_id")
-    return corpus, model
+_SAVED_SENTIMENT: dict[tuple, str] = {}
 
 
 def _sentiment_metrics(model: PipelineModel, corpus: DataFrame) -> DataFrame:
@@ -148,28 +145,47 @@ def _sentiment_metrics(model: PipelineModel, corpus: DataFrame) -> DataFrame:
     return by_split.join(share, "split").withColumn("majority_class", F.lit(maj))
 
 
-def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the train split; save the model with its dev and test scores."""
-    corpus, model = _sentiment_model(spark, data_dir)
-    root = work_path(spark, "train_sentiment_classifier")
+def train_sentiment_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
+    """Train on the corpus train split and save the model with its per-split scores; returns the folder."""
+    corpus = sentiment_corpus(spark, data_dir, seed).cache()
+    model = train_text_classifier(corpus.filter(F.col("split") == "train"), "text", "sentiment_id")
+    root = work_path(spark, "sentiment_model")
     model.write().save(f"{root}/model")
-    metrics = _sentiment_metrics(model, corpus)
-    write_metrics(metrics, f"{root}/metrics")
-    return spark.read.json(f"{root}/metrics")
+    write_metrics(_sentiment_metrics(model, corpus), f"{root}/metrics")
+    corpus.unpersist()
+    _SAVED_SENTIMENT[(spark.sparkContext.applicationId, data_dir, seed)] = root
+    return root
+
+
+def saved_sentiment_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
+    """The folder of this session's saved sentiment model for ``data_dir``, training it on first use."""
+    root = _SAVED_SENTIMENT.get((spark.sparkContext.applicationId, data_dir, seed))
+    return root if root is not None else train_sentiment_model(spark, data_dir, seed)
+
+
+def _metrics_frame(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.json(f"{root}/metrics").select("split", "n", "accuracy", "majority_class", "majority_share")
+
+
+def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the three-class model, save it, and return its train, dev and test scores."""
+    return _metrics_frame(spark, train_sentiment_model(spark, data_dir))
 
 
 def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sentiment model, save it with its test metrics, and label every clean headline."""
-    corpus, model = _sentiment_model(spark, data_dir)
-    root = work_path(spark, "news_sentiment")
-    model.write().save(f"{root}/model")
-    write_metrics(_sentiment_metrics(model, corpus).filter(F.col("split") == "test"), f"{root}/test_metrics")
+    """Label every clean headline with the saved sentiment model (trained on first use)."""
+    root = saved_sentiment_model(spark, data_dir)
     scored = score_text(PipelineModel.load(f"{root}/model"), headlines(spark, data_dir), "txt", SENTIMENT_NAMES,
                         ["news_id", "news_date"])
     return scored.select("news_id", "news_date", F.col("label").alias("sentiment"), F.col("label_id").alias("sentiment_id"),
                          *[F.element_at("scores", i + 1).alias(f"score_{n}") for i, n in enumerate(SENTIMENT_NAMES)])
 
 
+def sentiment_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split accuracy of the saved model next to the majority-class share."""
+    return _metrics_frame(spark, saved_sentiment_model(spark, data_dir)).filter(F.col("split") == "test")
+
+
 def score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-headline category scores from the saved sentiment model."""
     s = news_sentiment(spark, data_dir)
@@ -240,7 +256,7 @@ def evaluate_emotion_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     auc = E.roc_auc(scored, cats).select("label", "auc")
     out = report.join(auc, "label", "left")
     write_metrics(out, f"{root}/test_metrics")
-    return spark.read.json(f"{root}/test_metrics")
+    return spark.read.schema(out.schema).json(f"{root}/test_metrics")
 
 
 # ------------------------------------------------------------------ direction model
@@ -256,10 +272,9 @@ def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     report = E.classification_report(df, names)
     auc = E.roc_auc(df, names).select("label", "auc")
     acc = E.accuracy(scored, "y_difference", "label_id").select(
-        F.lit("accuracy").alias("label"), F.col("n").cast("bigint").alias("tp"), F.lit(None).cast("bigint").alias("fp"),
-        F.lit(None).cast("bigint").alias("fn"), F.col("accuracy").alias("precision"), F.col("accuracy").alias("recall"),
-        F.col("accuracy").alias("f"))
+        F.lit("accuracy").alias("label"), *[F.lit(None).cast("bigint").alias(c) for c in ("tp", "fp", "fn")],
+        *[F.col("accuracy").alias(c) for c in ("precision", "recall", "f")])
     out = report.unionByName(acc).join(auc, "label", "left")
     root = work_path(spark, "direction_classifier")
     write_metrics(out, f"{root}/test_metrics")
-    return spark.read.json(f"{root}/test_metrics")
+    return spark.read.schema(out.schema).json(f"{root}/test_metrics")

@@ -68,3 +68,13 @@ def test_limit_length_zero_keeps_all(spark):
     short = limit_length(valid, 5).toPandas()
     assert (short["n_tokens"] <= 5).all()
     assert isinstance(short, pd.DataFrame)
+
+
+def test_sentiment_model_beats_majority_class(spark):
+    from .conftest import data_root
+    m = corpus_jobs.train_sentiment_classifier(spark, f"{data_root()}/sf0.01").filter("split = 'test'").first()
+    assert m.n > 0 and m.accuracy > m.majority_share + 0.05
+    scored = corpus_jobs.news_sentiment(spark, f"{data_root()}/sf0.01")
+    bad = scored.filter((F.col("score_negative") < 0) | (F.col("score_positive") > 1) |
+                        ~F.col("sentiment").isin("negative", "neutral", "positive"))
+    assert bad.count() == 0

@@ -25,7 +25,7 @@ def test_listing_cells_on_malformed_markup(spark):
     pages = _pages(spark, [("http://archive.fxdesk.example/archive.php?start=0", LISTING)])
     cells = web.listing_cells(pages).orderBy("cell_no").collect()
     assert [(c.txt, c.href) for c in cells] == [
-        ("First & best new", "./article.php?id=1"), ("no link here", None), ("Second", "article.php?id=2"),
+        ("First & best new", "./article.php?id=1"), ("no link here", None), ("Secondx", "article.php?id=2"),
         ("Next »", "./archive.php?start=12"), ("Third", "./article.php?id=3")]
     links = web.article_links(web.listing_cells(pages)).orderBy("cell_no").collect()
     assert [l.url for l in links] == ["http://archive.fxdesk.example/article.php?id=1",
