@@ -22,7 +22,9 @@ _LOW_BITS = 33
 def global_position(df: DataFrame, order_cols: list, out: str = "pos") -> DataFrame:
     """Add a dense, zero-based position in the given total order."""
     shared_root(df.sparkSession)
-    tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The seeded random last key splits runs of identical order keys across range partitions.
+    tagged = (df.orderBy(*order_cols, F.rand(17)).withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     part = F.shiftright("_mid", _LOW_BITS)
     counts = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

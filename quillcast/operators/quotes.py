@@ -62,6 +62,18 @@ def merge_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return delivery_state(d.filter(~F.col("is_weekend"))), d.filter(F.col("is_weekend")).drop("is_weekend")
 
 
+def merged_close_series(raw: DataFrame) -> DataFrame:
+    """``(ticker, ds, y)`` of the merged table (NULL closes kept), reading only the columns a close needs.
+
+    The winning close depends only on ``(has_close, ingested_at, close)``, so the
+    bar's open, high and low are never scanned.
+    """
+    d = raw.select(normalize_ticker("ticker").alias("ticker"), "date", nan_to_null("close").alias("close"), "ingested_at")
+    d = d.filter(~is_weekend("date"))
+    win = F.max(F.struct(F.col("close").isNotNull().alias("has_close"), "ingested_at", "close")).alias("win")
+    return d.groupBy(*KEY).agg(win).select("ticker", F.col("date").alias("ds"), F.col("win.close").alias("y"))
+
+
 def clean_closes(merged: DataFrame) -> DataFrame:
     """``(ticker, ds, y)`` with NULL closes removed: the series every forecast reads."""
     return merged.filter(F.col("close").isNotNull()).select("ticker", F.col("date").alias("ds"), F.col("close").alias("y"))

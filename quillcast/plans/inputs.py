@@ -23,13 +23,12 @@ def merged_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(ticker, ds, y)`` of the merged table, NULL closes kept."""
-    m = merged_quotes(spark, data_dir)
-    return m.select("ticker", F.col("date").alias("ds"), F.col("close").alias("y"))
+    return quotes.merged_close_series(read_table(spark, data_dir, "fx_quotes"))
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean closes ``(ticker, ds, y)``, NULL closes removed."""
-    return quotes.clean_closes(merged_quotes(spark, data_dir))
+    return merged_series(spark, data_dir).filter(F.col("y").isNotNull())
 
 
 def headlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close per ticker and day in [2020-01-01, 2024-05-31)."""
-    from quillcast.plans.inputs import merged_quotes
-    return quotes.close_prices(merged_quotes(spark, data_dir))
+    m = merged_series(spark, data_dir).select("ticker", F.col("ds").alias("date"), F.col("y").alias("close"))
+    return quotes.close_prices(m)
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
