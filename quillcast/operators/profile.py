@@ -72,27 +72,90 @@ def _pairwise(x, y):
     return n, F.when(n >= 2, pearson(xa, ya))
 
 
+_PAIR_SCHEMA = "a int, b int, n double, mean_a double, mean_b double, m2a double, m2b double, c double"
+
+
+def _pair_partials(tickers: list[str]):
+    """Per Arrow batch of the wide (date x ticker) table: pairwise-complete co-moments of every pair.
+
+    With ``M`` the presence mask and ``Z`` the returns with zeros where absent,
+    ``M'M`` counts common dates, ``Z'M`` sums a ticker's returns over the dates its
+    partner has, ``(Z*Z)'M`` the squares and ``Z'Z`` the cross products.
+    """
+    import numpy as np
+    import pandas as pd
+
+    t = len(tickers)
+    iu = np.triu_indices(t, 1)
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[tickers].to_numpy(dtype=float, na_value=np.nan)
+            m = (~np.isnan(x)).astype(float)
+            z = np.where(m > 0, x, 0.0)
+            n = m.T @ m
+            sa = z.T @ m
+            saa = (z * z).T @ m
+            sab = z.T @ z
+            nn, s_a, s_b = n[iu], sa[iu], sa.T[iu]
+            with np.errstate(invalid="ignore", divide="ignore"):
+                mean_a = np.where(nn > 0, s_a / nn, 0.0)
+                mean_b = np.where(nn > 0, s_b / nn, 0.0)
+            yield pd.DataFrame({"a": iu[0].astype("int32"), "b": iu[1].astype("int32"), "n": nn,
+                                "mean_a": mean_a, "mean_b": mean_b,
+                                "m2a": np.maximum(saa[iu] - nn * mean_a ** 2, 0.0),
+                                "m2b": np.maximum(saa.T[iu] - nn * mean_b ** 2, 0.0),
+                                "c": sab[iu] - nn * mean_a * mean_b})
+    return run
+
+
+def _merge_pair(pdf):
+    """Exact merge of co-moment partials (parallel variance formulas), then the correlation."""
+    import numpy as np
+    import pandas as pd
+
+    n = ma = mb = m2a = m2b = c = 0.0
+    for r in pdf.itertuples(index=False):
+        if r.n <= 0:
+            continue
+        tot = n + r.n
+        da, db = r.mean_a - ma, r.mean_b - mb
+        m2a += r.m2a + da * da * n * r.n / tot
+        m2b += r.m2b + db * db * n * r.n / tot
+        c += r.c + da * db * n * r.n / tot
+        ma += da * r.n / tot
+        mb += db * r.n / tot
+        n = tot
+    scale_a, scale_b = m2a + n * ma * ma, m2b + n * mb * mb
+    ok = n >= 2 and m2a > 1e-14 * scale_a and m2b > 1e-14 * scale_b
+    corr = float(c / np.sqrt(m2a * m2b)) if ok else None
+    return pd.DataFrame({"a": [int(pdf["a"].iloc[0])], "b": [int(pdf["b"].iloc[0])], "n_common": [int(n)], "corr": [corr]})
+
+
 def return_correlation(returns: DataFrame, tickers: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation of returns for every listed pair ``a < b``.
 
-    Returns are pivoted to one column per listed ticker (one row per date), and
-    every pair is one set of aggregate buffers in a single aggregation. Nothing
-    is joined per date, so no per-date pairs are materialised; the cost grows with
-    the square of the list, which is why the list is explicit.
+    Returns are pivoted to one row per date and one column per listed ticker (the
+    rows are bounded by the calendar). Each Arrow batch yields co-moment partials
+    for all pairs through matrix products; partials are merged exactly per pair.
+    Nothing is joined per date, so no per-date pairs are materialised. The cost
+    grows with the square of the list, which is why the list is explicit.
     """
+    from quillcast.session import ensure_importable
+    spark = returns.sparkSession
     tickers = sorted(set(tickers))
-    wide = (returns.filter(F.col("ticker").isin(tickers)).groupBy("ds").pivot("ticker", tickers).agg(F.first("ret")))
-    pairs = [(a, b) for i, a in enumerate(tickers) for b in tickers[i + 1:]]
-    if not pairs:
-        return returns.sparkSession.createDataFrame([], "ticker_a string, ticker_b string, n_common bigint, corr double")
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        n, c = _pairwise(F.col(f"`{a}`"), F.col(f"`{b}`"))
-        aggs += [n.alias(f"n{k}"), c.alias(f"c{k}")]
-    row = wide.agg(*aggs)
-    structs = [F.struct(F.lit(a).alias("ticker_a"), F.lit(b).alias("ticker_b"), F.col(f"n{k}").alias("n_common"),
-                        F.col(f"c{k}").alias("corr")) for k, (a, b) in enumerate(pairs)]
-    return row.select(F.inline(F.array(*structs)))
+    if len(tickers) < 2:
+        return spark.createDataFrame([], "ticker_a string, ticker_b string, n_common bigint, corr double")
+    ensure_importable(spark)
+    wide = (returns.filter(F.col("ticker").isin(tickers) & F.col("ret").isNotNull())
+            .groupBy("ds").pivot("ticker", tickers).agg(F.first("ret")))
+    partials = wide.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in tickers]).mapInPandas(
+        _pair_partials(tickers), _PAIR_SCHEMA)
+    merged = partials.groupBy("a", "b").applyInPandas(_merge_pair, "a int, b int, n_common bigint, corr double")
+    names = spark.createDataFrame(list(enumerate(tickers)), "i int, ticker string")
+    return (merged.join(F.broadcast(names.withColumnRenamed("i", "a").withColumnRenamed("ticker", "ticker_a")), "a")
+            .join(F.broadcast(names.withColumnRenamed("i", "b").withColumnRenamed("ticker", "ticker_b")), "b")
+            .select("ticker_a", "ticker_b", "n_common", "corr"))
 
 
 def returns_histogram(returns: DataFrame, bins: int = 30) -> DataFrame:

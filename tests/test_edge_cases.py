@@ -181,3 +181,25 @@ def test_histogram_edges(spark):
     from quillcast.operators.profile import returns_histogram
     out = {(r.ticker, r.bin): r.n for r in returns_histogram(df, 3).collect()}
     assert out == {("A", 1): 1, ("A", 2): 1, ("A", 3): 2, ("B", 1): 2}
+
+
+def test_return_correlation_matches_pairwise_pandas(spark):
+    import numpy as np
+    import pandas as pd
+    from quillcast.operators.profile import return_correlation
+    rng = np.random.default_rng(5)
+    days = [D0 + dt.timedelta(days=i) for i in range(120)]
+    rows = []
+    for t in ["A", "B", "C", "FLAT"]:
+        for d in days:
+            if t != "FLAT" and rng.random() < 0.2:
+                continue
+            rows.append((t, d, 0.01 if t == "FLAT" else float(rng.normal(0, 0.01))))
+    df = spark.createDataFrame(rows, "ticker string, ds date, ret double")
+    got = {(r.ticker_a, r.ticker_b): (r.n_common, r.corr) for r in return_correlation(df, ["A", "B", "C", "FLAT"]).collect()}
+    wide = pd.DataFrame(rows, columns=["ticker", "ds", "ret"]).pivot(index="ds", columns="ticker", values="ret")
+    for a, b in [("A", "B"), ("A", "C"), ("B", "C")]:
+        both = wide[[a, b]].dropna()
+        assert got[(a, b)][0] == len(both)
+        assert got[(a, b)][1] == pytest.approx(both[a].corr(both[b]), rel=1e-9)
+    assert got[("A", "FLAT")][1] is None and got[("A", "FLAT")][0] == wide["A"].notna().sum()
