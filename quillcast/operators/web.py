@@ -90,12 +90,13 @@ class _NewsTableCells(HTMLParser):
         return self.cells
 
 
-class _NthDivText(HTMLParser):
-    """Text of the n-th (0-based) div in document order, nested divs counted."""
+class _NthElementText(HTMLParser):
+    """Text of the n-th (0-based) element with a tag in document order, nested ones counted."""
 
-    def __init__(self, index: int = 3):
+    def __init__(self, index: int = 3, tag: str = "div"):
         super().__init__(convert_charrefs=True)
         self.index = index
+        self.tag = tag
         self.divs_seen = 0
         self.open_depth = 0     # >0 while inside the target div
         self.parts: list[str] | None = None
@@ -104,7 +105,7 @@ class _NthDivText(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ("script", "style"):
             self.skip_text += 1
-        elif tag == "div":
+        elif tag == self.tag:
             if self.open_depth:
                 self.open_depth += 1
             elif self.divs_seen == self.index and self.parts is None:
@@ -114,7 +115,7 @@ class _NthDivText(HTMLParser):
     def handle_endtag(self, tag):
         if tag in ("script", "style"):
             self.skip_text = max(0, self.skip_text - 1)
-        elif tag == "div" and self.open_depth:
+        elif tag == self.tag and self.open_depth:
             self.open_depth -= 1
 
     def handle_data(self, data):
@@ -144,13 +145,22 @@ def _cells_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=list(out))
 
 
-def _div_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        texts = []
-        for html in pdf["html"]:
-            p = _parse(_NthDivText(3), html)
-            texts.append(None if p.parts is None else "".join(p.parts).strip())
-        yield pd.DataFrame({"url": pdf["url"], "date_text": texts})
+def _element_batches(tag: str, index: int, out: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            texts = []
+            for html in pdf["html"]:
+                p = _parse(_NthElementText(index, tag), html)
+                texts.append(None if p.parts is None else "".join(p.parts).strip())
+            yield pd.DataFrame({"url": pdf["url"], out: texts})
+    return run
+
+
+def element_text(pages: DataFrame, tag: str = "div", index: int = 3, out: str = "text") -> DataFrame:
+    """Trimmed text of the ``index``-th (0-based) ``tag`` element of each page; NULL when absent."""
+    ensure_importable(pages.sparkSession)
+    pages = pages.select("url", "html").repartition(task_partitions(pages.sparkSession), "url")
+    return pages.mapInPandas(_element_batches(tag, index, out), f"url string, {out} string")
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -177,10 +187,8 @@ def article_links(cells: DataFrame, base: str = ARCHIVE_BASE) -> DataFrame:
 
 def article_dates(pages: DataFrame) -> DataFrame:
     """Text of each article page's fourth div and the day it names."""
-    ensure_importable(pages.sparkSession)
     articles = latest_pages(pages.filter(F.col("url").contains(ARTICLE_MARK)))
-    articles = articles.repartition(task_partitions(pages.sparkSession), "url")
-    texts = articles.mapInPandas(_div_batches, "url string, date_text string")
+    texts = element_text(articles, "div", 3, "date_text")
     return texts.withColumn("news_date", parse_day_first("date_text"))
 
 
