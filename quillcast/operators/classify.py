@@ -89,17 +89,23 @@ class MultiLabelBayes:
             toks = F.transform(toks, lambda x: F.lower(x))
         return F.array_distinct(toks)
 
-    def fit(self, train: DataFrame, text_col: str = "text", labels_col: str = "labels") -> "MultiLabelBayes":
+    def count_terms(self, train: DataFrame, text_col: str = "text", labels_col: str = "labels"):
+        """Per-token document counts per category (one aggregation) and the corpus totals."""
         k = len(self.categories)
         onehot = F.array(*[F.when(F.array_contains(labels_col, i), 1.0).otherwise(0.0) for i in range(k)])
-        docs = train.select(self._doc_terms(train, text_col).alias("terms"), onehot.alias("y"))
-        docs = docs.withColumn("yv", array_to_vector("y"))
+        docs = train.select(self._doc_terms(train, text_col).alias("terms"), array_to_vector(onehot).alias("yv"))
         totals = docs.agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(F.col("yv")).alias("pos")).first()
-        n, pos = int(totals["n"]), [float(x) for x in totals["pos"].toArray()] if totals["pos"] is not None else [0.0] * k
-        neg = [n - p for p in pos]
-        a = self.alpha
+        n = int(totals["n"])
+        pos = [float(x) for x in totals["pos"].toArray()] if totals["pos"] is not None else [0.0] * k
         counts = (docs.select(F.explode("terms").alias("token"), "yv")
                   .groupBy("token").agg(F.count(F.lit(1)).alias("df"), Summarizer.sum(F.col("yv")).alias("c")))
+        return counts, n, pos
+
+    def fit_counts(self, counts: DataFrame, n: int, pos: list[float]) -> "MultiLabelBayes":
+        """Smoothed per-category log-odds weights from precomputed counts."""
+        k = len(self.categories)
+        neg = [n - p for p in pos]
+        a = self.alpha
         c = vector_to_array("c")
         pos_a = F.array(*[F.lit(p) for p in pos])
         neg_a = F.array(*[F.lit(q) for q in neg])
@@ -110,6 +116,9 @@ class MultiLabelBayes:
         self.bias = [math.log((p + a) / (q + a)) for p, q in zip(pos, neg)]
         return self
 
+    def fit(self, train: DataFrame, text_col: str = "text", labels_col: str = "labels") -> "MultiLabelBayes":
+        return self.fit_counts(*self.count_terms(train, text_col, labels_col))
+
     def transform(self, df: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
         """``scores`` in category order (probabilities from summed log-odds)."""
         terms = df.select(*keep, F.posexplode(self._doc_terms(df, text_col)).alias("_i", "token"))

@@ -211,13 +211,21 @@ def _emotion_frames(spark: SparkSession, data_dir: str):
 
 def _select(pos: DataFrame, cats: list[str]) -> DataFrame:
     train = pos.filter(F.col("split") == "train")
-    dev = pos.filter(F.col("split") == "dev")
-    rows = []
+    dev = pos.filter(F.col("split") == "dev").cache()
+    gold = dev.select("r", F.col("labels").alias("gold"))
+    rows, counted = [], {}
     for g in GRID:
-        m = MultiLabelBayes(cats, g["alpha"], g["feature"]).fit(train)
-        scored = m.transform(dev, ["r"]).join(dev.select("r", F.col("labels").alias("gold")), "r")
+        m = MultiLabelBayes(cats, g["alpha"], g["feature"])
+        if g["feature"] not in counted:
+            counts, n, p = m.count_terms(train)
+            counted[g["feature"]] = (counts.cache(), n, p)
+        m.fit_counts(*counted[g["feature"]])
+        scored = m.transform(dev, ["r"]).join(gold, "r")
         auc = E.roc_auc(scored, cats).filter(F.col("label") == "macro").first()["auc"]
         rows.append((g["alpha"], g["feature"], auc))
+    for counts, _, _ in counted.values():
+        counts.unpersist()
+    dev.unpersist()
     spark = pos.sparkSession
     res = spark.createDataFrame(rows, "alpha double, feature string, dev_macro_auc double")
     best = max(rows, key=lambda r: (r[2] if r[2] is not None else -1.0, -r[0]))

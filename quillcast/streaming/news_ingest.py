@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quillcast.operators import news
@@ -26,6 +28,7 @@ def run_news_stream(spark: SparkSession, source: str, root: str, max_files_per_t
     if state is None:
         return spark.createDataFrame([], "news_id bigint, txt string, news_date date, url string, site string")
     clean, undated = news.split_dated(news.clean_from_state(state))
+    undated.write.mode("errorifexists").parquet(f"{root}/quarantine_undated-{uuid.uuid4().hex[:8]}")
     return clean
 
 
