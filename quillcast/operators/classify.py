@@ -38,7 +38,7 @@ _ATTRS_SQL = ("SELECT *, transform(_tokens, x -> lower(x)) AS _norm, transform(_
 
 
 def text_pipeline(text_col: str = "text", label_col: str = "label", reg_param: float = 0.01,
-                  max_iter: int = 50) -> Pipeline:
+                  max_iter: int = 20) -> Pipeline:
     """Tokens, hashed attributes and a (multinomial) logistic regression."""
     _, hash_stages = hashed_feature_stages("_tokens", "features")
     lr = LogisticRegression(featuresCol="features", labelCol=label_col, regParam=reg_param, elasticNetParam=0.0,

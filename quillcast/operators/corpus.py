@@ -22,7 +22,7 @@ def build_sentiment_corpus(lines: DataFrame, seed: int = 42) -> DataFrame:
     """Id-numbered corpus with integer sentiment and an exact seeded 70/20/10 split."""
     kept = labelled_lines(lines)
     label = F.lower(F.regexp_replace("raw_label", r"^\s+|\s+$", ""))
-    corpus = kept.select("line_no", "text", encode_sentiment(label).alias("sentiment_id"))
+    corpus = kept.select("line_no", "text", encode_sentiment(label).alias("sentiment_id")).cache()
     lo, hi, n = corpus.agg(F.min("line_no"), F.max("line_no"), F.count(F.lit(1))).first()
     width = id_bucket_width(lo or 0, hi or 0)
     corpus = bucketed_position(corpus, [F.col("line_no")], [F.floor((F.col("line_no") - F.lit(lo or 0)) / width)], "_pos") \

@@ -19,16 +19,24 @@ NEWS_START = "2020-01-01"
 CLEAN_COLUMNS = ["news_id", "txt", "news_date", "url", "site"]
 
 
+def _key_hash():
+    # A 64-bit hash leads the grouping key: the struct minimum below runs as a
+    # sort-based aggregate, and comparing hashes first spares most comparisons
+    # of long headline texts. The texts stay in the key, so the grouping is exact.
+    return F.xxhash64("txt", "date").alias("_h")
+
+
 def dedupe_state(raw: DataFrame) -> DataFrame:
     """Per raw ``(txt, date)``: the smallest ``news_id`` with its url and site (NULL txt dropped)."""
     return (raw.filter(F.col("txt").isNotNull())
-            .groupBy("txt", "date")
-            .agg(F.min(F.struct("news_id", "url", "site")).alias("first")))
+            .groupBy(_key_hash(), "txt", "date")
+            .agg(F.min(F.struct("news_id", "url", "site")).alias("first"))
+            .drop("_h"))
 
 
 def combine_dedupe_states(states: DataFrame) -> DataFrame:
     """Re-aggregate dedupe states (the stored state plus a new batch)."""
-    return states.groupBy("txt", "date").agg(F.min("first").alias("first"))
+    return states.groupBy(_key_hash(), "txt", "date").agg(F.min("first").alias("first")).drop("_h")
 
 
 def clean_from_state(state: DataFrame) -> DataFrame:

@@ -72,10 +72,11 @@ def label_news_direction(spark: SparkSession, data_dir: str, ticker: str | None
 
 def corpus_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The direction corpus cut 70/20/10 by a seeded order; each split written as headerless TSV."""
-    corpus = label_news_direction(spark, data_dir)
+    corpus = label_news_direction(spark, data_dir).cache()
     split = ordering.seeded_split(corpus, ["news_id"], seed)
     root = work_path(spark, "corpus_split")
     split.write.mode("errorifexists").parquet(f"{root}/corpus")
+    corpus.unpersist()
     out = spark.read.parquet(f"{root}/corpus")
     write_splits(out, f"{root}/tsv", ["txt", "y_difference", "news_id"])
     return out.select("news_id", "txt", "y_difference", "split")
