@@ -53,8 +53,9 @@ def _lagged(spark: SparkSession, data_dir: str, as_of: bool = False) -> DataFram
 
 
 def fit_with_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``fit_additive`` plus the five lagged regressors, standardised on the training rows."""
-    train = S.chronological_split(_lagged(spark, data_dir)).filter(F.col("split") == "train")
+    """As ``fit_additive`` plus the five lagged regressors (macro values as of the lag date),
+    standardised on the training rows."""
+    train = S.chronological_split(_lagged(spark, data_dir, as_of=True)).filter(F.col("split") == "train")
     spec = FC.ModelSpec(regressors=tuple(R.LAGGED_REGRESSORS))
     return _store_params(spark, FC.fit_additive(train, spec), "fit_with_regressors")
 
@@ -225,23 +226,27 @@ def _regular_cutoffs(series: DataFrame, period_days: int, initial_days: int | No
                      lookback_days: int | None = None, horizon: int = HORIZON) -> DataFrame:
     """Regular cutoffs: the last observed date in each ``period_days`` window ending at a target date.
 
-    Targets run every ``period_days`` from ``first + initial_days`` (or from
-    ``last - lookback_days``) up to ``last - horizon``. Each target's window of days
-    is exploded and equi-joined to the series, so the work is bounded by the
-    calendar rather than by pairs of rows.
+    Targets step back every ``period_days`` from ``last - horizon`` down to
+    ``first + initial_days`` (or to ``last - lookback_days``); a series shorter
+    than the initial window gets none. Each target's window of days is exploded
+    and equi-joined to the series, so the work is bounded by the calendar rather
+    than by pairs of rows.
     """
     rng = series.groupBy("ticker").agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
-    start = F.date_add("lo", initial_days) if initial_days is not None else F.date_add(F.date_sub("hi", lookback_days), period_days)
     stop = F.date_sub("hi", horizon)
+    start = F.date_add("lo", initial_days) if initial_days is not None else F.date_sub("hi", lookback_days)
     targets = rng.filter(start <= stop).select(
-        "ticker", F.explode(F.sequence(start, stop, F.expr(f"INTERVAL {period_days} DAYS"))).alias("target"))
+        "ticker", F.explode(F.sequence(stop, start, F.expr(f"INTERVAL -{period_days} DAYS"))).alias("target"))
     days = targets.select("ticker", "target", F.explode(F.sequence(F.date_sub("target", period_days - 1), F.col("target"))).alias("ds"))
     hit = days.join(series.select("ticker", "ds"), ["ticker", "ds"])
     return hit.groupBy("ticker", "target").agg(F.max("ds").alias("cutoff")).select("ticker", "cutoff").distinct()
 
 
 def expanding_backtest(spark: SparkSession, data_dir: str, initial_days: int = 730, period_days: int = 90) -> DataFrame:
-    """Backtest from a two-year initial window, refitting every 90 days and predicting the next 14."""
+    """Backtest after a two-year initial window, refitting every 90 days back from the end, predicting 14 days.
+
+    Pairs with less history than the initial window give no rows.
+    """
     c = closes(spark, data_dir)
     bt = FC.backtest(c, _regular_cutoffs(c, period_days, initial_days=initial_days), HORIZON)
     return bt.withColumn("horizon_days", F.datediff("ds", "cutoff"))

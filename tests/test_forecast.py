@@ -67,3 +67,18 @@ def test_short_series_are_skipped(spark):
     df = spark.createDataFrame([("A", dt.date(2024, 1, 1), 1.0), ("B", dt.date(2024, 1, 1), 1.0),
                                 ("B", dt.date(2024, 1, 2), 2.0)], "ticker string, ds date, y double")
     assert [r.ticker for r in FC.fit_additive(df).collect()] == ["B"]
+
+
+def test_regular_cutoffs_step_back_from_the_end(spark):
+    from quillcast.plans.forecast_jobs import _regular_cutoffs
+    pdf = _planted(800)[["ticker", "ds", "y"]]
+    df = spark.createDataFrame(pdf)
+    cuts = sorted(r.cutoff for r in _regular_cutoffs(df, 90, initial_days=365).collect())
+    last, first = pdf["ds"].max(), pdf["ds"].min()
+    observed = set(pdf["ds"])
+    assert cuts and all(c in observed for c in cuts)
+    assert cuts[-1] <= last - dt.timedelta(days=14) and cuts[-1] > last - dt.timedelta(days=14 + 90)
+    assert cuts[0] >= first + dt.timedelta(days=365 - 90)
+    assert all((b - a).days <= 90 for a, b in zip(cuts, cuts[1:]))
+    short = spark.createDataFrame(pdf.head(100))
+    assert _regular_cutoffs(short, 90, initial_days=365).count() == 0
