@@ -79,6 +79,6 @@ def test_regular_cutoffs_step_back_from_the_end(spark):
     assert cuts and all(c in observed for c in cuts)
     assert cuts[-1] <= last - dt.timedelta(days=14) and cuts[-1] > last - dt.timedelta(days=14 + 90)
     assert cuts[0] >= first + dt.timedelta(days=365 - 90)
-    assert all((b - a).days <= 90 for a, b in zip(cuts, cuts[1:]))
+    assert all(88 <= (b - a).days <= 92 for a, b in zip(cuts, cuts[1:]))
     short = spark.createDataFrame(pdf.head(100))
     assert _regular_cutoffs(short, 90, initial_days=365).count() == 0
