@@ -50,7 +50,7 @@ def read_categories(label_sets: DataFrame, label_set: str = "emotion") -> DataFr
 
 
 def category_names(label_sets: DataFrame, label_set: str = "emotion", limit: int = 10000) -> list[str]:
-    """Category names in id order. Label sets are small reference lists; the size is checked."""
+    """Category names in id order. Label sets are small fixed lists; the size is checked."""
     rows = read_categories(label_sets, label_set).orderBy("label_id").limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"label set {label_set!r} has more than {limit} categories")
@@ -79,7 +79,7 @@ def convert_emotion_corpus(corpus: DataFrame, categories: list[str]) -> tuple[Da
     return valid, corpus.filter(bad)
 
 
-# Reference SQL (DuckDB) for the corpus jobs with exactly stated results.
+# Expected-result SQL (DuckDB) for the corpus jobs with exactly stated results.
 DISTINCT_LABELS_SQL = r"""
 SELECT regexp_extract(value, '@([^@]*)$', 1) AS raw_label, count(*) AS n
 FROM phrase_lines WHERE contains(value, '@') GROUP BY 1

@@ -149,7 +149,7 @@ def accuracy(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col(actual) == F.col(predicted)).cast("int")).alias("accuracy"))
 
 
-# Reference SQL (DuckDB) for the stand-in forecasts, built on the series module's CTEs.
+# Expected-result SQL (DuckDB) for the stand-in forecasts, built on the series module's CTEs.
 def _stand_in_sql(select: str) -> str:
     from quillcast.operators.series import CHRONO_SPLIT_CTE, _with_clean
     return _with_clean(CHRONO_SPLIT_CTE + """,

@@ -314,5 +314,5 @@ SELECT DISTINCT ticker, 'range' AS rule, ds AS cutoff FROM clean WHERE ds BETWEE
 UNION ALL SELECT ticker, 'last', ds FROM r WHERE k BETWEEN 15 AND 114""")
 
 
-# Reference SQL (DuckDB): backtest cutoffs by both rules.
+# Expected-result SQL (DuckDB): backtest cutoffs by both rules.
 SELECT_CUTOFFS_SQL = _cutoffs_sql()

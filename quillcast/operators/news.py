@@ -105,7 +105,7 @@ def attach_news(closes: DataFrame, clean: DataFrame, keyword: str = HOT_PAIR_KEY
     return closes.join(daily, "ds", "inner").select("ticker", "ds", "y", "n_headlines", "n_relevant")
 
 
-# Reference SQL (DuckDB, over news_raw): cleaned headlines.
+# Expected-result SQL (DuckDB, over news_raw): cleaned headlines.
 _DAY_FIRST_SQL = """CASE WHEN regexp_matches(tok, '^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$')
   THEN try_strptime(tok, '%d-%m-%Y')::DATE END"""
 
@@ -135,7 +135,7 @@ FROM news_raw WHERE txt IS NOT NULL GROUP BY site
 
 RELEVANT_NEWS_SQL = "SELECT news_id, news_date, txt, 1 AS relevant FROM (" + CLEAN_HEADLINES_SQL + ") c WHERE contains(txt, 'VEXQOR')"
 
-# Reference SQL (DuckDB): daily headline counts attached to each pair's clean closes.
+# Expected-result SQL (DuckDB): daily headline counts attached to each pair's clean closes.
 def _attach_news_sql() -> str:
     from quillcast.operators.quotes import CLEAN_CLOSES_CTE
     return ("WITH " + CLEAN_CLOSES_CTE + ", h AS (" + CLEAN_HEADLINES_SQL + """),

@@ -191,7 +191,7 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFr
     return out.select("ticker", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q01", "q25", "q50", "q75", "q99"])])
 
 
-# Reference SQL (DuckDB), built on the clean-close and return CTEs of the series module.
+# Expected-result SQL (DuckDB), built on the clean-close and return CTEs of the series module.
 def _returns_sql(body: str) -> str:
     from quillcast.operators.series import DAILY_RETURNS_CTE, _with_clean
     return _with_clean(DAILY_RETURNS_CTE + ", " + body)

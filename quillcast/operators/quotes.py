@@ -109,7 +109,7 @@ def quote_quality_report(raw: DataFrame) -> DataFrame:
                     "n_weekend", "n_late"))
 
 
-# Reference SQL (DuckDB, over a view named fx_quotes) for the merged close table.
+# Expected-result SQL (DuckDB, over a view named fx_quotes) for the merged close table.
 MERGED_QUOTES_SQL = """
 WITH d AS (
   SELECT CASE WHEN upper(trim(ticker)) LIKE '%=X' THEN upper(trim(ticker)) ELSE upper(trim(ticker)) || '=X' END AS ticker,

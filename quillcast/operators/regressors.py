@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Continents whose figures the reference pipelines use, in the order given.
+# Continents whose case counts and vaccination rates the forecasts use.
 MEMBER_CONTINENTS = ["Europe", "North America"]
-# Output names of the macro indicators, as the reference renames them.
+# Output names of the macro indicators.
 MACRO_NAMES = {"cpi_index": "consumer_price_index", "gdp_level": "gdp_us", "breakeven_rate": "inflation"}
 LAGGED_REGRESSORS = ["consumer_price_index", "gdp_us", "inflation", "covid_us", "covid_eu"]
 
@@ -94,7 +94,7 @@ def attach_regressors(series: DataFrame, regressors: DataFrame, how: str = "left
     return series.join(regressors, "ds", how)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 CONTINENT_CASES_SQL = """
 SELECT continent, date AS ds, coalesce(sum(new_cases), 0.0) AS new_cases, count(new_cases) AS n_reporting
 FROM health_daily WHERE continent IS NOT NULL GROUP BY continent, date

@@ -144,7 +144,7 @@ def future_frame(series: DataFrame, periods: int = 20) -> DataFrame:
     return hist.unionByName(cand.select("ticker", "ds", F.lit(True).alias("is_future")))
 
 
-# Reference SQL (DuckDB). Each builds on the clean close CTE of the quotes module.
+# Expected-result SQL (DuckDB). Each builds on the clean close CTE of the quotes module.
 def _with_clean(body: str) -> str:
     from quillcast.operators.quotes import CLEAN_CLOSES_CTE
     return "WITH " + CLEAN_CLOSES_CTE + ", " + body

@@ -167,7 +167,7 @@ def daily_sentiment(spark: SparkSession, data_dir: str, relevant_only: bool = Fa
 
 
 def _sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes on days with headlines, with the day's mean sentiment (an inner join, as the reference)."""
+    """Closes on days with headlines, with the day's mean sentiment (an inner join: days without headlines drop out)."""
     return closes(spark, data_dir).join(daily_sentiment(spark, data_dir), "ds", "inner")
 
 

@@ -1,4 +1,4 @@
-"""Jobs with exactly stated results, compared with their reference SQL in DuckDB."""
+"""Jobs with exactly stated results, compared with their expected-result SQL in DuckDB."""
 
 import pytest
 
@@ -61,7 +61,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     data_dir = f"{data_root()}/{folder}" if folder != "odd" else odd_dir()
     job, sql = CASES[name]
     expected = duck(data_dir).execute(sql).df()
@@ -70,7 +70,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_sentiment_totals_match_reference_sql(spark, folder):
+def test_sentiment_totals_match_expected_sql(spark, folder):
     data_dir = f"{data_root()}/{folder}" if folder != "odd" else odd_dir()
     expected = duck(data_dir).execute(CO.SENTIMENT_TOTALS_SQL).df()
     actual = corpus_jobs.sentiment_class_counts(spark, data_dir).filter("split = 'all'").toPandas()
