@@ -105,3 +105,21 @@ def test_text_classifier_beats_majority(spark):
     scored = score_text(model, df, "text", ["negative", "neutral", "positive"], ["gold"])
     acc = scored.select(F.avg((F.col("gold") == F.col("label_id")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_roc_auc_with_many_distinct_scores(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for _ in range(3000):
+        g = int(rng.random() < 0.3)
+        s = float(np.clip(rng.normal(0.6 if g else 0.4, 0.2), 0, 1))
+        s = round(s, 3) if rng.random() < 0.5 else s
+        rows.append(([0] if g else [], [s]))
+    df = spark.createDataFrame(rows, "gold array<int>, scores array<double>")
+    got = {r.label: r.auc for r in E.roc_auc(df, ["a"]).collect()}
+    gold = np.array([1 if g else 0 for g, _ in rows])
+    sc = np.array([s[0] for _, s in rows])
+    pos, neg = sc[gold == 1], sc[gold == 0]
+    diff = pos[:, None] - neg[None, :]
+    exp = ((diff > 0).sum() + 0.5 * (diff == 0).sum()) / (len(pos) * len(neg))
+    assert got["a"] == pytest.approx(exp, rel=1e-12)
