@@ -124,6 +124,8 @@ def classification_report(df: DataFrame, categories: list[str], gold: str = "gol
 
 
 AUC_BUCKETS = 256
+# Up to this many (label, distinct score) rows in total, one task per label runs the running sum.
+AUC_SINGLE_TASK_ROWS = 1_000_000
 
 
 def roc_auc(df: DataFrame, categories: list[str], gold: str = "gold", scores: str = "scores") -> DataFrame:
@@ -133,21 +135,27 @@ def roc_auc(df: DataFrame, categories: list[str], gold: str = "gold", scores: st
     below each distinct score are a running sum; to keep one label's distinct
     scores out of a single task, they are cut into ``AUC_BUCKETS`` ranges at
     approximate quantiles (the bounds table has one row per label), negatives are
-    prefix-summed over buckets, then within each bucket. The result is exact.
+    prefix-summed over buckets, then within each bucket. When there are at most
+    ``AUC_SINGLE_TASK_ROWS`` (label, score) rows in all, one running window per
+    label is used instead. The result is exact either way.
     """
     long = df.select(F.posexplode(F.col(scores)).alias("label_id", "score"), F.col(gold).alias("g")) \
         .withColumn("is_pos", F.array_contains("g", F.col("label_id")))
     per_score = long.groupBy("label_id", "score").agg(F.count_if("is_pos").alias("pos"), F.count_if(~F.col("is_pos")).alias("neg"))
-    probs = [k / AUC_BUCKETS for k in range(1, AUC_BUCKETS)]
-    bounds = per_score.groupBy("label_id").agg(F.percentile_approx("score", probs, 10000).alias("_b"))
-    ps = per_score.join(F.broadcast(bounds), "label_id").withColumn(
-        "bucket", F.size(F.filter("_b", lambda b: b < F.col("score")))).drop("_b")
-    bucket_neg = ps.groupBy("label_id", "bucket").agg(F.sum("neg").alias("_bn"))
-    before = Window.partitionBy("label_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_neg.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
-    inside = Window.partitionBy("label_id", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    acc = ps.join(offsets, ["label_id", "bucket"]).withColumn(
-        "neg_below", F.col("_off") + F.coalesce(F.sum("neg").over(inside), F.lit(0)))
+    if per_score.count() <= AUC_SINGLE_TASK_ROWS:
+        below = Window.partitionBy("label_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+        acc = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    else:
+        probs = [k / AUC_BUCKETS for k in range(1, AUC_BUCKETS)]
+        bounds = per_score.groupBy("label_id").agg(F.percentile_approx("score", probs, 10000).alias("_b"))
+        ps = per_score.join(F.broadcast(bounds), "label_id").withColumn(
+            "bucket", F.size(F.filter("_b", lambda b: b < F.col("score")))).drop("_b")
+        bucket_neg = ps.groupBy("label_id", "bucket").agg(F.sum("neg").alias("_bn"))
+        before = Window.partitionBy("label_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = bucket_neg.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
+        inside = Window.partitionBy("label_id", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+        acc = ps.join(offsets, ["label_id", "bucket"]).withColumn(
+            "neg_below", F.col("_off") + F.coalesce(F.sum("neg").over(inside), F.lit(0)))
     agg = acc.groupBy("label_id").agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"))

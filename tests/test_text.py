@@ -107,7 +107,9 @@ def test_text_classifier_beats_majority(spark):
     assert acc > 0.9
 
 
-def test_roc_auc_with_many_distinct_scores(spark):
+@pytest.mark.parametrize("single_task_rows", [1_000_000, 10])
+def test_roc_auc_with_many_distinct_scores(spark, monkeypatch, single_task_rows):
+    monkeypatch.setattr(E, "AUC_SINGLE_TASK_ROWS", single_task_rows)
     rng = np.random.default_rng(11)
     rows = []
     for _ in range(3000):
