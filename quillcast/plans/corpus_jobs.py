@@ -240,7 +240,7 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_emotion(spark: SparkSession, data_dir: str):
     pos, cats = _emotion_frames(spark, data_dir)
-    grid = _select(pos, cats).cache()
+    grid = _select(pos, cats)
     best = grid.filter("chosen").first()
     model = MultiLabelBayes(cats, best.alpha, best.feature).fit(pos.filter(F.col("split") == "train"))
     root = work_path(spark, "emotion_model")
@@ -264,6 +264,7 @@ def evaluate_emotion_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     auc = E.roc_auc(scored, cats).select("label", "auc")
     out = report.join(auc, "label", "left")
     write_metrics(out, f"{root}/test_metrics")
+    scored.unpersist()
     return spark.read.schema(out.schema).json(f"{root}/test_metrics")
 
 
@@ -285,4 +286,5 @@ def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     out = report.unionByName(acc).join(auc, "label", "left")
     root = work_path(spark, "direction_classifier")
     write_metrics(out, f"{root}/test_metrics")
+    scored.unpersist()
     return spark.read.schema(out.schema).json(f"{root}/test_metrics")

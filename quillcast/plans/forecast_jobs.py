@@ -210,7 +210,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     split = S.chronological_split(c)
     rm = _metrics_as(S.rolling_mean(split, out="yhat").filter(F.col("split") == "test"), "rolling_mean")
     add = _metrics_as(_holdout_additive(split, FC.ModelSpec(), "compare_additive"), "additive")
-    sent_series = _sentiment_series(spark, data_dir).cache()
+    sent_series = _sentiment_series(spark, data_dir)
     sspec = FC.ModelSpec(regressors=("sentiment",))
     sent = _metrics_as(_holdout_additive(S.chronological_split(sent_series), sspec, "compare_sentiment"), "additive_sentiment")
     acc_add = E.direction_accuracy(_score_backtest(spark, "compare_additive_bt", c, FC.select_cutoffs(c, "range"), FC.ModelSpec()))
