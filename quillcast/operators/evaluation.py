@@ -230,3 +230,13 @@ SELECT 'ALL', count(*), avg(CASE WHEN actual_up = predicted_up THEN 1.0 ELSE 0.0
 CONFUSION_MATRIX_SQL = _outcomes_sql("""SELECT g.a AS actual, g.p AS predicted, count(o.ticker) AS n
 FROM (SELECT * FROM (VALUES (0), (1)) t(a), (VALUES (0), (1)) u(p)) g
 LEFT JOIN o ON o.actual_up = g.a AND o.predicted_up = g.p GROUP BY g.a, g.p""")
+
+
+def backtest_metrics(backtest: DataFrame) -> DataFrame:
+    """Per ticker and horizon day: cutoffs scored, MAE, bias and the share of actuals inside the interval."""
+    h = F.datediff("ds", "cutoff").cast("int").alias("horizon_days")
+    err = F.col("yhat") - F.col("y")
+    inside = ((F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))).cast("double")
+    return (backtest.filter(F.col("y").isNotNull() & F.col("yhat").isNotNull())
+            .groupBy("ticker", h).agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"),
+                                      F.avg(err).alias("bias"), F.avg(inside).alias("coverage")))

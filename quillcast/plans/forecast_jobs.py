@@ -126,6 +126,11 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.backtest(c, FC.select_cutoffs(c, "range"), HORIZON)
 
 
+def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and interval coverage of the 2024 backtest per pair and horizon day."""
+    return E.backtest_metrics(backtest(spark, data_dir))
+
+
 def directional_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direction outcomes of the 7-close mean held flat from each 2024 cutoff."""
     c = closes(spark, data_dir)

@@ -82,3 +82,20 @@ def test_regular_cutoffs_step_back_from_the_end(spark):
     assert all(88 <= (b - a).days <= 92 for a, b in zip(cuts, cuts[1:]))
     short = spark.createDataFrame(pdf.head(100))
     assert _regular_cutoffs(short, 90, initial_days=365).count() == 0
+
+
+def test_backtest_metrics_match_pandas(spark):
+    from quillcast.operators.evaluation import backtest_metrics
+    pdf = _planted(400)
+    cut = [pdf["ds"].iloc[k] for k in (250, 300, 350)]
+    cutoffs = spark.createDataFrame([("AAA=X", c) for c in cut], "ticker string, cutoff date")
+    bt = FC.backtest(spark.createDataFrame(pdf[["ticker", "ds", "y"]]), cutoffs)
+    got = backtest_metrics(bt).toPandas().sort_values("horizon_days").reset_index(drop=True)
+    b = bt.toPandas()
+    b["h"] = (pd.to_datetime(b["ds"]) - pd.to_datetime(b["cutoff"])).dt.days
+    b["ae"] = (b["yhat"] - b["y"]).abs()
+    b["in"] = ((b["y"] >= b["yhat_lower"]) & (b["y"] <= b["yhat_upper"])).astype(float)
+    exp = b.groupby("h").agg(n=("ae", "size"), mae=("ae", "mean"), coverage=("in", "mean")).reset_index()
+    assert got["horizon_days"].tolist() == exp["h"].tolist()
+    assert got["n"].tolist() == exp["n"].tolist()
+    assert np.allclose(got["mae"], exp["mae"]) and np.allclose(got["coverage"], exp["coverage"])
