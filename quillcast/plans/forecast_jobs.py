@@ -183,6 +183,20 @@ def sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_backtest(spark, "sentiment_forecast", s, FC.select_cutoffs(s, "range"), spec)
 
 
+def sentiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair: directional accuracy with and without the sentiment regressor, same rows and cutoffs."""
+    s = _sentiment_series(spark, data_dir)
+    cut = FC.select_cutoffs(s, "range")
+    out = None
+    for name, spec in (("without", FC.ModelSpec()), ("with", FC.ModelSpec(regressors=("sentiment",)))):
+        outcomes = E.directional_outcomes(FC.backtest(s, cut, HORIZON, spec), s.select("ticker", "ds", "y"), HORIZON)
+        acc = E.direction_accuracy(outcomes).select("ticker", F.col("n").alias(f"n_{name}"),
+                                                    F.col("accuracy").alias(f"accuracy_{name}"))
+        out = acc if out is None else out.join(acc, "ticker", "full")
+    return out.select("ticker", F.coalesce("n_with", "n_without").alias("n"), "accuracy_without", "accuracy_with",
+                      (F.col("accuracy_with") - F.col("accuracy_without")).alias("lift"))
+
+
 def vaccination_sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``sentiment_forecast`` with the member countries' mean vaccination rate as a second regressor."""
     vac = R.member_vaccination_mean(read_table(spark, data_dir, "health_daily")).select("ds", "vaccination_rate")
