@@ -1,4 +1,4 @@
-"""Approximate aggregates checked against exact answers on the same tables."""
+"""Profiles and approximate aggregates checked against direct computations on the same tables."""
 
 import numpy as np
 
@@ -34,3 +34,20 @@ def test_distinct_headlines_within_five_percent(spark):
     assert (j["n_rows_x"] == j["n_rows_y"]).all()
     within = (np.abs(j["n_distinct_approx"] - j["n_distinct"]) <= 0.05 * j["n_distinct"]).mean()
     assert within >= 0.95
+
+
+def test_missing_profile_matches_pandas(spark):
+    import pandas as pd
+    import pyarrow.parquet as pq
+    from .conftest import odd_dir
+    for d in (f"{data_root()}/sf0.01", odd_dir()):
+        got = quote_jobs.missing_profile(spark, d).toPandas().set_index(["table_name", "column_name"])
+        for t in ["fx_quotes", "macro_indicators", "health_daily", "news_raw"]:
+            pdf = pq.read_table(f"{d}/{t}.parquet").to_pandas()
+            for c in pdf.columns:
+                col = pdf[c]
+                present = int(col.notna().sum()) if not pd.api.types.is_float_dtype(col) else int((~col.isna()).sum())
+                row = got.loc[(t, c)]
+                assert row["n_rows"] == len(pdf) and row["n_present"] == present, (t, c)
+                assert bool(row["any_missing"]) == (present < len(pdf))
+                assert abs(row["missing_share"] - (1 - present / len(pdf))) < 1e-12
