@@ -233,3 +233,30 @@ FROM b GROUP BY ticker, bin, lo, hi""")
 VALUE_AT_RISK_SQL = _returns_sql("""r AS (SELECT * FROM returns WHERE ret IS NOT NULL),
 q AS (SELECT ticker, count(ret) AS n_returns, quantile_cont(ret, 0.05) AS q FROM r GROUP BY ticker)
 SELECT q.ticker, n_returns, -q AS var_95, -(SELECT avg(ret) FROM r WHERE r.ticker = q.ticker AND r.ret <= q.q) AS es_95 FROM q""")
+
+
+def _returns_profile_sql() -> str:
+    from quillcast.operators.series import _with_clean
+    return _with_clean("""t AS (SELECT DISTINCT ticker FROM clean), u AS (SELECT DISTINCT ds FROM clean),
+g AS (SELECT t.ticker, u.ds, c.y FROM t CROSS JOIN u LEFT JOIN clean c ON c.ticker = t.ticker AND c.ds = u.ds),
+p AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ds) AS pos FROM g),
+q AS (SELECT *, CASE WHEN y IS NOT NULL THEN pos END AS op FROM p),
+w AS (SELECT *,
+  last_value(y IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY ds ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) a,
+  last_value(op IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY ds ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) i,
+  last_value(y IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY ds DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) b,
+  last_value(op IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY ds DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) k
+  FROM q),
+v AS (SELECT ticker, ds, CASE WHEN y IS NOT NULL THEN y WHEN a IS NULL THEN NULL WHEN b IS NULL THEN a
+  ELSE a + (b - a) * (pos - i) / (k - i) END AS v FROM w),
+r AS (SELECT ticker, ds, v / CASE WHEN lag(v) OVER (PARTITION BY ticker ORDER BY ds) <> 0
+  THEN lag(v) OVER (PARTITION BY ticker ORDER BY ds) END - 1 AS ret FROM v),
+ok AS (SELECT ds FROM r GROUP BY ds HAVING count(ret) = (SELECT count(*) FROM t)),
+kept AS (SELECT r.* FROM r JOIN ok ON ok.ds = r.ds)
+SELECT t.ticker, count(kept.ret) AS n_returns, avg(kept.ret) AS mean_return,
+  round_even(stddev_samp(kept.ret), 3) AS volatility
+FROM t LEFT JOIN kept ON kept.ticker = t.ticker GROUP BY t.ticker""")
+
+
+# Expected-result SQL (DuckDB): the aligned, interpolated return profile per ticker.
+RETURNS_PROFILE_SQL = _returns_profile_sql()

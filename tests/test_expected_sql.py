@@ -39,6 +39,7 @@ CASES = {
     "return_correlation": (quote_jobs.return_correlation, P.RETURN_CORRELATION_SQL),
     "returns_histogram": (quote_jobs.returns_histogram, P.RETURNS_HISTOGRAM_SQL),
     "value_at_risk": (quote_jobs.value_at_risk, P.VALUE_AT_RISK_SQL),
+    "returns_profile": (quote_jobs.returns_profile, P.RETURNS_PROFILE_SQL),
     "continent_daily_cases": (regressor_jobs.continent_daily_cases, R.CONTINENT_CASES_SQL),
     "member_vaccination_mean": (regressor_jobs.member_vaccination_mean, R.MEMBER_VACCINATION_SQL),
     "lagged_regressors": (regressor_jobs.lagged_regressors, R.LAGGED_REGRESSORS_SQL),
