@@ -101,3 +101,23 @@ WITH k AS (SELECT lower(regexp_replace(regexp_extract(value, '@([^@]*)$', 1), '^
 SELECT 'all' AS split, CASE label WHEN 'negative' THEN 0 WHEN 'neutral' THEN 1 ELSE 2 END AS sentiment_id, count(*) AS n
 FROM k GROUP BY 2
 """
+
+# Expected-result SQL (DuckDB): the sentiment corpus with its seeded split (seed 42).
+SENTIMENT_CORPUS_SQL = r"""
+WITH k AS (
+  SELECT line_no, regexp_extract(value, '(?s)^(.*)@([^@]*)$', 1) AS text,
+         lower(regexp_replace(regexp_extract(value, '(?s)^(.*)@([^@]*)$', 2), '^\s+|\s+$', '', 'g')) AS label
+  FROM phrase_lines WHERE contains(value, '@') AND NOT regexp_matches(value, '^\s*$')
+), ids AS (
+  SELECT text, CASE label WHEN 'negative' THEN 0 WHEN 'neutral' THEN 1 ELSE 2 END AS sentiment_id,
+         'T' || CAST(row_number() OVER (ORDER BY line_no) - 1 AS VARCHAR) AS text_id FROM k
+), n AS (SELECT count(*) AS n, floor(count(*) * 0.7::DOUBLE) AS tr FROM ids),
+r AS (SELECT ids.*, row_number() OVER (ORDER BY md5(concat_ws(chr(1), '42', text_id)), text_id) - 1 AS rk FROM ids)
+SELECT text, sentiment_id, text_id,
+  CASE WHEN rk < tr THEN 'train' WHEN rk < tr + floor((n - tr) * 2 / 3) THEN 'test' ELSE 'dev' END AS split
+FROM r, n
+"""
+
+SENTIMENT_CLASS_COUNTS_SQL = ("WITH c AS (" + SENTIMENT_CORPUS_SQL + """)
+SELECT split, sentiment_id, count(*) AS n FROM c GROUP BY split, sentiment_id
+UNION ALL SELECT 'all', sentiment_id, count(*) FROM c GROUP BY sentiment_id""")

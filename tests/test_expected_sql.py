@@ -57,6 +57,8 @@ CASES = {
     "distinct_labels": (corpus_jobs.distinct_labels, CO.DISTINCT_LABELS_SQL),
     "read_categories": (corpus_jobs.read_categories, CO.READ_CATEGORIES_SQL),
     "corpus_label_parse": (corpus_jobs.corpus_label_parse, CO.CORPUS_LABEL_PARSE_SQL),
+    "build_sentiment_corpus": (corpus_jobs.build_sentiment_corpus, CO.SENTIMENT_CORPUS_SQL),
+    "sentiment_class_counts": (corpus_jobs.sentiment_class_counts, CO.SENTIMENT_CLASS_COUNTS_SQL),
 }
 
 
