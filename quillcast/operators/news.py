@@ -157,3 +157,11 @@ FROM h JOIN f ON f.ds = h.news_date WHERE ch IS NOT NULL""")
 
 
 LABEL_NEWS_DIRECTION_SQL = _label_direction_sql()
+
+# Expected-result SQL (DuckDB): the direction corpus cut by its seeded split (seed 42).
+CORPUS_SPLIT_SQL = ("WITH c AS (" + LABEL_NEWS_DIRECTION_SQL + """),
+n AS (SELECT count(*) AS n, floor(count(*) * 0.7::DOUBLE) AS tr FROM c),
+r AS (SELECT c.*, row_number() OVER (ORDER BY md5(concat_ws(chr(1), '42', CAST(news_id AS VARCHAR))), news_id) - 1 AS rk FROM c)
+SELECT news_id, txt, y_difference,
+  CASE WHEN rk < tr THEN 'train' WHEN rk < tr + floor((n - tr) * 2 / 3) THEN 'test' ELSE 'dev' END AS split
+FROM r, n""")

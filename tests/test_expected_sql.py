@@ -47,6 +47,7 @@ CASES = {
     "regressor_correlation": (regressor_jobs.regressor_correlation, R.REGRESSOR_CORRELATION_SQL),
     "attach_news": (news_jobs.attach_news, N.ATTACH_NEWS_SQL),
     "label_news_direction": (news_jobs.label_news_direction, N.LABEL_NEWS_DIRECTION_SQL),
+    "corpus_split": (news_jobs.corpus_split, N.CORPUS_SPLIT_SQL),
     "forecast_metrics": (forecast_jobs.forecast_metrics, EV.FORECAST_METRICS_SQL),
     "error_percentiles": (forecast_jobs.error_percentiles, EV.ERROR_PERCENTILES_SQL),
     "rolling_baseline": (forecast_jobs.rolling_baseline, EV.ROLLING_BASELINE_SQL),
