@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def complete_runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Batches of rows sorted by ``keys``, cut anew so that rows with equal keys come together."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = np.flatnonzero((batch[keys] != batch[keys].iloc[-1]).any(axis=1))
+        cut = last[-1] + 1 if len(last) else 0
+        if waiting and (cut or (waiting[-1][keys].iloc[-1] != batch[keys].iloc[0]).any()):
+            if cut and (waiting[-1][keys].iloc[-1] == batch[keys].iloc[0]).all():
+                waiting.append(batch[:cut])
+                batch = batch[cut:]
+                cut = 0
+            yield pd.concat(waiting, ignore_index=True)
+            waiting = []
+        if cut:
+            yield batch[:cut].reset_index(drop=True)
+        waiting.append(batch[cut:])
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def run_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin, and the number of rows."""
+    changed = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.concatenate([[0], np.flatnonzero(changed) + 1, [len(keys[0])]])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``; ``component`` is the smallest node reachable.
 
