@@ -116,10 +116,14 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def training_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """``(text, label)`` of the labelled documents that are not held out."""
-    labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(label).alias("label"))
-    return read(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+    known = labels.where(~held_out()).select("doc_id", F.col(label).alias("label"))
+    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+
+
+def training_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return labelled_texts(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), label)
 
 
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
