@@ -35,6 +35,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def labelled_sample(labelled: DataFrame, limit: int) -> pd.DataFrame:
+    """At most ``limit`` rows of ``labelled (text, label)``, chosen by a hash of the text; rows with a null are left out."""
+    known = labelled.where("text IS NOT NULL AND label IS NOT NULL").select("text", F.col("label").cast("int").alias("label"))
+    n = labelled.where("label IS NOT NULL").select("label").count()
+    share = int(min(1.0, 1.2 * limit / max(n, 1)) * (1 << 30))
+    order = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    rows = known.where(order < share).orderBy(order, "label").limit(limit).collect()
+    return pd.DataFrame(rows, columns=["text", "label"])
+
+
 def complete_runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Batches of rows sorted by ``keys``, cut anew so that rows with equal keys come together."""
     waiting: list[pd.DataFrame] = []

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.llm.common import read
+from quillcast.llm.common import labelled_sample, read
 from quillcast.llm.hashing import BLANK_SEPARATED, chunks, words
 
 #: Kind of each byte: lower-case letter or other script, capital, digit, space, line end, and punctuation by its own.
@@ -22,7 +22,7 @@ KINDS = np.array([1 if 48 <= b <= 57 else 2 if 65 <= b <= 90 else 3 if 97 <= b <
                   else 5 if b in (10, 13) else 6 + b % 10 for b in range(256)], np.int64)
 N_KINDS = 16
 N_TERMS = N_KINDS ** 3 + 3
-MAX_LABELLED = 3000  # labelled texts that vote; more would not change the answer much but cost time in every task
+MAX_LABELLED = 2000  # labelled texts that vote; more would not change the answer much but cost time in every task
 DIMENSIONS = 48
 NEIGHBOURS = 15
 
@@ -74,14 +74,14 @@ def score_quality(docs: DataFrame, labelled: DataFrame, neighbours: int = NEIGHB
     the text. Without labelled rows every score is 0.5. No text counts as an empty one.
     """
     weights = term_weights(docs)
-    sample = (labelled.where("text IS NOT NULL AND label IS NOT NULL").select("text", F.col("label").cast("double"))
-              .orderBy(F.xxhash64("text"), "label").limit(MAX_LABELLED).collect())
-    if sample:
-        texts = [r.text.encode() for r in sample]
-        terms = np.concatenate([term_counts(texts[a:b]) for a, b in chunks(texts)]) * weights
-        labels = np.array([r.label for r in sample])
-        project = principal_directions(terms, DIMENSIONS) * weights[:, None]
-        vectors = normalised(np.concatenate([term_counts(texts[a:b]) for a, b in chunks(texts)]) @ project)
+    sample = labelled_sample(labelled, MAX_LABELLED)
+    if len(sample):
+        texts, labels = [t.encode() for t in sample.text], sample.label.to_numpy(float)
+        terms = np.concatenate([term_counts(texts[a:b]) for a, b in chunks(texts)])
+        terms *= weights
+        project = principal_directions(terms, DIMENSIONS)
+        vectors = normalised(terms @ project)
+        project *= weights[:, None]
     n_near = min(neighbours, len(sample))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

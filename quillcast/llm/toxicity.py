@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.llm.common import packed, read, unpacked
+from quillcast.llm.common import labelled_sample, packed, read, unpacked
 from quillcast.llm.hashing import ALPHANUMERIC, chunks, words
 from quillcast.llm.quality import held_out, training_rows
 
@@ -29,7 +29,7 @@ APART = r"[ .\-_*]"
 
 #: A sign or digit between letters, a letter three times in a row, or at least four single letters set apart alike.
 DISGUISED = re.compile(rf"(?<![^\W_])(?:[^\W\d_]([ .\-_*])(?:[\w@$!|+](?:\1)){{2,}}[\w@$!|+](?![^\W_])"
-                       rf"|(?=[^\W_]*[^\W\d_]?[\d{SIGNS}]+[^\W\d_])[\w{SIGNS}]*[^\W\d_]"
+                       rf"|(?=[^\W_]*[^\W\d_]?[\d{SIGNS}]+[^\W\d_])[\w{SIGNS}]*[^\W\d_][\d@$]*"
                        rf"|(?=\w*([^\W\d_])\2\2)\w+)")
 LONGEST_WORD = 40  # longer runs are keys, addresses or numbers, not words
 KEPT_WORDS = 50_000
@@ -42,7 +42,7 @@ GAP = np.array([chr(b) in " .-_*" for b in range(256)])
 
 PREFIXES = (4, 5, 6, 8)
 N_FEATURES = 1 << 20
-MAX_LABELLED = 8000  # labelled texts that the weights are learned from
+MAX_LABELLED = 5000  # labelled texts that the weights are learned from
 SMOOTHING = 8.0
 
 
@@ -133,7 +133,7 @@ def word_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def document_counts(texts: list[bytes], label: np.ndarray) -> np.ndarray:
     """For labels 0 and 1: how many texts hold each feature."""
-    counts = np.zeros((2, N_FEATURES))
+    counts = np.zeros((2, N_FEATURES), np.float32)
     for a, b in chunks(texts):
         features, text = word_features(texts[a:b])
         pairs = np.unique(text[:, None] * N_FEATURES + features)
@@ -182,12 +182,11 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     labels every score is 0. No text counts as an empty one.
     """
     restorer = Restorer(letter_triples(docs))
-    sample = (labelled.where("text IS NOT NULL AND label IS NOT NULL").select("text", F.col("label").cast("int"))
-              .orderBy(F.xxhash64("text"), "label").limit(MAX_LABELLED).collect())
-    label = np.array([r.label for r in sample], np.int64)
+    sample = labelled_sample(labelled, MAX_LABELLED)
+    label = sample.label.to_numpy(np.int64)
     weights, line = None, None
     if len(set(label.tolist())) == 2:
-        texts = restorer.texts([r.text for r in sample])
+        texts = restorer.texts(sample.text.tolist())
         share, half = label.mean(), np.arange(len(texts)) % 2
         parts = [document_counts([texts[i] for i in np.flatnonzero(half == h)], label[half == h]) for h in (0, 1)]
         strength = np.zeros((len(texts), 2))
