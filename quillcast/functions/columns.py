@@ -73,7 +73,7 @@ def is_weekend(col: Column | str) -> Column:
 
 def normalize_ticker(col: Column | str) -> Column:
     """Trim white space, upper-case, and append ``=X`` when missing."""
-    t = F.upper(F.trim(_c(col)))
+    t = F.upper(F.regexp_replace(_c(col), r"^\s+|\s+$", ""))
     return F.when(t.endswith("=X"), t).otherwise(F.concat(t, F.lit("=X")))
 
 

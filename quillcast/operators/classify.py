@@ -47,19 +47,10 @@ def text_pipeline(text_col: str = "text", label_col: str = "label", reg_param: f
                             SQLTransformer(statement=_ATTRS_SQL), *hash_stages, lr])
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
 def train_text_classifier(train: DataFrame, text_col: str, label_col: str, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the text pipeline; the training rows are spread over partitions sized by their count.
-
-    Each optimiser step is one pass over the partitions, so a small training set
-    is best held in few partitions and a large one spread over many.
-    """
+    """Fit the text pipeline on rows spread evenly over the cluster's tasks; each optimiser step is one pass over them."""
     data = train.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    n = data.count()
-    parts = max(1, min(task_partitions(train.sparkSession), -(-n // ROWS_PER_TRAINING_PARTITION)))
-    data = data.repartition(parts)
+    data = data.repartition(task_partitions(train.sparkSession))
     return text_pipeline("text", "label", reg_param).fit(data)
 
 

@@ -49,11 +49,9 @@ def read_categories(label_sets: DataFrame, label_set: str = "emotion") -> DataFr
     return label_sets.filter(F.col("label_set") == label_set).select("label_id", "label").distinct()
 
 
-def category_names(label_sets: DataFrame, label_set: str = "emotion", limit: int = 10000) -> list[str]:
-    """Category names in id order. Label sets are small fixed lists; the size is checked."""
-    rows = read_categories(label_sets, label_set).orderBy("label_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"label set {label_set!r} has more than {limit} categories")
+def category_names(label_sets: DataFrame, label_set: str = "emotion") -> list[str]:
+    """Category names in id order; a label set is a fixed list that does not grow with the data."""
+    rows = read_categories(label_sets, label_set).orderBy("label_id").collect()
     if [r.label_id for r in rows] != list(range(len(rows))):
         raise ValueError(f"label set {label_set!r} ids are not 0..n-1")
     return [r.label for r in rows]

@@ -12,9 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many listed values a membership filter becomes a broadcast semi-join.
-INLINE_MEMBERS = 1000
-
 
 def to_series(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Project to the ``(ticker, ds, y)`` series layout."""
@@ -42,11 +39,9 @@ def at_dates(df: DataFrame, dates: list[str], col: str = "ds") -> DataFrame:
 
 
 def filter_members(df: DataFrame, col: str, values: list) -> DataFrame:
-    """Keep rows whose ``col`` is listed: an ``IN`` filter, or a broadcast semi-join for long lists."""
-    if len(values) <= INLINE_MEMBERS:
-        return df.filter(F.col(col).isin(values))
-    keys = df.sparkSession.createDataFrame([(v,) for v in values], [col]).distinct()
-    return df.join(F.broadcast(keys), col, "left_semi")
+    """Keep rows whose ``col`` is listed."""
+    keys = df.sparkSession.createDataFrame([(v,) for v in values], df.select(col).schema).distinct()
+    return df.join(keys, col, "left_semi")
 
 
 def rows_with_missing(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -9,10 +9,14 @@ use mergeable sketches and suit very many series.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillcast.session import ensure_importable
+
 
 def _present(field: T.StructField):
     c = F.col(f"`{field.name}`")
@@ -38,7 +42,7 @@ def missing_profile(tables: dict[str, DataFrame]) -> DataFrame:
                            "n_rows", "n_present")
         out = long if out is None else out.unionByName(long)
     return out.select("table_name", "column_name", "n_rows", "n_present",
-                      (1 - F.col("n_present") / F.col("n_rows")).alias("missing_share"),
+                      (1 - F.try_divide(F.col("n_present"), F.col("n_rows"))).alias("missing_share"),
                       (F.col("n_present") < F.col("n_rows")).alias("any_missing"))
 
 
@@ -72,90 +76,62 @@ def _pairwise(x, y):
     return n, F.when(n >= 2, pearson(xa, ya))
 
 
-_PAIR_SCHEMA = "a int, b int, n double, mean_a double, mean_b double, m2a double, m2b double, c double"
+CORRELATION_BLOCK = 128  # tickers; two blocks with their full calendars fit a task many times over
+_CORRELATIONS = "ticker_a string, ticker_b string, n_common bigint, corr double"
 
 
-def _pair_partials(tickers: list[str]):
-    """Per Arrow batch of the wide (date x ticker) table: pairwise-complete co-moments of every pair.
+def correlations(names: np.ndarray, x: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pd.DataFrame:
+    """Pairwise-complete correlations between the ``rows`` and ``columns`` of ``x`` (one row per ticker, NaN where absent).
 
-    With ``M`` the presence mask and ``Z`` the returns with zeros where absent,
-    ``M'M`` counts common dates, ``Z'M`` sums a ticker's returns over the dates its
-    partner has, ``(Z*Z)'M`` the squares and ``Z'Z`` the cross products.
+    With ``m`` the presence mask and ``z`` the centred values with zeros where absent,
+    ``m m'`` counts common dates, ``z m'`` sums a ticker over the dates its partner has,
+    ``z^2 m'`` its squares and ``z z'`` the cross products.
     """
-    import numpy as np
-    import pandas as pd
-
-    t = len(tickers)
-    iu = np.triu_indices(t, 1)
-
-    def run(batches):
-        for pdf in batches:
-            x = pdf[tickers].to_numpy(dtype=float, na_value=np.nan)
-            m = (~np.isnan(x)).astype(float)
-            z = np.where(m > 0, x, 0.0)
-            n = m.T @ m
-            sa = z.T @ m
-            saa = (z * z).T @ m
-            sab = z.T @ z
-            nn, s_a, s_b = n[iu], sa[iu], sa.T[iu]
-            with np.errstate(invalid="ignore", divide="ignore"):
-                mean_a = np.where(nn > 0, s_a / nn, 0.0)
-                mean_b = np.where(nn > 0, s_b / nn, 0.0)
-            yield pd.DataFrame({"a": iu[0].astype("int32"), "b": iu[1].astype("int32"), "n": nn,
-                                "mean_a": mean_a, "mean_b": mean_b,
-                                "m2a": np.maximum(saa[iu] - nn * mean_a ** 2, 0.0),
-                                "m2b": np.maximum(saa.T[iu] - nn * mean_b ** 2, 0.0),
-                                "c": sab[iu] - nn * mean_a * mean_b})
-    return run
-
-
-def _merge_pair(pdf):
-    """Exact merge of co-moment partials (parallel variance formulas), then the correlation."""
-    import numpy as np
-    import pandas as pd
-
-    n = ma = mb = m2a = m2b = c = 0.0
-    for r in pdf.itertuples(index=False):
-        if r.n <= 0:
-            continue
-        tot = n + r.n
-        da, db = r.mean_a - ma, r.mean_b - mb
-        m2a += r.m2a + da * da * n * r.n / tot
-        m2b += r.m2b + db * db * n * r.n / tot
-        c += r.c + da * db * n * r.n / tot
-        ma += da * r.n / tot
-        mb += db * r.n / tot
-        n = tot
-    scale_a, scale_b = m2a + n * ma * ma, m2b + n * mb * mb
-    ok = n >= 2 and m2a > 1e-14 * scale_a and m2b > 1e-14 * scale_b
-    corr = float(c / np.sqrt(m2a * m2b)) if ok else None
-    return pd.DataFrame({"a": [int(pdf["a"].iloc[0])], "b": [int(pdf["b"].iloc[0])], "n_common": [int(n)], "corr": [corr]})
-
-
-def return_correlation(returns: DataFrame, tickers: list[str]) -> DataFrame:
-    """Pairwise-complete Pearson correlation of returns for every listed pair ``a < b``.
-
-    Returns are pivoted to one row per date and one column per listed ticker (the
-    rows are bounded by the calendar). Each Arrow batch yields co-moment partials
-    for all pairs through matrix products; partials are merged exactly per pair.
-    Nothing is joined per date, so no per-date pairs are materialised. The cost
-    grows with the square of the list, which is why the list is explicit.
+    m = (~np.isnan(x)).astype(float)
+    raw = np.where(m > 0, x, 0.0)
+    z = np.where(m > 0, x - (raw.sum(1) / np.maximum(m.sum(1), 1))[:, None], 0.0)
+    n = m[rows] @ m[columns].T
+    sum_a, sum_b = z[rows] @ m[columns].T, m[rows] @ z[columns].T
+    some = np.maximum(n, 1)
+    spread_a = (z * z)[rows] @ m[columns].T - sum_a ** 2 / some
+    spread_b = m[rows] @ (z * z)[columns].T - sum_b ** 2 / some
+    size_a, size_b = (raw * raw)[rows] @ m[columns].T, m[rows] @ (raw * raw)[columns].T
+    defined = (n >= 2) & (spread_a > 1e-14 * size_a) & (spread_b > 1e-14 * size_b)
+    corr = (z[rows] @ z[columns].T - sum_a * sum_b / some) / np.sqrt(np.where(defined, spread_a * spread_b, 1.0))
+    a, b = np.broadcast_arrays(names[rows][:, None], names[columns])
+    once = a != b if len(np.intersect1d(rows, columns)) == 0 else a < b
+    a, b, n, corr, defined = a[once], b[once], n[once], corr[once], defined[once]
+    return pd.DataFrame({"ticker_a": np.where(a < b, a, b), "ticker_b": np.where(a < b, b, a), "n_common": n.astype("int64"),
+                         "corr": pd.array(corr, "Float64")}).assign(corr=lambda d: d["corr"].where(defined))
+
+
+def return_correlation(returns: DataFrame, tickers: list[str] | None = None) -> DataFrame:
+    """Pairwise-complete Pearson correlation of returns for every pair ``a < b`` of ``tickers`` (default: all).
+
+    Tickers are dealt into blocks. Each pair of blocks is one task that holds both
+    blocks' full calendars and computes all its pairs by matrix products, so a
+    correlation is final where it is made. The number of pairs grows with the square of the list.
     """
-    from quillcast.session import ensure_importable
-    spark = returns.sparkSession
-    tickers = sorted(set(tickers))
-    if len(tickers) < 2:
-        return spark.createDataFrame([], "ticker_a string, ticker_b string, n_common bigint, corr double")
-    ensure_importable(spark)
-    wide = (returns.filter(F.col("ticker").isin(tickers) & F.col("ret").isNotNull())
-            .groupBy("ds").pivot("ticker", tickers).agg(F.first("ret")))
-    partials = wide.select(*[F.col(f"`{t}`").cast("double").alias(t) for t in tickers]).mapInPandas(
-        _pair_partials(tickers), _PAIR_SCHEMA)
-    merged = partials.groupBy("a", "b").applyInPandas(_merge_pair, "a int, b int, n_common bigint, corr double")
-    names = spark.createDataFrame(list(enumerate(tickers)), "i int, ticker string")
-    return (merged.join(F.broadcast(names.withColumnRenamed("i", "a").withColumnRenamed("ticker", "ticker_a")), "a")
-            .join(F.broadcast(names.withColumnRenamed("i", "b").withColumnRenamed("ticker", "ticker_b")), "b")
-            .select("ticker_a", "ticker_b", "n_common", "corr"))
+    ensure_importable(returns.sparkSession)
+    if tickers is not None:
+        returns = returns.filter(F.col("ticker").isin(tickers))
+    n_blocks = -(-returns.select("ticker").distinct().count() // CORRELATION_BLOCK) or 1
+    series = returns.groupBy("ticker").agg(F.collect_list(F.when(F.col("ret").isNotNull(), F.struct("ds", "ret"))).alias("points"))
+    dealt = (series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(n_blocks)))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+             .select("ticker", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     F.transform("points", lambda p: F.unix_date(p.ds)).alias("days"), F.col("points.ret").alias("rets")))
+
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        first = min((d.min() for d in group.days if len(d)), default=0)
+        last = max((d.max() for d in group.days if len(d)), default=0)
+        x = np.full((len(group), last - first + 1), np.nan)
+        for i, (days, rets) in enumerate(zip(group.days, group.rets)):
+            x[i, days - first] = rets
+        block = group.block.to_numpy()
+        return correlations(group.ticker.to_numpy(), x, np.flatnonzero(block == key[0]), np.flatnonzero(block == key[1]))
+
+    return dealt.groupBy("low", "high").applyInPandas(run, _CORRELATIONS)
 
 
 def returns_histogram(returns: DataFrame, bins: int = 30) -> DataFrame:

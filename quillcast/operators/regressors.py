@@ -80,12 +80,12 @@ def lead_aligned_panel(series: DataFrame, cases: DataFrame, macro: DataFrame, da
 
 
 def regressor_correlation(lagged: DataFrame, regressors: list[str] = LAGGED_REGRESSORS) -> DataFrame:
-    """Pearson correlation of each ticker's close with each regressor on complete rows."""
+    """Pearson correlation of each ticker's close with each regressor on complete rows; pairs without any have ``n`` 0."""
     from quillcast.operators.profile import pearson
     long = lagged.unpivot(["ticker", "y"], regressors, "regressor", "x")
-    both = long.filter(F.col("y").isNotNull() & F.col("x").isNotNull())
-    return (both.groupBy("ticker", "regressor")
-            .agg(F.count(F.lit(1)).alias("n"), pearson(F.col("y"), F.col("x")).alias("_c"))
+    both = F.col("y").isNotNull() & F.col("x").isNotNull()
+    return (long.groupBy("ticker", "regressor")
+            .agg(F.count_if(both).alias("n"), pearson(F.when(both, F.col("y")), F.when(both, F.col("x"))).alias("_c"))
             .select("ticker", "regressor", "n", F.when(F.col("n") >= 2, F.col("_c")).alias("corr")))
 
 
@@ -124,10 +124,11 @@ REGRESSOR_CORRELATION_SQL = _lagged_sql(""", long AS (
   SELECT ticker, y, 'consumer_price_index' AS regressor, consumer_price_index AS x FROM lagged UNION ALL
   SELECT ticker, y, 'gdp_us', gdp_us FROM lagged UNION ALL SELECT ticker, y, 'inflation', inflation FROM lagged UNION ALL
   SELECT ticker, y, 'covid_us', covid_us FROM lagged UNION ALL SELECT ticker, y, 'covid_eu', covid_eu FROM lagged)
-SELECT ticker, regressor, count(*) AS n,
-  CASE WHEN count(*) >= 2 AND stddev_samp(y) > 0 AND stddev_samp(x) > 0
+, paired AS (SELECT ticker, regressor, CASE WHEN x IS NOT NULL THEN y END AS y, CASE WHEN y IS NOT NULL THEN x END AS x FROM long)
+SELECT ticker, regressor, count(x) AS n,
+  CASE WHEN count(x) >= 2 AND stddev_samp(y) > 0 AND stddev_samp(x) > 0
        THEN covar_samp(y, x) / (stddev_samp(y) * stddev_samp(x)) END AS corr
-FROM long WHERE y IS NOT NULL AND x IS NOT NULL GROUP BY ticker, regressor""")
+FROM paired GROUP BY ticker, regressor""")
 
 LEAD_ALIGNED_SQL = None
 

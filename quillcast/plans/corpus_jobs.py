@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.functions.columns import SENTIMENT_NAMES, tokenize
+from quillcast.functions.columns import SENTIMENT_NAMES, parse_labels, tokenize
 from quillcast.operators import corpus as C
 from quillcast.operators import evaluation as E
 from quillcast.operators import text
@@ -124,16 +124,24 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, cats = emotion_corpus(spark, data_dir)
-    test = valid.filter(F.col("split") == "test")
-    df = test.select(F.col("labels").alias("gold"), keyword_scores(cats).alias("scores"))
-    return E.roc_auc(df, cats)
+    """Per-label and macro AUC of the keyword scores over every test row; a row's gold labels are its valid ids."""
+    cats = categories(spark, data_dir, "emotion")
+    test = read_table(spark, data_dir, "emotion_corpus").filter(F.col("split") == "test")
+    gold = F.filter(parse_labels("labels"), lambda x: x.isNotNull() & (x >= 0) & (x < len(cats)))
+    return E.roc_auc(test.select(gold.alias("gold"), keyword_scores(cats).alias("scores")), cats)
 
 
 # ------------------------------------------------------------------ sentiment model
 _SAVED_SENTIMENT: dict[tuple, str] = {}
 
 
+def _sentence_file_key(spark: SparkSession, data_dir: str, seed: int) -> tuple:
+    """What a saved model depends on: the session, the seed and the content of the labelled sentence file."""
+    lines = read_table(spark, data_dir, "phrase_lines")
+    content = F.shiftright(F.xxhash64("line_no", "value"), 20)
+    return (spark.sparkContext.applicationId, seed, *lines.agg(F.count("*"), F.sum(content)).first())
+
+
 def _sentiment_metrics(model: PipelineModel, corpus: DataFrame) -> DataFrame:
     scored = score_text(model, corpus, "text", SENTIMENT_NAMES, ["split", "sentiment_id"])
     by_split = scored.groupBy("split").agg(
@@ -153,13 +161,13 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, seed: int = SEED)
     model.write().save(f"{root}/model")
     write_metrics(_sentiment_metrics(model, corpus), f"{root}/metrics")
     corpus.unpersist()
-    _SAVED_SENTIMENT[(spark.sparkContext.applicationId, data_dir, seed)] = root
+    _SAVED_SENTIMENT[_sentence_file_key(spark, data_dir, seed)] = root
     return root
 
 
 def saved_sentiment_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
     """The folder of this session's saved sentiment model for ``data_dir``, training it on first use."""
-    root = _SAVED_SENTIMENT.get((spark.sparkContext.applicationId, data_dir, seed))
+    root = _SAVED_SENTIMENT.get(_sentence_file_key(spark, data_dir, seed))
     return root if root is not None else train_sentiment_model(spark, data_dir, seed)
 
 

@@ -31,9 +31,11 @@ def _store_params(spark: SparkSession, params: DataFrame, name: str) -> DataFram
 
 
 # ------------------------------------------------------------------ fits
-def fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-ticker trend and seasonality parameters fitted on the first 70% of rows."""
-    train = S.chronological_split(closes(spark, data_dir)).filter(F.col("split") == "train")
+def fit_additive(spark: SparkSession, data_dir: str, holdout: bool = False) -> DataFrame:
+    """Per-ticker trend and seasonality parameters fitted on all rows; with ``holdout`` on the first 70% only."""
+    train = closes(spark, data_dir)
+    if holdout:
+        train = S.chronological_split(train).filter(F.col("split") == "train")
     return _store_params(spark, FC.fit_additive(train), "fit_additive")
 
 
@@ -172,8 +174,17 @@ def daily_sentiment(spark: SparkSession, data_dir: str, relevant_only: bool = Fa
 
 
 def _sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes on days with headlines, with the day's mean sentiment (an inner join: days without headlines drop out)."""
-    return closes(spark, data_dir).join(daily_sentiment(spark, data_dir), "ds", "inner")
+    """Closes on days with headlines, with the day's mean sentiment (an inner join: days without headlines drop out).
+
+    The daily means are written once and read back, so headlines are scored once per job.
+    """
+    return closes(spark, data_dir).join(_store_params(spark, daily_sentiment(spark, data_dir), "daily_sentiment"), "ds", "inner")
+
+
+def _with_vaccination(spark: SparkSession, data_dir: str, sentiment_series: DataFrame) -> DataFrame:
+    """The sentiment series with the member countries' mean vaccination rate, complete rows only."""
+    vac = R.member_vaccination_mean(read_table(spark, data_dir, "health_daily")).select("ds", "vaccination_rate")
+    return sentiment_series.join(vac, "ds", "inner").dropna(subset=["sentiment", "vaccination_rate"])
 
 
 def sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +210,7 @@ def sentiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vaccination_sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``sentiment_forecast`` with the member countries' mean vaccination rate as a second regressor."""
-    vac = R.member_vaccination_mean(read_table(spark, data_dir, "health_daily")).select("ds", "vaccination_rate")
-    s = _sentiment_series(spark, data_dir).join(vac, "ds", "inner").dropna(subset=["sentiment", "vaccination_rate"])
+    s = _with_vaccination(spark, data_dir, _sentiment_series(spark, data_dir))
     spec = FC.ModelSpec(regressors=("sentiment", "vaccination_rate"))
     return _score_backtest(spark, "vaccination_sentiment_forecast", s, FC.select_cutoffs(s, "range"), spec)
 
@@ -235,10 +245,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     acc_add = E.direction_accuracy(_score_backtest(spark, "compare_additive_bt", c, FC.select_cutoffs(c, "range"), FC.ModelSpec()))
     acc_sent = E.direction_accuracy(_score_backtest(spark, "compare_sentiment_bt", sent_series,
                                                     FC.select_cutoffs(sent_series, "range"), sspec))
+    vac_series = _with_vaccination(spark, data_dir, sent_series)
+    vspec = FC.ModelSpec(regressors=("sentiment", "vaccination_rate"))
+    vac = _metrics_as(_holdout_additive(S.chronological_split(vac_series), vspec, "compare_vaccination"),
+                      "additive_sentiment_vaccination")
+    acc_vac = E.direction_accuracy(_score_backtest(spark, "compare_vaccination_bt", vac_series,
+                                                   FC.select_cutoffs(vac_series, "range"), vspec))
     accs = (acc_add.select("ticker", F.lit("additive").alias("model"), "accuracy")
             .unionByName(acc_sent.select("ticker", F.lit("additive_sentiment").alias("model"), "accuracy"))
+            .unionByName(acc_vac.select("ticker", F.lit("additive_sentiment_vaccination").alias("model"), "accuracy"))
             .filter(F.col("ticker") != "ALL"))
-    return rm.unionByName(add).unionByName(sent).join(accs, ["ticker", "model"], "left")
+    return rm.unionByName(add).unionByName(sent).unionByName(vac).join(accs, ["ticker", "model"], "left")
 
 
 def _regular_cutoffs(series: DataFrame, period_days: int, initial_days: int | None = None,

@@ -44,10 +44,3 @@ def cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def categories(spark: SparkSession, data_dir: str, label_set: str) -> list[str]:
     return category_names(read_table(spark, data_dir, "label_sets"), label_set)
 
-
-def tickers(series: DataFrame, limit: int = 100000) -> list[str]:
-    """Distinct ticker names (a key list, checked against ``limit``)."""
-    rows = series.select("ticker").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} tickers; pass an explicit list")
-    return sorted(r.ticker for r in rows)

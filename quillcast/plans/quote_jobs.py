@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.operators import profile, quotes, series
-from quillcast.plans.inputs import closes, merged_series, tickers
+from quillcast.plans.inputs import closes, merged_series
 from quillcast.session import work_path
 from quillcast.sources.tables import read_table
 from quillcast.sources.upsert import read_current, upsert
@@ -73,7 +73,7 @@ def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_correlation(spark: SparkSession, data_dir: str, tickers_list: list[str] | None = None) -> DataFrame:
     """Pairwise return correlation; by default over every ticker of the table."""
     r = daily_returns(spark, data_dir)
-    return profile.return_correlation(r, tickers_list or tickers(r))
+    return profile.return_correlation(r, tickers_list)
 
 
 def returns_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +137,5 @@ def returns_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker", F.coalesce("n_returns", F.lit(0)).cast("bigint").alias("n_returns"), "mean_return", "volatility")
     root = work_path(spark, "returns_profile")
     out.write.mode("errorifexists").parquet(f"{root}/profile")
-    profile.return_correlation(kept, tickers(c)).write.mode("errorifexists").parquet(f"{root}/correlation")
+    profile.return_correlation(kept).write.mode("errorifexists").parquet(f"{root}/correlation")
     return spark.read.parquet(f"{root}/profile")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -30,7 +30,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     """``(batch, folder)`` of every committed version, oldest first."""
-    fs, root, jvm = _fs(spark, table)
+    fs, root, jvm = file_system(spark, table)
     if not fs.exists(root):
         return []
     found = []

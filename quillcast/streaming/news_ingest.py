@@ -34,4 +34,4 @@ def run_news_stream(spark: SparkSession, source: str, root: str, max_files_per_t
 
 def streaming_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean headlines from the headline stream, deduplicated across all batches."""
-    return run_news_stream(spark, stream_source(data_dir, "news_raw"), work_path(spark, "streaming_news_ingest"))
+    return run_news_stream(spark, stream_source(spark, data_dir, "news_raw"), work_path(spark, "streaming_news_ingest"))

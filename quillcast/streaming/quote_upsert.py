@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ def quote_batch_writer(table: str, quarantine: str):
             return
         d = quotes.normalize_deliveries(batch)
         weekend = d.filter(F.col("is_weekend")).drop("is_weekend")
-        weekend.write.mode("errorifexists").parquet(f"{quarantine}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        # Named by the batch alone: a batch that is run again after a stop replaces its own rows.
+        weekend.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
         upsert(spark, table, quotes.delivery_state(d.filter(~F.col("is_weekend"))), batch_id, quotes.combine_states)
     return write
 
@@ -41,4 +40,4 @@ def run_quote_stream(spark: SparkSession, source: str, root: str, max_files_per_
 
 def streaming_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged daily close table kept current from the quote stream."""
-    return run_quote_stream(spark, stream_source(data_dir, "fx_quotes"), work_path(spark, "streaming_quote_upsert"))
+    return run_quote_stream(spark, stream_source(spark, data_dir, "fx_quotes"), work_path(spark, "streaming_quote_upsert"))

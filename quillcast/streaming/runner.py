@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillcast.sources.upsert import file_system
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema (a folder of files, or one file)."""
@@ -37,7 +38,7 @@ def newest_wins(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
-def stream_source(data_dir: str, name: str) -> str:
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stream path of one table of a data folder.
 
     A folder ``<name>.parquet/`` (or ``<name>/``) is streamed as it is. A single
@@ -47,8 +48,7 @@ def stream_source(data_dir: str, name: str) -> str:
     """
     base = data_dir.rstrip("/")
     path = f"{base}/{name}.parquet"
-    if os.path.isdir(path) or "://" in base:
-        return path
-    if os.path.isfile(path):
-        return f"{base}/{{{name}.parquet}}"
-    return f"{base}/{name}"
+    files, target, _ = file_system(spark, path)
+    if not files.exists(target):
+        return f"{base}/{name}"
+    return path if files.getFileStatus(target).isDirectory() else f"{base}/{{{name}.parquet}}"
