@@ -186,6 +186,14 @@ ERROR_PERCENTILES_SQL = _stand_in_sql("""SELECT ticker, quantile_cont(abs(y - yh
   quantile_cont(abs(y - yhat), 0.75) AS p75, quantile_cont(abs(y - yhat), 0.95) AS p95 FROM test GROUP BY ticker""")
 
 
+ERROR_HISTOGRAM_SQL = _stand_in_sql(""", e AS (SELECT ticker, round(abs(y - yhat), 9) AS err FROM test),
+r AS (SELECT ticker, min(err) AS lo, max(err) AS hi FROM e GROUP BY ticker),
+b AS (SELECT ticker, lo, hi, CASE WHEN hi = lo THEN 1 ELSE least(floor(30 * (err - lo) / (hi - lo)) + 1, 30) END::INT AS bin
+      FROM e JOIN r USING (ticker))
+SELECT ticker, bin, CASE WHEN hi = lo THEN lo ELSE lo + (bin - 1) * ((hi - lo) / 30) END AS lower,
+  CASE WHEN hi = lo THEN hi ELSE lo + bin * ((hi - lo) / 30) END AS upper, count(*) AS n FROM b GROUP BY ALL""")
+
+
 def _rolling_variant_sql() -> str:
     from quillcast.operators.series import CHRONO_SPLIT_CTE, _with_clean
     return _with_clean(CHRONO_SPLIT_CTE + """,

@@ -134,9 +134,9 @@ def return_correlation(returns: DataFrame, tickers: list[str] | None = None) ->
     return dealt.groupBy("low", "high").applyInPandas(run, _CORRELATIONS)
 
 
-def returns_histogram(returns: DataFrame, bins: int = 30) -> DataFrame:
-    """Equal-width bins of each ticker's returns between its minimum and maximum."""
-    r = returns.filter(F.col("ret").isNotNull())
+def histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame:
+    """Equal-width bins of each ticker's values between its minimum and maximum."""
+    r = values.select("ticker", F.col(column).alias("ret")).filter(F.col("ret").isNotNull())
     rng = r.groupBy("ticker").agg(F.min("ret").alias("lo"), F.max("ret").alias("hi"))
     j = r.join(rng, "ticker")
     raw_bin = F.floor(F.lit(float(bins)) * (F.col("ret") - F.col("lo")) / (F.col("hi") - F.col("lo"))) + 1
@@ -149,6 +149,11 @@ def returns_histogram(returns: DataFrame, bins: int = 30) -> DataFrame:
                     "n"))
 
 
+def returns_histogram(returns: DataFrame, bins: int = 30) -> DataFrame:
+    """Equal-width bins of each ticker's returns."""
+    return histogram(returns, "ret", bins)
+
+
 def value_at_risk(returns: DataFrame, level: float = 0.05) -> DataFrame:
     """Historical one-day VaR (negated exact quantile) and expected shortfall per ticker."""
     r = returns.filter(F.col("ret").isNotNull())

@@ -16,6 +16,7 @@ from quillcast.operators import forecast as FC
 from quillcast.operators import news as N
 from quillcast.operators import regressors as R
 from quillcast.operators import series as S
+from quillcast.operators.profile import histogram
 from quillcast.plans.inputs import cases, closes, headlines
 from quillcast.session import work_path
 from quillcast.sources.files import write_metrics
@@ -116,6 +117,12 @@ def error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.error_percentiles(_stand_in_test(spark, data_dir))
 
 
+def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pair's absolute forecast errors are spread over 30 equal bins."""
+    error = F.round(F.abs(F.col("y") - F.col("yhat")), 9)
+    return histogram(_stand_in_test(spark, data_dir).withColumn("error", error), "error")
+
+
 # ------------------------------------------------------------------ backtests
 def select_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     c = closes(spark, data_dir)

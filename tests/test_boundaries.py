@@ -6,12 +6,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from quillcast.functions.columns import normalize_ticker
 from quillcast.operators import profile
 from quillcast.operators.regressors import LAGGED_REGRESSORS, regressor_correlation
-from quillcast.plans import corpus_jobs
+from quillcast.plans import corpus_jobs, forecast_jobs
 from quillcast.sources.tables import SCHEMAS
 from quillcast.streaming.quote_upsert import quote_batch_writer
 
@@ -75,3 +74,12 @@ def test_a_changed_sentence_file_gets_a_new_model_key(spark, tmp_run):
         spark.createDataFrame([(1, line)], SCHEMAS["phrase_lines"]).write.parquet(f"{tmp_run}/{i}/phrase_lines.parquet")
         keys.add(corpus_jobs._sentence_file_key(spark, f"{tmp_run}/{i}", 42))
     assert len(keys) == 2
+
+
+def test_all_four_models_are_compared(spark):
+    rows = forecast_jobs.compare_models(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.model, []).append(r.accuracy)
+    assert set(by) == {"rolling_mean", "additive", "additive_sentiment", "additive_sentiment_vaccination"}
+    assert all(a is None for a in by["rolling_mean"]) and any(a is not None for a in by["additive_sentiment_vaccination"])

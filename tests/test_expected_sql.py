@@ -50,6 +50,7 @@ CASES = {
     "corpus_split": (news_jobs.corpus_split, N.CORPUS_SPLIT_SQL),
     "forecast_metrics": (forecast_jobs.forecast_metrics, EV.FORECAST_METRICS_SQL),
     "error_percentiles": (forecast_jobs.error_percentiles, EV.ERROR_PERCENTILES_SQL),
+    "error_histogram": (forecast_jobs.error_histogram, EV.ERROR_HISTOGRAM_SQL),
     "rolling_baseline": (forecast_jobs.rolling_baseline, EV.ROLLING_BASELINE_SQL),
     "directional_outcomes": (forecast_jobs.directional_outcomes, EV.DIRECTIONAL_OUTCOMES_SQL),
     "direction_accuracy": (forecast_jobs.direction_accuracy, EV.DIRECTION_ACCURACY_SQL),
