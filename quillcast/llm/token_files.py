@@ -28,7 +28,7 @@ from quillcast.session import work_path
 CHUNK_BITS = 8
 RANK_BYTES = 32  # a directory entry per 256 tokens
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # about 200 MB in a task
 END_ID = 0
 ONES = np.array([bin(i).count("1") for i in range(256)], dtype=np.int64)
 
