@@ -11,6 +11,7 @@ A table of such codes has one row per segment: a run of consecutive documents.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import re
@@ -28,8 +29,9 @@ from quillcast.session import work_path
 CHUNK_BITS = 8
 RANK_BYTES = 32  # a directory entry per 256 tokens
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000  # about 200 MB in a task
+CACHED_WORDS = 800_000  # about 200 MB in a Python worker
 END_ID = 0
+OTHER_SPACE = re.compile(r"[^\S\n ]")  # white space but for line ends and plain spaces
 ONES = np.array([bin(i).count("1") for i in range(256)], dtype=np.int64)
 
 
@@ -96,12 +98,17 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s[^\S\n]|[^\S\n]\s|[^\S\n ]|\A\s|\s\Z|[\x1c-\x1f\x85]|\n\n", *added]))
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = ["  ", " \n", "\n ", "\n\n", *added]
         self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.n_bytes[i] = len(token)  # byte-level: one character stands for one byte
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def is_unusual(self, text: str) -> bool:
+        return (text[:1].isspace() or text[-1:].isspace() or any(u in text for u in self.unusual)
+                or OTHER_SPACE.search(text) is not None)
 
     def encode_new(self, words: list[str]) -> None:
         """Encodes ``words``, each after a space, in one go and cuts the ids where words end."""
@@ -115,11 +122,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        whole = [bool(self.whole.search(t)) for t in texts]
+        whole = [self.is_unusual(t) for t in texts]
         parts = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        new = [w for w in set(itertools.chain.from_iterable(p[1:] for p in parts)) if w not in self.cache]
+        if len(self.cache) > CACHED_WORDS // 2:  # words not met again by the next time are forgotten
+            self.older, self.cache = self.cache, {}
+        missing = set(itertools.chain.from_iterable(p[1:] for p in parts)).difference(self.cache)
+        self.cache.update((w, self.older[w]) for w in missing if w in self.older)
+        new = [w for w in missing if w not in self.older]
         for i in range(0, len(new), 2000):
             self.encode_new(new[i:i + 2000])
         get, out = self.cache.__getitem__, []
@@ -130,6 +139,12 @@ class WordEncoder:
         return out
 
 
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words met in one task are known in the next."""
+    return WordEncoder(path)
+
+
 SEGMENTS = "part int, segment int, doc_ids binary, lengths binary, n_tokens long, codes binary"
 
 
@@ -140,8 +155,6 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     end id; null ids come first and are kept as the smallest long; documents that
     share an id stand side by side.
     """
-    encoder: list[WordEncoder] = []
-
     def segment(part: int, number: int, ids: list[int], codes: list[bytes]) -> pd.DataFrame:
         lengths = np.array([len(c) // 4 for c in codes], np.int64)
         return pd.DataFrame({"part": [part], "segment": [number], "doc_ids": [np.array(ids, np.int64).tobytes()],
@@ -149,12 +162,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
                              "codes": [pack_ids(np.frombuffer(b"".join(codes), "<u4"))]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not encoder:
-            encoder.append(WordEncoder(tokenizer_path))
+        encoder = word_encoder(tokenizer_path)
         part, number, ids, codes, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
             for at in range(0, len(batch), 500):
-                new = encoder[0].encode(batch.text[at:at + 500].tolist())
+                new = encoder.encode(batch.text[at:at + 500].tolist())
                 for doc_id, code in zip(batch.doc_id[at:at + 500].tolist(), new):
                     ids.append(doc_id)
                     codes.append(code + END_ID.to_bytes(4, "little"))
