@@ -54,8 +54,8 @@ def contaminated(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MAS
     ``share`` is the part of the item's words that stand at the same places in the
     best alignment; it is at least ``min_share``. A passage with a run of as many equal
     words as the shortest mask and three more is always found, and most with scattered
-    substitutions are. Null or empty texts match nothing. Documents or items
-    that occur several times under one id are compared by each of their texts.
+    substitutions are. Null or empty texts match nothing, nor do rows without an id.
+    Documents or items that occur several times under one id are compared by each of their texts.
     """
     item_words = items.select("item_id", F.array_remove(words(F.col("text")), "").alias("item_words")).distinct()
     item_seeds = seeds(item_words.select("item_id", word_hashes(F.col("item_words"))), masks, step=1)
@@ -81,9 +81,13 @@ def contaminated(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MAS
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat an item. Rows with a null id are compared as one document."""
-    bad = contaminated(docs, items).select(F.col("doc_id").alias("bad_id")).distinct()
-    return unpacked(packed(docs).join(bad, F.col("row.doc_id").eqNullSafe(F.col("bad_id")), "left_anti"))
+    """``docs`` without the documents that repeat an item. Rows that share an id go together; each without one is judged by its text."""
+    def own_id(doc_id: str, text: str) -> Column:
+        return F.coalesce(F.col(doc_id), F.xxhash64(F.col(text), F.lit("no id")))
+
+    bad = contaminated(docs.select(own_id("doc_id", "text").alias("doc_id"), "text"), items)
+    bad = bad.select(F.col("doc_id").alias("bad_id")).distinct()
+    return unpacked(packed(docs).join(bad, own_id("row.doc_id", "row.text") == F.col("bad_id"), "left_anti"))
 
 
 def find_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

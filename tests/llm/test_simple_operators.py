@@ -53,13 +53,15 @@ def test_contaminated_documents_tolerate_substitutions(spark):
     filler = " ".join(f"w{i}" for i in range(300))
     docs = spark.createDataFrame([(1, f"{filler} {item} {filler}", "a", "x", 1), (2, f"{filler}. {changed}!", "a", "x", 1),
                                   (3, filler, "a", "x", 1), (4, None, "a", "x", 1), (5, "", None, "x", 1),
-                                  (6, "what is the tallest mountain " + filler, "a", "x", 1), (None, item, "a", "x", 1)], DOCS)
+                                  (6, "what is the tallest mountain " + filler, "a", "x", 1), (None, item, "a", "x", 1),
+                                  (None, filler, "a", "x", 1), (None, None, "a", "x", 1)], DOCS)
     items = spark.createDataFrame([(7, item), (8, None), (9, ""), (7, item)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.n_same for r in contaminated(docs, items).collect()}
-    assert found[1, 7] == len(words) and found[2, 7] == len(words) - 2 and set(found) <= {(1, 7), (2, 7), (None, 7)}
+    assert found[1, 7] == len(words) and found[2, 7] == len(words) - 2 and set(found) == {(1, 7), (2, 7)}
     clean = without_contaminated(docs, items)
-    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} >= {3, 4, 5, 6}
-    assert 1 not in {r.doc_id for r in clean.collect()}
+    assert clean.columns == docs.columns
+    assert Counter(r.doc_id for r in clean.collect()) == {3: 1, 4: 1, 5: 1, 6: 1, None: 2}
+    assert item not in {r.text for r in clean.collect()}
     assert contaminated(docs.limit(0), items).count() == 0 and contaminated(docs, items.limit(0)).count() == 0
 
 
