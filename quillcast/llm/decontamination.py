@@ -8,15 +8,17 @@ alignment that is then compared word by word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.llm.common import packed, read, stored, unpacked
+from quillcast.llm.common import packed, read, unpacked
 
-MASKS = ("11101011", "11011000111")
-DOCUMENT_STEP = 4  # items are hashed at every word, so documents need it only at every fourth
+#: Every way to take three of five words: no passage with half its words in place can avoid all of them for long.
+MASKS = ("111", "1101", "1011", "11001", "10101", "10011")
 MIN_SHARE = 0.5  # of an item's words found in place
-BROADCAST_SEEDS = 1_000_000  # up to this many item hashes (about 50 MB) every executor gets them all
+BROADCAST_SEEDS = 1_000_000  # item hashes (about 50 MB) that every executor gets at once
 
 
 def words(text: Column) -> Column:
@@ -28,23 +30,16 @@ def word_hashes(array: Column) -> Column:
     return F.transform(array, lambda w: F.xxhash64(w)).alias("hashes")
 
 
-def seeds(rows: DataFrame, masks: tuple[str, ...], step: int) -> DataFrame:
-    """One row ``(..., place, seed)`` for each mask and each ``step``-th word of ``hashes`` at which it starts.
+def seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """``rows`` once for each mask and each word of ``hashes`` at which it starts, with that ``place`` and the ``seed``.
 
     Masks may reach over the end of a text: what is missing there is left out of the hash.
     """
-    starts = F.when(F.size("hashes") > 0, F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(step)))
-
-    def of_mask(number: int, mask: str) -> Column:
-        kept = [i for i, bit in enumerate(mask) if bit == "1"]
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get("hashes", i + k) for k in kept]))
-
-    others = [c for c in rows.columns if c != "hashes"]
-    found = rows.select(*others, F.ceil(F.size("hashes") / step).cast("int").alias("n_starts"),
-                        F.concat(*[of_mask(number, mask) for number, mask in enumerate(masks)]).alias("seeds"))
+    of_masks = [F.xxhash64(F.lit(number), *[F.get("hashes", F.col("place") + k) for k, bit in enumerate(mask) if bit == "1"])
+                for number, mask in enumerate(masks)]
     # The outer form keeps Spark from adding a filter that would hash every text a second time.
-    return (found.select(*others, "n_starts", F.posexplode_outer("seeds").alias("at", "seed"))
-            .select(*others, (F.col("at") % F.col("n_starts") * step).alias("place"), "seed"))
+    places = rows.select("*", F.posexplode_outer("hashes").alias("place", "word")).drop("word")
+    return places.select("*", F.explode(F.array(*of_masks)).alias("seed"))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MASKS,
@@ -52,32 +47,38 @@ def contaminated(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MAS
     """``(doc_id, item_id, doc_place, n_item_words, n_same, share)`` for each item a document repeats.
 
     ``share`` is the part of the item's words that stand at the same places in the
-    best alignment; it is at least ``min_share``. A passage with a run of as many equal
-    words as the shortest mask and three more is always found, and most with scattered
-    substitutions are. Null or empty texts match nothing, nor do rows without an id.
+    best alignment; it is at least ``min_share``. Every alignment with three equal words
+    among five consecutive ones is compared. With half of the words equal that holds for all
+    items of 13 words or more, and for shorter ones unless the equal words lie far apart; items of one
+    or two words are found only at the end of a text. Null or empty texts match nothing, nor do rows without an id.
     Documents or items that occur several times under one id are compared by each of their texts.
     """
-    item_words = items.select("item_id", F.array_remove(words(F.col("text")), "").alias("item_words")).distinct()
-    item_seeds = seeds(item_words.select("item_id", word_hashes(F.col("item_words"))), masks, step=1)
-    item_seeds = item_seeds.withColumnRenamed("place", "item_place").distinct()
-    if item_seeds.count() <= BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
-    hits = stored(seeds(docs.select("doc_id", word_hashes(words(F.col("text")))), masks, step=DOCUMENT_STEP)
-                  .join(item_seeds, "seed")
-                  .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("doc_place")).distinct(),
-                  "benchmark-hits")
-    texts = docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
-    same = F.size(F.filter(F.transform("item_words", lambda w, i: w == F.get("doc_words", i + F.col("doc_place"))),
-                           lambda x: x))
-    compared = (hits.join(texts.select("doc_id", words(F.col("text")).alias("doc_words")), "doc_id")
-                .join(item_words, "item_id")
-                .select("doc_id", "item_id", "doc_place", F.size("item_words").alias("n_item_words"),
-                        same.alias("n_same"))
+    item_words = (items.where("item_id IS NOT NULL")
+                  .select("item_id", word_hashes(F.array_remove(words(F.col("text")), ""))).distinct())
+    n_seeds = (item_words.agg(F.sum(F.size("hashes"))).first()[0] or 0) * len(masks)
+    n_parts = -(-n_seeds // BROADCAST_SEEDS) or 1
+    doc_seeds = seeds(docs.where("doc_id IS NOT NULL").select("doc_id", word_hashes(words(F.col("text")))), masks)
+    before = F.greatest(-F.col("doc_place"), F.lit(0))  # item words that would stand before the text
+    same = F.size(F.filter("item_hashes", lambda w, i: w == F.get("passage", i - F.col("before"))))
+
+    def compared(part: int) -> DataFrame:
+        """Alignments with the items of one part, compared where the document is read, so that no text is moved."""
+        item_seeds = (seeds(item_words.where(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(n_parts)) == part), masks)
+                      .select("seed", "item_id", F.col("place").alias("item_place"), F.col("hashes").alias("item_hashes")))
+        # Compiled code joins and cuts the passages out. Exploding a single value keeps the comparison, which is not compiled, after that.
+        return (doc_seeds.join(F.broadcast(item_seeds), "seed")
+                .withColumn("doc_place", F.col("place") - F.col("item_place"))
+                .select("doc_id", "item_id", "doc_place", "item_hashes", before.alias("before"),
+                        F.slice("hashes", F.greatest("doc_place", F.lit(0)) + 1, F.size("item_hashes") - before).alias("passage"))
+                .select("doc_id", "item_id", "doc_place", F.size("item_hashes").alias("n_item_words"),
+                        F.explode(F.array(same)).alias("n_same"))
                 .withColumn("share", F.col("n_same") / F.col("n_item_words"))
                 .where(F.col("share") >= min_share))
+
     best = F.max_by(F.struct("doc_place", "n_item_words", "n_same", "share"),
                     F.struct("n_same", -F.col("doc_place"))).alias("best")
-    return compared.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return (reduce(DataFrame.union, map(compared, range(n_parts)))
+            .groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*"))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Sharding, mixing, decontamination and token files on small tables. All texts are made up for the tests."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quillcast.llm import decontamination
 from quillcast.llm.decontamination import contaminated, without_contaminated
 from quillcast.llm.mixing import mix_sources, source_rates
 from quillcast.llm.sharding import shard_rows
@@ -65,6 +67,29 @@ def test_contaminated_documents_tolerate_substitutions(spark):
     assert contaminated(docs.limit(0), items).count() == 0 and contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_every_passage_with_half_its_words_in_place_is_found(spark, monkeypatch):
+    """At every offset, for exact copies of short items and for every rate of substitutions up to a half."""
+    r = random.Random(3)
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (3, 5, 8, 9, 10, 15, 27, 38, 59)}
+    docs, expected = [], {}
+    for n, item in items.items():
+        for rate in (0, 0.2, 0.35, 0.5) if n >= 15 else (0,):
+            for offset in range(8):
+                changed = set(r.sample(range(n), int(n * rate)))
+                passage = ["other" if k in changed else w for k, w in enumerate(item)]
+                expected[len(docs), n] = (offset, n - len(changed))
+                docs.append((len(docs), " ".join([f"a{k}" for k in range(offset)] + passage + ["b"] * 9), "a", "x", 1))
+    docs = spark.createDataFrame(docs, DOCS)
+    items = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+
+    def found():
+        return {(r.doc_id, r.item_id): (r.doc_place, r.n_same) for r in contaminated(docs, items).collect()}
+
+    assert found() == expected
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", 300)  # the items then come in several parts
+    assert found() == expected
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 8, 255, 256, 257, 5000])
 def test_packed_ids_round_trip_and_random_access(n):
     ids = np.random.default_rng(n).integers(0, 2 ** 32, n, dtype=np.uint64).astype(np.uint32) >> np.arange(n) % 33 % 32
