@@ -5,6 +5,11 @@ set apart. A disguised word is treated as the output of a noisy channel: every
 character could stand for several letters or for nothing, and the likeliest
 letters under a character model of the corpus are found by a Viterbi search. The
 restored text is then scored by word beginnings learned from labelled texts.
+
+Doubled letters and separators inside a word also stand in plain text, so nothing is
+rewritten for them. Beside the words as they stand, every stretch of letters from the
+beginning of a word on, over separators and with repeated letters counted once, is
+looked up among the stems of words that mark toxic texts.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.llm.common import labelled_sample, packed, read, unpacked
-from quillcast.llm.hashing import ALPHANUMERIC, chunks, words
+from quillcast.llm.hashing import ALPHANUMERIC, Spans, Words, chunks, words
 from quillcast.llm.quality import held_out, training_rows
 
 #: Letters that a digit or sign is written for.
@@ -45,6 +50,13 @@ N_FEATURES = 1 << 20
 MAX_LABELLED = 5000  # labelled texts that the weights are learned from
 SMOOTHING = 8.0
 
+#: Letters as they are compared in stems: digits as the letters they look like, and l like i.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[list(b"0134578l")] = list(b"oieastbi")
+STEM_LENGTHS = (5, 6, 8)
+WHOLE_WORDS = range(3, 17)  # letters of a whole word that may be written in pieces
+MIN_STEM_WEIGHT = 1.0
+
 
 def letter_triples(docs: DataFrame) -> np.ndarray:
     """Log-probabilities of a letter after two others, from all texts."""
@@ -124,9 +136,8 @@ class Restorer:
         return DISGUISED.sub(lambda m: self.word(m[0]) if len(m[0]) <= LONGEST_WORD else m[0], text)
 
 
-def word_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_features(w: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashed numbers of each word and its beginnings (one row per word), and the text of each word."""
-    w = words(texts, ALPHANUMERIC)
     columns = [w.hashes] + [w.spans.hash(w.start, np.minimum(w.start + n, w.end)) for n in PREFIXES]
     return (np.stack(columns, axis=1) & np.uint64(N_FEATURES - 1)).astype(np.int64), w.text
 
@@ -135,7 +146,7 @@ def document_counts(texts: list[bytes], label: np.ndarray) -> np.ndarray:
     """For labels 0 and 1: how many texts hold each feature."""
     counts = np.zeros((2, N_FEATURES), np.float32)
     for a, b in chunks(texts):
-        features, text = word_features(texts[a:b])
+        features, text = word_features(words(texts[a:b], ALPHANUMERIC))
         pairs = np.unique(text[:, None] * N_FEATURES + features)
         np.add.at(counts, (label[a:b][pairs // N_FEATURES], pairs % N_FEATURES), 1)
     return counts
@@ -147,14 +158,86 @@ def feature_weights(counts: np.ndarray, share: float) -> np.ndarray:
             - np.log(share / (1 - share))).astype(np.float32)
 
 
-def strongest_words(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
-    """The two largest word weights of each text, a word counting with its strongest feature."""
+def stretches(w: Words, joined: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words, and for each the hash of letters from its beginning on, repeated ones counted once.
+
+    The letters are stem lengths or whole words; with ``joined`` they may go on over the words that follow in the text.
+    """
+    if not len(w.start):
+        return
+    folded = FOLDED[w.data]
+    kept = folded != 32
+    letters = folded[kept]
+    new = np.append(True, letters[1:] != letters[:-1])
+    place = (np.cumsum(new) - 1)[np.maximum(np.cumsum(kept) - 1, 0)]
+    start, end = place[w.start], place[w.end - 1] + 1
+    spans = Spans(letters[new])
+    limit = end[(w.first + w.count - 1)[w.text]] if joined else end
+    for n in STEM_LENGTHS:
+        at = np.flatnonzero(start + n <= limit)
+        yield at, spans.hash(start[at], start[at] + n)
+    at = np.arange(len(start))
+    for more in range(WHOLE_WORDS.stop if joined else 1):
+        at = at[:np.searchsorted(at, len(start) - more)]
+        at = at[(w.text[at + more] == w.text[at]) & (end[at + more] - start[at] < WHOLE_WORDS.stop)]
+        long = at[end[at + more] - start[at] >= WHOLE_WORDS.start]
+        yield long, spans.hash(start[long], end[long + more])
+
+
+class Stems:
+    """Weights of stems, found by their full hash."""
+
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray):
+        self.hashes, self.weights = hashes, weights  # in ascending order of hashes
+        self.marked = np.zeros(N_FEATURES, bool)
+        self.marked[hashes & np.uint64(N_FEATURES - 1)] = True
+
+    def find(self, w: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Words at which a stem begins, and the number of the stem."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for at, h in stretches(w, joined=True):
+            maybe = np.flatnonzero(self.marked[h & np.uint64(N_FEATURES - 1)])
+            at, h = at[maybe], h[maybe]
+            number = np.searchsorted(self.hashes, h)
+            same = self.hashes[np.minimum(number, len(self.hashes) - 1)] == h if len(h) else np.empty(0, bool)
+            found.append((at[same], number[same]))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def toxic_stems(texts: list[bytes], label: np.ndarray, share: float) -> Stems:
+    """Stems of words in at least two texts of label 1 that still mark this label when written in pieces counts too.
+
+    So "he'll" in plain texts keeps "hell" from counting.
+    """
+    toxic, seen = [texts[i] for i in np.flatnonzero(label == 1)], [np.empty(0, np.uint64)]
+    for a, b in chunks(toxic):
+        w = words(toxic[a:b], ALPHANUMERIC)
+        pairs = [np.stack([w.text[at].astype(np.uint64), h]) for at, h in stretches(w, joined=False)]
+        if pairs:
+            seen.append(np.unique(np.concatenate(pairs, axis=1), axis=1)[1])
+    hashes, n_texts = np.unique(np.concatenate(seen), return_counts=True)
+    hashes = hashes[n_texts > 1]
+    stems, counts = Stems(hashes, np.zeros(len(hashes))), np.zeros((2, len(hashes)), np.float32)
+    for a, b in chunks(texts):
+        w = words(texts[a:b], ALPHANUMERIC)
+        at, number = stems.find(w)
+        pairs = np.unique(w.text[at] * (len(hashes) + 1) + number)
+        np.add.at(counts, (label[a:b][pairs // (len(hashes) + 1)], pairs % (len(hashes) + 1)), 1)
+    weights = feature_weights(counts, share)
+    return Stems(hashes[weights > MIN_STEM_WEIGHT], weights[weights > MIN_STEM_WEIGHT])
+
+
+def strongest_words(texts: list[bytes], weights: np.ndarray, stems: Stems) -> np.ndarray:
+    """The two largest word weights of each text, a word counting with its strongest feature or stem."""
     out = np.zeros((len(texts), 2))
     for a, b in chunks(texts):
-        features, text = word_features(texts[a:b])
+        w = words(texts[a:b], ALPHANUMERIC)
+        features, text = word_features(w)
         if not len(features):
             continue
         value = weights[features].max(axis=1)
+        at, number = stems.find(w)
+        np.maximum.at(value, at, stems.weights[number])
         first = np.flatnonzero(np.diff(text, prepend=-1))
         for column in (0, 1):
             top = np.zeros(b - a)
@@ -184,22 +267,24 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     restorer = Restorer(letter_triples(docs))
     sample = labelled_sample(labelled, MAX_LABELLED)
     label = sample.label.to_numpy(np.int64)
-    weights, line = None, None
+    weights, line, stems = None, None, None
     if len(set(label.tolist())) == 2:
         texts = restorer.texts(sample.text.tolist())
         share, half = label.mean(), np.arange(len(texts)) % 2
         parts = [document_counts([texts[i] for i in np.flatnonzero(half == h)], label[half == h]) for h in (0, 1)]
         strength = np.zeros((len(texts), 2))
         for h in (0, 1):  # each half is judged by what the other half taught
+            stems = toxic_stems([texts[i] for i in np.flatnonzero(half != h)], label[half != h], share)
             strength[half == h] = strongest_words([texts[i] for i in np.flatnonzero(half == h)],
-                                                  feature_weights(parts[1 - h], share))
+                                                  feature_weights(parts[1 - h], share), stems)
         line, weights = logistic(strength, label), feature_weights(parts[0] + parts[1], share)
+        stems = toxic_stems(texts, label, share)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             score = np.zeros(len(batch))
             if weights is not None:
-                strength = strongest_words(restorer.texts(batch.text.tolist()), weights)
+                strength = strongest_words(restorer.texts(batch.text.tolist()), weights, stems)
                 score = 1 / (1 + np.exp(-(line[0] + strength @ line[1:])))
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": score})
 
