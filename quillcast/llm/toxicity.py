@@ -30,20 +30,21 @@ from quillcast.llm.quality import held_out, training_rows
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "£": "l", "*": "aeiou", "#": "h"}
 SIGNS = re.escape("".join(s for s in STANDS_FOR if not s.isdigit()))
-APART = r"[ .\-_*]"
+APART = r"[ .,;:/\-_*]"
 
 #: A sign or digit between letters, a letter three times in a row, or at least four single letters set apart alike.
-DISGUISED = re.compile(rf"(?<![^\W_])(?:[^\W\d_]([ .\-_*])(?:[\w@$!|+](?:\1)){{2,}}[\w@$!|+](?![^\W_])"
+DISGUISED = re.compile(rf"(?<![^\W_])(?:[^\W_]({APART})(?:[\w@$!|+](?:\1)){{2,}}[\w@$!|+](?![^\W_])"
                        rf"|(?=[^\W_]*[^\W\d_]?[\d{SIGNS}]+[^\W\d_])[\w{SIGNS}]*[^\W\d_][\d@$]*"
                        rf"|(?=\w*([^\W\d_])\2\2)\w+)")
-LONGEST_WORD = 40  # longer runs are keys, addresses or numbers, not words
+LONGEST_WORD = 40  # characters searched at once; no word beginning reaches further
+OVERLAP = 8  # letters that two searched pieces of a spelled-out run share on either side
 KEPT_WORDS = 50_000
 LETTERS = 27  # a-z and the border of a word
 
 #: Bytes that may be letters, stand for one, or set letters apart.
 LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 SIGN = np.array([chr(b) in STANDS_FOR for b in range(128)] + [False] * 128)
-GAP = np.array([chr(b) in " .-_*" for b in range(256)])
+GAP = np.array([chr(b) in " .,;:/-_*" for b in range(256)])
 
 PREFIXES = (4, 5, 6, 8)
 N_FEATURES = 1 << 20
@@ -99,15 +100,31 @@ class Restorer:
         return self.known[written]
 
     def likeliest(self, written: str) -> str:
-        """Viterbi search over the last two letters; a repeated letter may also be dropped, a separator must be."""
-        letters = re.sub(APART, "", written) if re.fullmatch(rf"\w(?:{APART}[\w@$!|+])+", written) else written
-        letters = re.sub(r"(.)\1{2,}", r"\1\1", letters.lower())
+        if re.fullmatch(rf"\w(?:{APART}[\w@$!|+])+", written):
+            return self.spelled_out(written)
+        letters = re.sub(r"(.)\1{2,}", r"\1\1", written.lower())
+        return self.search(letters[:LONGEST_WORD]) + letters[LONGEST_WORD:]
+
+    def spelled_out(self, written: str) -> str:
+        """Letters for the signs of a run of single characters. The separators stay, as words may begin at each."""
+        letters = [c.lower()[0] for c in written[::2]]
+        if any(map(str.isalpha, letters)) and not all(map(str.isalpha, letters)):
+            step = LONGEST_WORD - 2 * OVERLAP
+            found = ""
+            for i in range(0, len(letters), step):
+                before = min(i, OVERLAP)
+                found += self.search("".join(letters[i - before:i + step + OVERLAP]), drop=False)[before:before + step]
+            letters = list(found)
+        return "".join(c + gap for c, gap in zip(letters, [*written[1::2], ""]))
+
+    def search(self, letters: str, drop: bool = True) -> str:
+        """Viterbi search over the last two letters; with ``drop`` a repeated letter may also be left out."""
         best = {(0, 0): (0.0, "")}
         for i, c in enumerate(letters):
             options = STANDS_FOR.get(c, c)
             after: dict = {}
             for (a, b), (score, text) in best.items():
-                steps = [(b, text, -1.5, a)] if i and c == letters[i - 1] else []
+                steps = [(b, text, -1.5, a)] if drop and i and c == letters[i - 1] else []
                 for o in options:
                     k = ord(o) - 96 if "a" <= o <= "z" else 0
                     steps.append((k, text + o, self.model[a][b][k], b))
@@ -133,7 +150,7 @@ class Restorer:
         return raw
 
     def text(self, text: str) -> str:
-        return DISGUISED.sub(lambda m: self.word(m[0]) if len(m[0]) <= LONGEST_WORD else m[0], text)
+        return DISGUISED.sub(lambda m: self.word(m[0]), text)
 
 
 def word_features(w: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -36,8 +36,10 @@ def test_insults_in_pieces_and_with_doubled_letters_are_found(spark):
     plain = sentences(11, 150) + [t + " he'll go" for t in sentences(12, 60)]
     toxic = [t for i, w in enumerate(("idiot", "moron", "stupid", "hell")) for t in sentences(20 + i, 40, w)]
     labelled = spark.createDataFrame([(t, 0) for t in plain] + [(t, 1) for t in toxic], "text string, label int")
-    written = ["iidiiot", "sttupid", "id-iot", "you stu pid one", "i d i o t", "i. d. i. o. t", "i,d,i,o,t", "a st upidity"]
-    fine = ["he'll walk home", "a stone bridge in the evening", *sentences(30, 20)]
+    spelled = " ".join("the river runs under a stone bridge".replace(" ", ""))
+    written = ["you are a m o r o n", "iidiiot", "sttupid", "id-iot", "you stu pid one", "i d i o t", "i. d. i. o. t", "i,d,i,o,t",
+               f"{spelled} i d i o t", f"{spelled} m 0 r 0 n {spelled}", "you are a m o r 0 n", "a st upidity", "idi" + "o" * 60 + "t"]
+    fine = ["he'll walk home", spelled, "a stone bridge in the evening", *sentences(30, 20)]
     docs = spark.createDataFrame([*enumerate(written), *enumerate(fine, 100), *enumerate(plain, 1000)], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in score_toxicity(docs, labelled).collect()}
     assert [t for i, t in enumerate(written) if scores[i] < 0.3] == []
