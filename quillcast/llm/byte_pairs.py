@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -30,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int64(1) << 62  # the leaf of a position that has no pair
 PLACE_BITS = 32
 LONG_PIECE = 128  # bytes from which a piece is merged alone
-KEPT_PIECES = 800_000  # about 150 MB in a Python worker
+KEPT_PIECES = 400_000  # about 80 MB in a Python worker
 TEXTS_AT_ONCE = 500
 
 
@@ -229,12 +230,20 @@ def decoded(ids: Column | str, path: str) -> Column:
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Per document the number of its tokens and digests of its ids and of the bytes decoded from them.
 
-    Every row gives one row, repeated rows and missing ids included; only ``doc_id`` and ``text`` are read.
+    Every row gives one row, repeated rows and missing ids included; only ``doc_id`` and
+    ``text`` are read. Both ways run in one function, so that ids need not leave the task.
     """
-    ids = docs.select("doc_id", encoded("text", path).alias("ids"))
-    return (ids.select("doc_id", "ids", decoded("ids", path).alias("bytes"))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")))
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs(path)
+        for batch in batches:
+            rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(pairs.decode(ids)).hexdigest())
+                    for at in range(0, len(batch), TEXTS_AT_ONCE)
+                    for ids in pairs.encode(batch[at:at + TEXTS_AT_ONCE].tolist())]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    digests.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    of_text = F.pandas_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", of_text(F.coalesce("text", F.lit(""))).alias("r")).select("doc_id", "r.*")
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from quillcast.llm.byte_pairs import SPLIT_PATTERN, BytePairs, round_trip
+from quillcast.llm.byte_pairs import SPLIT_PATTERN, BytePairs, decoded, encoded, round_trip
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -50,3 +50,10 @@ def test_odd_rows(spark, library):
                      hashlib.sha256((text or "").encode()).hexdigest()))
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert round_trip(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
+
+
+def test_ids_and_bytes_as_columns(spark, library):
+    df = spark.createDataFrame([("two words",), ("",), (None,)], "text string").select("text", encoded("text", RANKS).alias("ids"))
+    got = df.select("text", "ids", decoded("ids", RANKS).alias("bytes")).collect()
+    assert [(ids(r.ids), bytes(r.bytes)) for r in got] == [
+        (library.encode_ordinary(r.text or ""), (r.text or "").encode()) for r in got]
