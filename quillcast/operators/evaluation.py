@@ -53,6 +53,22 @@ def directional_outcomes(predictions: DataFrame, series: DataFrame, days: int =
                     direction(F.col("yhat") - F.col("y_cutoff")).alias("predicted_up"))
 
 
+def regressor_efficacy(forecasts: DataFrame, series: DataFrame, days: int = 14) -> DataFrame:
+    """Error and directional accuracy per ticker with all regressors and with each left out.
+
+    ``forecasts`` is the result of ``leave_one_out_backtest``.
+    """
+    outcomes = directional_outcomes(forecasts, series, days)
+    each = outcomes.join(forecasts.select("ticker", "cutoff", F.explode("without").alias("regressor", "yhat_without")),
+                         ["ticker", "cutoff"])
+    hit = F.col("predicted_up") == F.col("actual_up")
+    hit_without = direction(F.col("yhat_without") - F.col("y_cutoff")) == F.col("actual_up")
+    return each.groupBy("ticker", "regressor").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("yhat") - F.col("y_ds"))).alias("mae_all"),
+        F.avg(F.abs(F.col("yhat_without") - F.col("y_ds"))).alias("mae_without"),
+        F.avg(hit.cast("int")).alias("accuracy_all"), F.avg(hit_without.cast("int")).alias("accuracy_without"))
+
+
 def direction_accuracy(outcomes: DataFrame, actual: str = "actual_up", predicted: str = "predicted_up") -> DataFrame:
     """Share of equal directions per ticker, plus an ``ALL`` row."""
     hit = (F.col(actual) == F.col(predicted)).cast("int")

@@ -91,8 +91,12 @@ def _design(d: np.ndarray, p: dict, regs: np.ndarray | None) -> np.ndarray:
     return np.hstack(parts)
 
 
-def fit_series(ds: pd.Series, y: np.ndarray, spec: ModelSpec, regs: np.ndarray | None = None) -> dict | None:
-    """Fit one series; None when fewer than two observations."""
+def fit_equations(ds: pd.Series, y: np.ndarray, spec: ModelSpec, regs: np.ndarray | None = None) -> tuple | None:
+    """``(settings, design, scaled y, left side, right side)`` of one series' normal equations.
+
+    None when there are fewer than two observations. Leaving a column out of the model
+    is leaving its row and column out of the left side.
+    """
     y = np.asarray(y, dtype=float)
     n = len(y)
     if n < 2:
@@ -128,11 +132,20 @@ def fit_series(ds: pd.Series, y: np.ndarray, spec: ModelSpec, regs: np.ndarray |
              + [spec.regressor_prior] * len(reg_mean))
     lam = (spec.noise_scale / np.asarray(prior)) ** 2
     ys = y / y_scale
-    beta = np.linalg.solve(X.T @ X + np.diag(lam), X.T @ ys)
-    resid = ys - X @ beta
-    p.update(n_train=n, y_scale=y_scale, beta=[float(b) for b in beta],
-             sigma=float(np.sqrt(np.mean(resid ** 2))),
-             mean_abs_delta=float(np.mean(np.abs(beta[2:2 + len(cps)]))) if len(cps) else 0.0)
+    p.update(n_train=n, y_scale=y_scale)
+    return p, X, ys, X.T @ X + np.diag(lam), X.T @ ys
+
+
+def fit_series(ds: pd.Series, y: np.ndarray, spec: ModelSpec, regs: np.ndarray | None = None) -> dict | None:
+    """Fit one series; None when fewer than two observations."""
+    equations = fit_equations(ds, y, spec, regs)
+    if equations is None:
+        return None
+    p, X, ys, left, right = equations
+    beta = np.linalg.solve(left, right)
+    deltas = beta[2:2 + len(p["changepoints"])]
+    p.update(beta=[float(b) for b in beta], sigma=float(np.sqrt(np.mean((ys - X @ beta) ** 2))),
+             mean_abs_delta=float(np.mean(np.abs(deltas))) if len(deltas) else 0.0)
     return p
 
 
@@ -278,6 +291,54 @@ def backtest(series: DataFrame, cutoffs: DataFrame, horizon_days: int = 14, spec
     return data.groupBy("ticker").applyInPandas(run, BACKTEST_SCHEMA)
 
 
+def leave_one_out_backtest(series: DataFrame, cutoffs: DataFrame, spec: ModelSpec, horizon_days: int = 14) -> DataFrame:
+    """``(ticker, cutoff, ds, yhat, without)``: forecasts for exactly ``horizon_days`` after each cutoff.
+
+    ``without`` maps every regressor to the forecast of the model fitted without it, on
+    the same rows with the same settings. All fits of a cutoff share one matrix of cross
+    products. Only cutoffs with a row on the day forecast are fitted.
+    """
+    ensure_importable(series.sparkSession)
+    regs = list(spec.regressors)
+    marks = cutoffs.select("ticker", F.col("cutoff").alias("ds"), F.lit(True).alias("is_cutoff")).distinct()
+    data = series.select("ticker", "ds", "y", *regs).join(marks, ["ticker", "ds"], "left")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.dropna(subset=["y", *regs]).sort_values("ds", kind="stable").reset_index(drop=True)
+        ds = pd.to_datetime(pdf["ds"])
+        out = []
+        for cut in ds[pdf["is_cutoff"].notna().to_numpy()]:
+            at = cut + pd.Timedelta(days=horizon_days)
+            train, test = pdf[ds <= cut], pdf[ds == at]
+            equations = fit_equations(train["ds"], train["y"].to_numpy(), spec, train[regs].to_numpy()) if len(test) else None
+            if equations is None:
+                continue
+            p, _, _, left, right = equations
+            x = _design(_days(test["ds"]), p, test[regs].to_numpy())
+            yhat = (x @ np.linalg.solve(left, right) * p["y_scale"])[0]
+            without = {}
+            for i, name in enumerate(regs, len(right) - len(regs)):
+                kept = np.delete(np.arange(len(right)), i)
+                without[name] = float((x[:, kept] @ np.linalg.solve(left[np.ix_(kept, kept)], right[kept]) * p["y_scale"])[0])
+            out.append((pdf["ticker"].iloc[0], cut.date(), at.date(), float(yhat), without))
+        return pd.DataFrame(out, columns=["ticker", "cutoff", "ds", "yhat", "without"])
+
+    return (data.repartition(task_partitions(series.sparkSession), "ticker").groupBy("ticker")
+            .applyInPandas(run, "ticker string, cutoff date, ds date, yhat double, without map<string,double>"))
+
+
+def regressor_weights(params: DataFrame, train: DataFrame, regressors: list[str]) -> DataFrame:
+    """Per ticker and regressor: training rows, mean, sample deviation, and how far one deviation moves the fitted close."""
+    stats = train.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_train"), F.array(*[
+        F.struct(F.lit(r).alias("regressor"), F.avg(r).alias("mean"), F.stddev_samp(r).alias("std"))
+        for r in regressors]).alias("s"))
+    fitted = params.select("ticker", "y_scale", "reg_std", F.slice("beta", -len(regressors), len(regressors)).alias("beta"))
+    weight = F.col("y_scale") * F.get("beta", F.col("i")) / F.get("reg_std", F.col("i")) * F.col("r.std")
+    return (stats.join(fitted, "ticker").select("*", F.posexplode("s").alias("i", "r"))
+            .select("ticker", "r.regressor", "n_train", "r.mean", "r.std",
+                    F.when(F.col("r.std") > 0, weight).otherwise(0.0).alias("beta")))
+
+
 def select_cutoffs(series: DataFrame, rule: str = "range", lo: str = "2024-01-01", hi: str = "2024-05-20",
                    skip: int = 14, last: int = 100) -> DataFrame:
     """Cutoffs per ticker: observed dates in ``[lo, hi]`` (``range``), or ranks ``skip+1 .. skip+last``

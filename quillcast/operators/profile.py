@@ -69,6 +69,25 @@ def pearson(a, b):
     return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
 
 
+def paired_correlations(df: DataFrame, keys: list[str], pairs: dict[tuple, tuple[str, str]]) -> DataFrame:
+    """``(keys, pair, n, corr)``: Pearson correlation of several pairs of columns, each over the rows that hold both.
+
+    ``pairs`` maps a two-part name, returned as ``pair.a`` and ``pair.b``, to two columns.
+    All pairs come from one aggregation, whose partial sums merge. ``corr`` is NULL for
+    fewer than two rows or a column with one value only.
+    """
+    stats = []
+    for i, (first, second) in enumerate(pairs.values()):
+        a, b = F.when(F.col(second).isNotNull(), F.col(first)), F.when(F.col(first).isNotNull(), F.col(second))
+        varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        corr = F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson(a, b))))
+        stats.append(F.struct(F.count(a).alias("n"), corr.alias("corr")).alias(f"s{i}"))
+    names = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")).alias("pair") for a, b in pairs]
+    rows = F.array(*[F.struct(name, F.col(f"s{i}").alias("s")) for i, name in enumerate(names)])
+    return (df.groupBy(*keys).agg(*stats).select(*keys, F.explode(rows).alias("r"))
+            .select(*keys, "r.pair", "r.s.n", "r.s.corr"))
+
+
 def _pairwise(x, y):
     both = x.isNotNull() & y.isNotNull()
     xa, ya = F.when(both, x), F.when(both, y)

@@ -9,9 +9,17 @@ rows, so a value is only used when it was known 14 days earlier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillcast.functions.columns import direction
+from quillcast.operators.as_of import latest_values
+from quillcast.operators.news import RELEVANT_NEWS_SQL
+from quillcast.operators.profile import paired_correlations, pearson
+from quillcast.operators.series import by_ticker
+
 # Continents whose case counts and vaccination rates the forecasts use.
 MEMBER_CONTINENTS = ["Europe", "North America"]
 # Output names of the macro indicators.
@@ -64,6 +72,44 @@ def lagged_regressors(series: DataFrame, macro: DataFrame, cases: DataFrame, lag
                     F.coalesce("covid_eu", F.lit(0.0)).alias("covid_eu"))
 
 
+def known_regressors(series: DataFrame, macro: DataFrame, cases: DataFrame, lag_days: int = 14) -> DataFrame:
+    """Attach what was known ``lag_days`` earlier: each indicator's latest value by then, and that day's case counts.
+
+    Indicators are published monthly or quarterly, so the latest value is the one in
+    force; it stays NULL before the first. Case counts missing that day are 0.
+    """
+    named = macro.select("obs_date", *[F.col(k).alias(v) for k, v in MACRO_NAMES.items()])
+    known = latest_values(series, named, list(MACRO_NAMES.values()), lag_days=lag_days)
+    counts = cases.groupBy(F.date_add("ds", lag_days).alias("ds")).agg(
+        *[F.max(F.when(F.col("continent") == name, F.col("new_cases"))).alias(out)
+          for name, out in (("North America", "covid_us"), ("Europe", "covid_eu"))])
+    return known.join(counts, "ds", "left").select(
+        *known.columns, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("covid_us", "covid_eu")])
+
+
+def modelling_panel(series: DataFrame, macro: DataFrame, cases: DataFrame, vaccination: DataFrame,
+                    relevant: DataFrame) -> DataFrame:
+    """Every close with all signals as known on its day, and the pair's later direction.
+
+    ``vaccination`` has one row per day; ``relevant`` one per headline. ``up`` compares
+    the close five rows ahead and is NULL on a ticker's last five rows. One row per close.
+    """
+    future = F.lead("y", 5).over(by_ticker())
+    directed = series.withColumn("up", F.when(future.isNotNull(), direction(future - F.col("y"))))
+    headlines = relevant.groupBy(F.col("news_date").alias("ds")).agg(F.count(F.lit(1)).alias("n_relevant"))
+    return (known_regressors(directed, macro, cases).join(vaccination.select("ds", "vaccination_rate"), "ds", "left")
+            .join(headlines, "ds", "left")
+            .select("ticker", "ds", "y", *LAGGED_REGRESSORS, "vaccination_rate",
+                    F.coalesce("n_relevant", F.lit(0)).alias("n_relevant"), "up"))
+
+
+def regressor_matrix(lagged: DataFrame, regressors: list[str] = LAGGED_REGRESSORS) -> DataFrame:
+    """Pearson correlation of every two regressors per ticker, each over the rows that hold both."""
+    pairs = {pair: pair for pair in combinations(sorted(regressors), 2)}
+    return paired_correlations(lagged, ["ticker"], pairs).select(
+        "ticker", F.col("pair.a").alias("regressor_a"), F.col("pair.b").alias("regressor_b"), "n", "corr")
+
+
 def complete_regressor_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows with every named regressor present, as required before a fit."""
     return df.dropna(subset=cols)
@@ -81,7 +127,6 @@ def lead_aligned_panel(series: DataFrame, cases: DataFrame, macro: DataFrame, da
 
 def regressor_correlation(lagged: DataFrame, regressors: list[str] = LAGGED_REGRESSORS) -> DataFrame:
     """Pearson correlation of each ticker's close with each regressor on complete rows; pairs without any have ``n`` 0."""
-    from quillcast.operators.profile import pearson
     long = lagged.unpivot(["ticker", "y"], regressors, "regressor", "x")
     both = F.col("y").isNotNull() & F.col("x").isNotNull()
     return (long.groupBy("ticker", "regressor")
@@ -145,12 +190,26 @@ JOIN macro_indicators m ON m.obs_date = c.ds - 14""")
 
 LEAD_ALIGNED_SQL = _lead_sql()
 
-
-def macro_as_of(macro: DataFrame) -> DataFrame:
-    """Each indicator carried forward to every later observation day (latest published value).
-
-    The macro table has one row per calendar day at most, so the running window
-    over it is bounded by the calendar.
-    """
-    w = Window.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return macro.select("obs_date", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in MACRO_NAMES])
+MODELLING_PANEL_SQL = _lagged_sql(""", rel AS (SELECT news_date AS ds, count(*) AS n FROM (""" + RELEVANT_NEWS_SQL + """) r GROUP BY news_date),
+vac AS (""" + MEMBER_VACCINATION_SQL + """),
+held AS (SELECT obs_date, nullif(cpi_index, 'nan'::DOUBLE) AS cpi, nullif(gdp_level, 'nan'::DOUBLE) AS gdp,
+  nullif(breakeven_rate, 'nan'::DOUBLE) AS rate FROM macro_indicators),
+days AS (SELECT ds, (SELECT arg_max(cpi, obs_date) FROM held WHERE obs_date <= ds - 14 AND cpi IS NOT NULL) AS cpi,
+  (SELECT arg_max(gdp, obs_date) FROM held WHERE obs_date <= ds - 14 AND gdp IS NOT NULL) AS gdp,
+  (SELECT arg_max(rate, obs_date) FROM held WHERE obs_date <= ds - 14 AND rate IS NOT NULL) AS rate
+  FROM (SELECT DISTINCT ds FROM clean) d),
+f AS (SELECT *, lead(y, 5) OVER (PARTITION BY ticker ORDER BY ds) AS later FROM lagged)
+SELECT f.ticker, f.ds, f.y, days.cpi AS consumer_price_index, days.gdp AS gdp_us, days.rate AS inflation, covid_us, covid_eu,
+  vaccination_rate, coalesce(rel.n, 0) AS n_relevant, CASE WHEN later > f.y THEN 1 WHEN later IS NOT NULL THEN 0 END AS up
+FROM f JOIN days USING (ds) LEFT JOIN vac USING (ds) LEFT JOIN rel USING (ds)""")
+
+REGRESSOR_MATRIX_SQL = _lagged_sql(""", long AS (UNPIVOT (SELECT ticker, ds, consumer_price_index, covid_eu, covid_us, gdp_us, inflation FROM lagged)
+  ON consumer_price_index, covid_eu, covid_us, gdp_us, inflation INTO NAME regressor VALUE x),
+names AS (SELECT unnest(['consumer_price_index', 'covid_eu', 'covid_us', 'gdp_us', 'inflation']) AS name),
+grid AS (SELECT ticker, a.name AS a, b.name AS b FROM (SELECT DISTINCT ticker FROM lagged) t, names a, names b WHERE a.name < b.name),
+met AS (SELECT l.ticker, l.regressor AS a, r.regressor AS b, l.x, r.x AS z
+  FROM long l JOIN long r ON l.ticker = r.ticker AND l.ds = r.ds AND l.regressor < r.regressor)
+SELECT g.ticker, g.a AS regressor_a, g.b AS regressor_b, count(x) AS n,
+  CASE WHEN count(x) >= 2 AND min(x) < max(x) AND min(z) < max(z)
+       THEN covar_samp(x, z) / (stddev_samp(x) * stddev_samp(z)) END AS corr
+FROM grid g LEFT JOIN met o ON o.ticker = g.ticker AND o.a = g.a AND o.b = g.b GROUP BY ALL""")

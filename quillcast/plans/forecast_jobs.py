@@ -40,27 +40,21 @@ def fit_additive(spark: SparkSession, data_dir: str, holdout: bool = False) -> D
     return _store_params(spark, FC.fit_additive(train), "fit_additive")
 
 
-def _lagged(spark: SparkSession, data_dir: str, as_of: bool = False) -> DataFrame:
-    """Closes with the 14-day-lagged regressors, complete rows only.
+def _known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes with the five regressors as known 14 days before, complete rows only."""
+    known = R.known_regressors(closes(spark, data_dir), read_table(spark, data_dir, "macro_indicators"), cases(spark, data_dir))
+    return R.complete_regressor_rows(known, R.LAGGED_REGRESSORS)
 
-    With ``as_of`` each macro indicator is its latest value published on or
-    before ``ds - 14`` (monthly and quarterly series are step functions), so no
-    value from after the lag date is used; without it only days whose lag date
-    has a value of every indicator remain.
-    """
-    macro = read_table(spark, data_dir, "macro_indicators")
-    if as_of:
-        macro = R.macro_as_of(macro)
-    lagged = R.lagged_regressors(closes(spark, data_dir), macro, cases(spark, data_dir))
-    return R.complete_regressor_rows(lagged, R.LAGGED_REGRESSORS)
 
+def fit_with_regressors(spark: SparkSession, data_dir: str, regressors: list[str] = R.LAGGED_REGRESSORS) -> DataFrame:
+    """What each regressor adds to the fitted close, from a fit on all of a pair's complete rows.
 
-def fit_with_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``fit_additive`` plus the five lagged regressors (macro values as of the lag date),
-    standardised on the training rows."""
-    train = S.chronological_split(_lagged(spark, data_dir, as_of=True)).filter(F.col("split") == "train")
-    spec = FC.ModelSpec(regressors=tuple(R.LAGGED_REGRESSORS))
-    return _store_params(spark, FC.fit_additive(train, spec), "fit_with_regressors")
+    The trend and seasonality parameters of the same fits are stored beside the result.
+    """
+    known = R.known_regressors(closes(spark, data_dir), read_table(spark, data_dir, "macro_indicators"), cases(spark, data_dir))
+    train = R.complete_regressor_rows(known, regressors)
+    params = _store_params(spark, FC.fit_additive(train, FC.ModelSpec(regressors=tuple(regressors))), "fit_with_regressors")
+    return FC.regressor_weights(params, train, regressors)
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,19 +219,36 @@ def vaccination_sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFr
 def macro_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest with the five 14-day-lagged regressors over each ticker's last 100 eligible cutoffs.
 
-    Macro indicators are taken as of the lag date (latest published value).
+    Each macro indicator is its latest value known on the lag date.
     """
-    s = _lagged(spark, data_dir, as_of=True)
+    s = _known_rows(spark, data_dir)
     spec = FC.ModelSpec(regressors=tuple(R.LAGGED_REGRESSORS))
     return _score_backtest(spark, "macro_forecast", s, FC.select_cutoffs(s, "last"), spec)
 
 
 def macro_news_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``macro_forecast`` plus same-day sentiment of keyword-relevant headlines; days without any are 2."""
-    rel = daily_sentiment(spark, data_dir, relevant_only=True)
-    s = _lagged(spark, data_dir, as_of=True).join(rel, "ds", "left").withColumn("sentiment", F.coalesce("sentiment", F.lit(2.0)))
+    """As ``macro_forecast`` plus same-day sentiment of keyword-relevant headlines; days without any are 2.
+
+    ``sentiment`` in the result is that of ``ds``, the day forecast.
+    """
+    daily = _store_params(spark, daily_sentiment(spark, data_dir, relevant_only=True), "relevant_sentiment")
+
+    def with_sentiment(df: DataFrame) -> DataFrame:
+        return df.join(daily, "ds", "left").withColumn("sentiment", F.coalesce("sentiment", F.lit(2.0)))
+
+    s = with_sentiment(_known_rows(spark, data_dir))
     spec = FC.ModelSpec(regressors=(*R.LAGGED_REGRESSORS, "sentiment"))
-    return _score_backtest(spark, "macro_news_forecast", s, FC.select_cutoffs(s, "last"), spec)
+    outcomes = _score_backtest(spark, "macro_news_forecast", s, FC.select_cutoffs(s, "last"), spec)
+    return with_sentiment(outcomes).select("ticker", "cutoff", "ds", "y_cutoff", "y_ds", "sentiment", "yhat", "actual_up",
+                                           "predicted_up")
+
+
+def regressor_efficacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse ``macro_forecast`` gets without each of its regressors, per pair."""
+    s = _known_rows(spark, data_dir)
+    spec = FC.ModelSpec(regressors=tuple(R.LAGGED_REGRESSORS))
+    forecasts = _store_params(spark, FC.leave_one_out_backtest(s, FC.select_cutoffs(s, "last"), spec, HORIZON), "regressor_efficacy")
+    return E.regressor_efficacy(forecasts, s, HORIZON)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

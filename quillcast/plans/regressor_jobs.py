@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quillcast.operators import regressors as R
-from quillcast.plans.inputs import cases, closes
+from quillcast.operators.news import relevant_news_dates
+from quillcast.plans.inputs import cases, closes, headlines
+from quillcast.session import work_path
 from quillcast.sources.tables import read_table
 
 
@@ -30,3 +32,17 @@ def lead_aligned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regressor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.regressor_correlation(lagged_regressors(spark, data_dir))
+
+
+def regressor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lagged regressors carry the same signal: their correlation on each pair's days."""
+    return R.regressor_matrix(lagged_regressors(spark, data_dir))
+
+
+def modelling_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table all regressor models can train on, written once and read back."""
+    panel = R.modelling_panel(closes(spark, data_dir), read_table(spark, data_dir, "macro_indicators"), cases(spark, data_dir),
+                              member_vaccination_mean(spark, data_dir), relevant_news_dates(headlines(spark, data_dir)))
+    path = f"{work_path(spark, 'modelling_panel')}/panel"
+    panel.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(panel.schema).parquet(path)
