@@ -2,7 +2,7 @@
 
 The package is organised the way a data team reads a pipeline:
 
-* ``sources``   - explicit table schemas, file readers and writers, keyed upsert tables
+* ``sources``   - explicit table schemas, file readers and writers, tables kept by batch
 * ``functions`` - Column -> Column helpers (dates, tickers, labels, tokens)
 * ``operators`` - DataFrame -> DataFrame building blocks (series, profiles, joins,
   forecasts, text features, classifiers, web extraction)

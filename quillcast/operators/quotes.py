@@ -10,7 +10,7 @@ into an existing table by re-aggregating the two states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import is_weekend, nan_to_null, normalize_ticker, ticker_name
@@ -62,6 +62,24 @@ def merge_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return delivery_state(d.filter(~F.col("is_weekend"))), d.filter(F.col("is_weekend")).drop("is_weekend")
 
 
+def dated_closes(deliveries: DataFrame) -> DataFrame:
+    """One close per key and delivery time, the largest of several; deliveries without a close are left out."""
+    return deliveries.where("close IS NOT NULL").groupBy(*KEY, "ingested_at").agg(F.max("close").alias("close"))
+
+
+def close_versions(closes: DataFrame) -> DataFrame:
+    """The runs of equal closes of each key in order of delivery, numbered from 1.
+
+    ``valid_to`` is when the next version began, NULL for the last. ``closes`` may hold
+    the results of ``dated_closes`` for several batches, in any order.
+    """
+    in_time = Window.partitionBy(*KEY).orderBy("ingested_at")
+    before = F.lag("close").over(in_time)
+    starts = dated_closes(closes).withColumn("_new", before.isNull() | (before != F.col("close"))).where("_new")
+    return starts.select(*KEY, F.row_number().over(in_time).alias("version"), "close", F.col("ingested_at").alias("valid_from"),
+                         F.lead("ingested_at").over(in_time).alias("valid_to"))
+
+
 def merged_close_series(raw: DataFrame) -> DataFrame:
     """``(ticker, ds, y)`` of the merged table (NULL closes kept), reading only the columns a close needs.
 
@@ -126,6 +144,16 @@ WITH d AS (
 SELECT ticker, date, open, high, low, close, n_deliveries, last_ingested_at FROM ranked WHERE rn = 1
 """
 
+QUOTE_HISTORY_SQL = """
+WITH d AS (
+  SELECT CASE WHEN upper(trim(ticker)) LIKE '%=X' THEN upper(trim(ticker)) ELSE upper(trim(ticker)) || '=X' END AS ticker,
+         date, ingested_at, max(close) AS close
+  FROM fx_quotes WHERE dayofweek(date) NOT IN (0, 6) AND NOT isnan(close) GROUP BY ALL
+), s AS (SELECT *, lag(close) OVER (PARTITION BY ticker, date ORDER BY ingested_at) AS before FROM d)
+SELECT ticker, date, row_number() OVER w AS version, close, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM s WHERE before IS DISTINCT FROM close WINDOW w AS (PARTITION BY ticker, date ORDER BY ingested_at)
+"""
+
 CLEAN_CLOSES_CTE = "clean AS (SELECT ticker, date AS ds, close AS y FROM (" + MERGED_QUOTES_SQL + ") m WHERE close IS NOT NULL)"
 
 CLOSE_PRICES_SQL = """

@@ -8,23 +8,39 @@ from pyspark.sql import functions as F
 from quillcast.operators import profile, quotes, series
 from quillcast.plans.inputs import closes, merged_series
 from quillcast.session import work_path
+from quillcast.sources.batches import append_batch, counted_rows, read_batches
 from quillcast.sources.tables import read_table
-from quillcast.sources.upsert import read_current, upsert
 
 
-def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw deliveries and upsert them into the daily close table.
+def add_deliveries(raw: DataFrame, table: str, quarantine: str, batch_id: int) -> None:
+    """Adds one batch of raw deliveries to the merged table, its weekend rows to ``quarantine``."""
+    state, weekend = quotes.merge_quotes(raw)
+    append_batch(counted_rows(weekend), quarantine, batch_id)
+    append_batch(state, table, batch_id)
+
+
+def ingest_quotes(spark: SparkSession, data_dir: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Validate raw deliveries, merge them into the daily close table at ``table`` and return that table.
 
-    Weekend rows go to a quarantine folder. The merge state is upserted as batch
-    0 of a fresh keyed table, so a re-run (or a restart after a stop) rebuilds the
-    same table; incremental batches use ``upsert`` with ``combine_states``.
+    Give every delivery its own ``batch_id``. Running one again, also after a stop half
+    way, changes nothing; several batches give the table that their union would. Without
+    ``table`` a new one is begun.
     """
-    raw = read_table(spark, data_dir, "fx_quotes")
-    state, weekend = quotes.merge_quotes(raw)
-    root = work_path(spark, "ingest_quotes")
-    weekend.write.mode("errorifexists").parquet(f"{root}/quarantine_weekend")
-    upsert(spark, f"{root}/table", state, 0, quotes.combine_states)
-    return quotes.merged_closes(read_current(spark, f"{root}/table"))
+    root = table or work_path(spark, "ingest_quotes")
+    add_deliveries(read_table(spark, data_dir, "fx_quotes"), f"{root}/table", f"{root}/quarantine_weekend", batch_id)
+    return quotes.merged_closes(quotes.combine_states(read_batches(spark, f"{root}/table", quotes.KEY)))
+
+
+def quote_history(spark: SparkSession, data_dir: str, table: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Every value each pair's close has had, with the time it was valid, so that a backtest can use prices as known then.
+
+    The deliveries are kept at ``table`` as in ``ingest_quotes``; one that arrives late takes its place by its time.
+    """
+    root = table or work_path(spark, "quote_history")
+    deliveries = quotes.normalize_deliveries(read_table(spark, data_dir, "fx_quotes"))
+    append_batch(counted_rows(deliveries.where("is_weekend")), f"{root}/quarantine_weekend", batch_id)
+    append_batch(quotes.dated_closes(deliveries.where("NOT is_weekend")), f"{root}/closes", batch_id)
+    return quotes.close_versions(read_batches(spark, f"{root}/closes", [*quotes.KEY, "ingested_at"]))
 
 
 def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +139,9 @@ def returns_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The pairwise correlation of the same returns is written beside the profile.
     """
-    c = closes(spark, data_dir)
+    root = work_path(spark, "returns_profile")
+    closes(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/closes")
+    c = spark.read.parquet(f"{root}/closes")  # the raw feed is merged once for all that follows
     aligned = series.align_on_all_dates(c)
     filled = series.interpolate(aligned).select("ticker", "ds", F.col("y_interp").alias("y"))
     prev = F.lag("y").over(series.by_ticker())
@@ -135,7 +153,6 @@ def returns_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                        F.bround(F.stddev_samp("ret"), 3).alias("volatility"))
     out = c.select("ticker").distinct().join(stats, "ticker", "left").select(
         "ticker", F.coalesce("n_returns", F.lit(0)).cast("bigint").alias("n_returns"), "mean_return", "volatility")
-    root = work_path(spark, "returns_profile")
     out.write.mode("errorifexists").parquet(f"{root}/profile")
     profile.return_correlation(kept).write.mode("errorifexists").parquet(f"{root}/correlation")
     return spark.read.parquet(f"{root}/profile")

@@ -1 +1 @@
-"""Table schemas, file readers and writers, and keyed upsert tables."""
+"""Table schemas, file readers and writers, and tables kept by batch."""

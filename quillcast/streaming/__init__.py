@@ -1,8 +1,8 @@
 """Structured Streaming versions of the ingestion jobs.
 
-Each stream writes through ``foreachBatch`` into a keyed upsert table
-(``quillcast.sources.upsert``): a batch id that is already committed is skipped,
-so a restart from the checkpoint neither loses nor double-counts a delivery.
+Each stream appends every micro-batch's partial states through ``foreachBatch``
+(``quillcast.sources.batches``); a batch repeated after a restart counts once, so
+no delivery is lost or counted twice, and no batch rewrites earlier ones.
 No watermark drops late rows: late deliveries and corrections merge into their
 key whatever their delay.
 """

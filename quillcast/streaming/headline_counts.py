@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quillcast.operators import news
 from quillcast.plans.inputs import headlines
 from quillcast.session import work_path
-from quillcast.sources.upsert import read_current, upsert
-from quillcast.streaming.runner import file_stream, newest_wins, run_available
+from quillcast.sources.batches import append_batch, read_batches
+from quillcast.streaming.runner import file_stream, newest_rows, run_available
 
 CLEAN_SCHEMA = "news_id bigint, txt string, news_date date, url string, site string"
 KEYS = ["news_date", "site"]
@@ -23,7 +23,7 @@ KEYS = ["news_date", "site"]
 
 def counts_batch_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch.withColumn("_batch", F.lit(batch_id)), batch_id, newest_wins(KEYS))
+        append_batch(batch, table, batch_id)
     return write
 
 
@@ -33,10 +33,10 @@ def run_counts_stream(spark: SparkSession, source: str, root: str, max_files_per
     counts = stream.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_headlines"),
                                        F.sum(news.mentions("txt")).cast("bigint").alias("n_relevant"))
     run_available(counts, f"{root}/checkpoint", counts_batch_writer(f"{root}/table"), output_mode="update")
-    current = read_current(spark, f"{root}/table")
+    current = read_batches(spark, f"{root}/table", KEYS)
     if current is None:
         return spark.createDataFrame([], "news_date date, site string, n_headlines bigint, n_relevant bigint")
-    return current.select("news_date", "site", "n_headlines", "n_relevant")
+    return newest_rows(current, KEYS).select("news_date", "site", "n_headlines", "n_relevant")
 
 
 def streaming_daily_headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:

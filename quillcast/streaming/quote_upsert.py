@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quillcast.operators import quotes
+from quillcast.plans.quote_jobs import add_deliveries
 from quillcast.session import work_path
 from quillcast.sources.tables import SCHEMAS
-from quillcast.sources.upsert import committed_versions, read_current, upsert
+from quillcast.sources.batches import read_batches
 from quillcast.streaming.runner import file_stream, run_available, stream_source
 
 
 def quote_batch_writer(table: str, quarantine: str):
-    """``foreachBatch`` function: quarantine weekend rows, upsert the merge state of the rest."""
+    """``foreachBatch`` function: set weekend rows aside, add the merge state of the rest."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = committed_versions(spark, table)
-        if versions and versions[-1][0] >= batch_id:
-            return
-        d = quotes.normalize_deliveries(batch)
-        weekend = d.filter(F.col("is_weekend")).drop("is_weekend")
-        # Named by the batch alone: a batch that is run again after a stop replaces its own rows.
-        weekend.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
-        upsert(spark, table, quotes.delivery_state(d.filter(~F.col("is_weekend"))), batch_id, quotes.combine_states)
+        add_deliveries(batch, table, quarantine, batch_id)
     return write
 
 
@@ -31,11 +23,11 @@ def run_quote_stream(spark: SparkSession, source: str, root: str, max_files_per_
     """Run (or resume) the stream under ``root`` until the source is drained; return the table."""
     stream = file_stream(spark, source, SCHEMAS["fx_quotes"], max_files_per_trigger)
     run_available(stream, f"{root}/checkpoint", quote_batch_writer(f"{root}/table", f"{root}/quarantine_weekend"))
-    current = read_current(spark, f"{root}/table")
+    current = read_batches(spark, f"{root}/table", quotes.KEY)
     if current is None:
         return spark.createDataFrame([], "ticker string, date date, open double, high double, low double, close double, "
                                          "n_deliveries bigint, last_ingested_at timestamp_ntz")
-    return quotes.merged_closes(current)
+    return quotes.merged_closes(quotes.combine_states(current))
 
 
 def streaming_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

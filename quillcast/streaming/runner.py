@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillcast.sources.upsert import file_system
+
+def file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,13 +33,10 @@ def run_available(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFr
         raise RuntimeError(str(q.exception()))
 
 
-def newest_wins(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Combine for running values: per key keep the row from the latest batch."""
-    def combine(rows: DataFrame) -> DataFrame:
-        others = [c for c in rows.columns if c not in keys]
-        best = F.max_by(F.struct(*others), F.col("_batch")).alias("_row")
-        return rows.groupBy(*keys).agg(best).select(*keys, "_row.*")
-    return combine
+def newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For running values: per key the row of the latest batch."""
+    others = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row")).select(*keys, "_row.*")
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -48,7 +49,7 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     base = data_dir.rstrip("/")
     path = f"{base}/{name}.parquet"
-    files, target, _ = file_system(spark, path)
+    files, target = file_system(spark, path)
     if not files.exists(target):
         return f"{base}/{name}"
     return path if files.getFileStatus(target).isDirectory() else f"{base}/{{{name}.parquet}}"

@@ -11,6 +11,7 @@ from quillcast.functions.columns import normalize_ticker
 from quillcast.operators import profile
 from quillcast.operators.regressors import LAGGED_REGRESSORS, regressor_correlation
 from quillcast.plans import corpus_jobs, forecast_jobs
+from quillcast.sources.batches import read_batches
 from quillcast.sources.tables import SCHEMAS
 from quillcast.streaming.quote_upsert import quote_batch_writer
 
@@ -64,8 +65,8 @@ def test_a_batch_run_again_after_a_stop_keeps_one_quarantine(spark, tmp_run):
     batch = spark.createDataFrame([("ABCXYZ=X", saturday, 1.0, 1.0, 1.0, 1.0, dt.datetime(2024, 1, 7))], SCHEMAS["fx_quotes"])
     quarantine = f"{tmp_run}/quarantine"
     for attempt in range(2):  # the first one stops after the quarantine, before its table is written
-        quote_batch_writer(f"{tmp_run}/table{attempt}", quarantine)(batch, 0)
-    assert sum(spark.read.parquet(f"{quarantine}/{d}").count() for d in os.listdir(quarantine)) == 1
+        quote_batch_writer(f"{tmp_run}/table{attempt}", quarantine)(batch.union(batch), 0)
+    assert [r.n_rows for r in read_batches(spark, quarantine, ["ticker", "date"]).collect()] == [2]
 
 
 def test_a_changed_sentence_file_gets_a_new_model_key(spark, tmp_run):

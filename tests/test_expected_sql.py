@@ -16,6 +16,7 @@ from .conftest import assert_frames_match, data_root, duck, odd_dir
 
 CASES = {
     "ingest_quotes": (quote_jobs.ingest_quotes, Q.MERGED_QUOTES_SQL),
+    "quote_history": (quote_jobs.quote_history, Q.QUOTE_HISTORY_SQL),
     "quote_quality_report": (quote_jobs.quote_quality_report, Q.QUOTE_QUALITY_SQL),
     "close_prices": (quote_jobs.close_prices, Q.CLOSE_PRICES_SQL),
     "ingest_news": (news_jobs.ingest_news, N.CLEAN_HEADLINES_SQL),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from quillcast.operators import news, quotes
 from quillcast.sources.tables import read_table
-from quillcast.sources.upsert import read_current, upsert
+from quillcast.sources.batches import append_batch, read_batches
 from quillcast.streaming.headline_counts import run_counts_stream
 from quillcast.streaming.news_ingest import run_news_stream
 from quillcast.streaming.quote_upsert import run_quote_stream
@@ -53,14 +53,16 @@ def test_quote_stream_equals_batch_with_restart(spark, tmp_run):
     assert_frames_match(again[list(expected.columns)], expected)
 
 
-def test_upsert_replay_is_a_no_op(spark, tmp_run):
+def test_a_repeated_batch_counts_once(spark, tmp_run):
     raw = read_table(spark, odd_dir(), "fx_quotes")
     state, _ = quotes.merge_quotes(raw)
     table = os.path.join(tmp_run, "t")
-    assert upsert(spark, table, state, 0, quotes.combine_states)
-    assert not upsert(spark, table, state, 0, quotes.combine_states)
-    got = quotes.merged_closes(read_current(spark, table)).agg({"n_deliveries": "sum"}).first()[0]
-    assert got == raw.filter("dayofweek(date) NOT IN (1, 7)").count()
+    assert read_batches(spark, table, quotes.KEY) is None
+    append_batch(state.where("hash(ticker, date) % 2 = 0"), table, 0)  # as if stopped half way
+    append_batch(state, table, 0)
+    append_batch(state, table, 1)
+    merged = quotes.merged_closes(quotes.combine_states(read_batches(spark, table, quotes.KEY)))
+    assert merged.agg({"n_deliveries": "sum"}).first()[0] == 2 * raw.filter("dayofweek(date) NOT IN (1, 7)").count()
 
 
 def test_news_stream_keeps_smallest_id(spark, tmp_run):
