@@ -23,7 +23,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import TOKEN_PATTERN, top_label, tokenize
@@ -64,6 +64,20 @@ def score_text(model: PipelineModel, df: DataFrame, text_col: str, categories: l
     return out.withColumn("label_id", (best - 1).cast("int")).withColumn("label", F.element_at(names, best))
 
 
+def log_odds(alpha: float, n: int, pos: list[float]) -> Column:
+    """Smoothed log-odds of a token per category, from its document counts ``df`` and ``c`` (per category)."""
+    c, a = vector_to_array("c"), alpha
+    pos_a = F.array(*[F.lit(p) for p in pos])
+    neg_a = F.array(*[F.lit(n - p) for p in pos])
+    return F.transform(F.sequence(F.lit(0), F.lit(len(pos) - 1)), lambda i: (
+        F.log((F.element_at(c, i + 1) + a) / (F.element_at(pos_a, i + 1) + 2 * a))
+        - F.log((F.col("df") - F.element_at(c, i + 1) + a) / (F.element_at(neg_a, i + 1) + 2 * a))))
+
+
+def prior_log_odds(alpha: float, n: int, pos: list[float]) -> list[float]:
+    return [math.log((p + alpha) / (n - p + alpha)) for p in pos]
+
+
 class MultiLabelBayes:
     """Independent per-category naive Bayes over document token sets."""
 
@@ -94,17 +108,8 @@ class MultiLabelBayes:
 
     def fit_counts(self, counts: DataFrame, n: int, pos: list[float]) -> "MultiLabelBayes":
         """Smoothed per-category log-odds weights from precomputed counts."""
-        k = len(self.categories)
-        neg = [n - p for p in pos]
-        a = self.alpha
-        c = vector_to_array("c")
-        pos_a = F.array(*[F.lit(p) for p in pos])
-        neg_a = F.array(*[F.lit(q) for q in neg])
-        w = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (
-            F.log((F.element_at(c, i + 1) + a) / (F.element_at(pos_a, i + 1) + 2 * a))
-            - F.log((F.col("df") - F.element_at(c, i + 1) + a) / (F.element_at(neg_a, i + 1) + 2 * a))))
-        self.weights = counts.select("token", w.alias("w"))
-        self.bias = [math.log((p + a) / (q + a)) for p, q in zip(pos, neg)]
+        self.weights = counts.select("token", log_odds(self.alpha, n, pos).alias("w"))
+        self.bias = prior_log_odds(self.alpha, n, pos)
         return self
 
     def fit(self, train: DataFrame, text_col: str = "text", labels_col: str = "labels") -> "MultiLabelBayes":
@@ -135,3 +140,53 @@ class MultiLabelBayes:
         m.bias = meta["bias"]
         m.weights = spark.read.parquet(f"{path}/weights")
         return m
+
+
+class BayesGrid:
+    """``MultiLabelBayes`` under every mix of smoothing and token feature, trained and scored together.
+
+    A row's scores stand in one array, setting after setting, so the number of Spark jobs
+    is the same for two settings as for two hundred.
+    """
+
+    def __init__(self, categories: list[str], alphas: tuple[float, ...], features: tuple[str, ...]):
+        self.categories, self.alphas, self.features = categories, alphas, features
+        self.settings = [(alpha, feature) for feature in features for alpha in alphas]
+
+    def _terms(self, df: DataFrame) -> Column:
+        """Distinct tokens of a text under each feature."""
+        def of(feature: str) -> Column:
+            tokens = MultiLabelBayes(self.categories, feature=feature)._doc_terms(df, "text")
+            return F.transform(tokens, lambda t: F.struct(F.lit(feature).alias("feature"), t.alias("token")))
+
+        return F.concat(*map(of, self.features))
+
+    def fit(self, train: DataFrame, path: str) -> "BayesGrid":
+        """Counts the terms of ``train (text, labels)`` once and keeps the counts at ``path``."""
+        k = len(self.categories)
+        onehot = F.array(*[F.when(F.array_contains("labels", i), 1.0).otherwise(0.0) for i in range(k)])
+        docs = train.select(self._terms(train).alias("terms"), array_to_vector(onehot).alias("yv"))
+        (docs.select(F.explode("terms").alias("t"), "yv").groupBy("t.feature", "t.token")
+         .agg(F.count(F.lit(1)).alias("df"), Summarizer.sum(F.col("yv")).alias("c")).write.parquet(path))
+        self.counts = train.sparkSession.read.parquet(path)
+        totals = docs.agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(F.col("yv")).alias("pos")).first()
+        self.n, self.pos = int(totals["n"]), [float(x) for x in totals["pos"].toArray()] if totals["n"] else [0.0] * k
+        return self
+
+    def transform(self, df: DataFrame, key: str) -> DataFrame:
+        """``(key, scores)``: the category scores of every setting, one after the other."""
+        k, size = len(self.categories), len(self.categories) * len(self.alphas)
+        own = F.concat(*[log_odds(a, self.n, self.pos) for a in self.alphas])
+        none = F.array_repeat(F.lit(0.0), size)
+        placed = F.concat(*[F.when(F.col("feature") == f, own).otherwise(none) for f in self.features])
+        weights = self.counts.select("feature", "token", array_to_vector(placed).alias("w"))
+        hits = df.select(key, F.explode(self._terms(df)).alias("t")).select(key, "t.*").join(weights, ["feature", "token"])
+        summed = df.select(key).join(hits.groupBy(key).agg(Summarizer.sum(F.col("w")).alias("s")), key, "left")
+        bias = [b for _ in self.features for a in self.alphas for b in prior_log_odds(a, self.n, self.pos)]
+        s = F.when(F.col("s").isNotNull(), vector_to_array("s")).otherwise(F.array_repeat(F.lit(0.0), k * len(self.settings)))
+        return summed.select(key, F.zip_with(s, F.lit(bias), lambda x, b: 1.0 / (1.0 + F.exp(-(x + b)))).alias("scores"))
+
+    def model(self, alpha: float, feature: str) -> MultiLabelBayes:
+        """The trained model of one setting."""
+        counts = self.counts.where(F.col("feature") == feature).drop("feature")
+        return MultiLabelBayes(self.categories, alpha, feature).fit_counts(counts, self.n, self.pos)

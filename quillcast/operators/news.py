@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillcast.functions.columns import clean_text, parse_day_first
+from quillcast.functions.columns import clean_text, parse_day_first, tokenize
 
 # Keyword naming the most-watched pair in headlines (case-sensitive substring).
 HOT_PAIR_KEYWORD = "VEXQOR"
@@ -105,6 +105,45 @@ def attach_news(closes: DataFrame, clean: DataFrame, keyword: str = HOT_PAIR_KEY
     return closes.join(daily, "ds", "inner").select("ticker", "ds", "y", "n_headlines", "n_relevant")
 
 
+def dated_archive(archive: DataFrame, start: str = NEWS_START) -> tuple[DataFrame, DataFrame]:
+    """(clean, dated archive headlines on or after ``start``, those without a valid date) from ``txt, url, date_text``."""
+    clean = archive.select(clean_text("txt").alias("txt"), parse_day_first("date_text").alias("news_date"), "url", "date_text")
+    return (clean.where(F.col("news_date") >= F.lit(start).cast("date")).drop("date_text"),
+            clean.where(F.col("news_date").isNull()))
+
+
+def merge_archives(feed: DataFrame, archive: DataFrame) -> DataFrame:
+    """One row per headline text and day over both sources, with the smallest url and which sources hold it.
+
+    Swapping the sources only swaps the flags, and rows given twice change nothing.
+    """
+    def marked(df: DataFrame, in_feed: bool) -> DataFrame:
+        return df.select("txt", "news_date", "url", F.lit(in_feed).alias("in_feed"), F.lit(not in_feed).alias("in_archive"))
+
+    # A hash leads the key: long headline texts are then compared only where it agrees.
+    return (marked(feed, True).unionByName(marked(archive, False))
+            .groupBy(F.xxhash64("txt", "news_date").alias("_h"), "txt", "news_date")
+            .agg(F.min("url").alias("url"), F.bool_or("in_feed").alias("in_feed"), F.bool_or("in_archive").alias("in_archive"))
+            .drop("_h"))
+
+
+def signal_words(labelled: DataFrame) -> DataFrame:
+    """For every word of the labelled headlines ``(txt, y_difference)``: how often the pair rose after it.
+
+    A word is a token with a letter, in lower case, and counts once per headline. ``lift``
+    compares its share of rises with that of all headlines; NULL if the pair never rose.
+    The counts are summed before the shuffle, so a word in every headline costs no more than others.
+    """
+    up = F.count_if(F.col("y_difference") == 1)
+    all_up, n = labelled.agg(up, F.count(F.lit(1))).first()
+    words = F.array_distinct(F.transform(F.filter(tokenize("txt"), lambda t: t.rlike(r"\p{L}")), F.lower))
+    share = F.col("n_up") / F.col("n_headlines")
+    return (labelled.select("y_difference", F.explode(words).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n_headlines"), up.alias("n_up"))
+            .select("word", "n_headlines", "n_up", share.alias("up_share"),
+                    (share / F.lit(all_up / n) if all_up else F.lit(None).cast("double")).alias("lift")))
+
+
 # Expected-result SQL (DuckDB, over news_raw): cleaned headlines.
 _DAY_FIRST_SQL = """CASE WHEN regexp_matches(tok, '^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$')
   THEN try_strptime(tok, '%d-%m-%Y')::DATE END"""

@@ -108,6 +108,20 @@ def future_direction(series: DataFrame, steps: int = 5) -> DataFrame:
             .withColumn("up", direction("y_change")))
 
 
+def lead_lag_correlation(returns: DataFrame, signal: DataFrame, value: str, max_lag: int = 5) -> DataFrame:
+    """Correlation of a daily signal with each ticker's returns up to ``max_lag`` rows earlier and later.
+
+    ``signal`` has one row per ``ds``. A positive ``lag`` pairs a day's signal with the
+    return that many of the ticker's rows later. Every ticker has a row for every lag.
+    """
+    from quillcast.operators.profile import paired_correlations
+    lags = range(-max_lag, max_lag + 1)
+    moved = returns.select("ticker", "ds", *[F.lead("ret", k).over(by_ticker()).alias(f"ret_{k}") for k in lags])
+    both = moved.join(signal.select("ds", value), "ds", "left")
+    return paired_correlations(both, ["ticker"], {(k, value): (value, f"ret_{k}") for k in lags}).select(
+        "ticker", F.col("pair.a").alias("lag"), "n", "corr")
+
+
 def last_rows(series: DataFrame, n: int = 20) -> DataFrame:
     """Each ticker's ``n`` latest rows; ``rn`` is 1 for the latest."""
     rn = F.row_number().over(by_ticker(F.col("ds").desc()))

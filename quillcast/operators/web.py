@@ -159,22 +159,24 @@ def _element_batches(tag: str, index: int, out: str):
 def element_text(pages: DataFrame, tag: str = "div", index: int = 3, out: str = "text") -> DataFrame:
     """Trimmed text of the ``index``-th (0-based) ``tag`` element of each page; NULL when absent."""
     ensure_importable(pages.sparkSession)
-    pages = pages.select("url", "html").repartition(task_partitions(pages.sparkSession), "url")
-    return pages.mapInPandas(_element_batches(tag, index, out), f"url string, {out} string")
+    return pages.select("url", "html").mapInPandas(_element_batches(tag, index, out), f"url string, {out} string")
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of every url (ties to the larger page id)."""
-    return (pages.groupBy("url")
-            .agg(F.max(F.struct("fetched_at", "page_id", "html")).alias("p"))
-            .select("url", F.col("p.html").alias("html")))
+    """The latest fetch of every url (ties to the larger page id), dealt out evenly for parsing.
+
+    Only urls, times and ids are grouped to find it, so older fetches are dropped before
+    any page moves.
+    """
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("p")).select(F.col("p.page_id").alias("page_id"))
+    return (pages.select("page_id", "url", "html").join(latest, "page_id", "left_semi").select("url", "html")
+            .repartition(task_partitions(pages.sparkSession), "url").dropDuplicates(["url"]))
 
 
 def listing_cells(pages: DataFrame) -> DataFrame:
     """Every td of the news table's rows after the first: its text and first link."""
     ensure_importable(pages.sparkSession)
     listing = latest_pages(pages.filter(F.col("url").contains(LISTING_MARK)))
-    listing = listing.repartition(task_partitions(pages.sparkSession), "url")
     return listing.mapInPandas(_cells_batches, "page_url string, cell_no int, txt string, href string")
 
 

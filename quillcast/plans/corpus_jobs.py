@@ -10,7 +10,7 @@ from quillcast.functions.columns import SENTIMENT_NAMES, parse_labels, tokenize
 from quillcast.operators import corpus as C
 from quillcast.operators import evaluation as E
 from quillcast.operators import text
-from quillcast.operators.classify import MultiLabelBayes, score_text, train_text_classifier
+from quillcast.operators.classify import BayesGrid, MultiLabelBayes, score_text, train_text_classifier
 from quillcast.plans.inputs import categories, headlines
 from quillcast.session import work_path
 from quillcast.sources.files import write_corpus, write_metrics, write_splits
@@ -208,7 +208,8 @@ def daily_sentiment_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ emotion model
-GRID = [{"alpha": a, "feature": f} for a in (0.1, 0.5, 1.0) for f in ("tokens", "norms")]
+ALPHAS = (0.1, 0.5, 1.0)
+FEATURES = ("tokens", "norms")
 
 
 def _emotion_frames(spark: SparkSession, data_dir: str):
@@ -217,43 +218,56 @@ def _emotion_frames(spark: SparkSession, data_dir: str):
     return pos, cats
 
 
-def _select(pos: DataFrame, cats: list[str]) -> DataFrame:
-    train = pos.filter(F.col("split") == "train")
-    dev = pos.filter(F.col("split") == "dev").cache()
-    gold = dev.select("r", F.col("labels").alias("gold"))
-    rows, counted = [], {}
-    for g in GRID:
-        m = MultiLabelBayes(cats, g["alpha"], g["feature"])
-        if g["feature"] not in counted:
-            counts, n, p = m.count_terms(train)
-            counted[g["feature"]] = (counts.cache(), n, p)
-        m.fit_counts(*counted[g["feature"]])
-        scored = m.transform(dev, ["r"]).join(gold, "r")
-        auc = E.roc_auc(scored, cats).filter(F.col("label") == "macro").first()["auc"]
-        rows.append((g["alpha"], g["feature"], auc))
-    for counts, _, _ in counted.values():
-        counts.unpersist()
-    dev.unpersist()
-    spark = pos.sparkSession
-    res = spark.createDataFrame(rows, "alpha double, feature string, dev_macro_auc double")
-    best = max(rows, key=lambda r: (r[2] if r[2] is not None else -1.0, -r[0]))
-    return res.withColumn("chosen", (F.col("alpha") == best[0]) & (F.col("feature") == best[1]))
+def _try_settings(pos: DataFrame, cats: list[str], root: str) -> tuple[BayesGrid, list[tuple]]:
+    """Fits every setting on train and scores it on dev: ``(alpha, feature, macro AUC, macro F)`` each.
+
+    The settings' categories are judged as if they were so many more categories of one model.
+    """
+    grid = BayesGrid(cats, ALPHAS, FEATURES).fit(pos.filter(F.col("split") == "train"), f"{root}/term_counts")
+    dev = pos.filter(F.col("split") == "dev")
+    at = F.sequence(F.lit(0), F.lit(len(grid.settings) - 1))
+    known = F.filter("labels", lambda i: (i >= 0) & (i < len(cats)))
+    gold = F.flatten(F.transform(at, lambda s: F.transform(known, lambda i: i + s * len(cats))))
+    grid.transform(dev, "r").join(dev.select("r", gold.alias("gold")), "r").write.parquet(f"{root}/dev_scores")
+    scored = pos.sparkSession.read.parquet(f"{root}/dev_scores")
+    names = [f"{s} {c}" for s in range(len(grid.settings)) for c in cats]
+    labels = E.roc_auc(scored, names).join(E.classification_report(
+        scored.withColumn("pred", E.predicted_ids("scores", 0.5)), names).select("label", "f"), "label")
+    setting = F.substring_index("label", " ", 1).try_cast("int").alias("s")
+    found = {r.s: r for r in labels.groupBy(setting).agg(F.avg("auc").alias("auc"), F.avg("f").alias("f")).collect()}
+    return grid, [(*setting, found[s].auc, found[s].f) for s, setting in enumerate(grid.settings)]
+
+
+def _select(pos: DataFrame, cats: list[str], root: str) -> tuple[BayesGrid, DataFrame]:
+    grid, tried = _try_settings(pos, cats, root)
+    best = max(tried, key=lambda r: (r[2] if r[2] is not None else -1.0, -r[0]))
+    return grid, pos.sparkSession.createDataFrame([(*r[:3], r == best) for r in tried],
+                                                  "alpha double, feature string, dev_macro_auc double, chosen boolean")
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro dev AUC of every grid setting, with the chosen one flagged."""
-    pos, cats = _emotion_frames(spark, data_dir)
-    return _select(pos, cats)
+    return _select(*_emotion_frames(spark, data_dir), work_path(spark, "select_model"))[1]
+
+
+def select_by_mixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every setting of the emotion classifier with its dev scores; the one with the best mean of AUC and F is saved."""
+    root = work_path(spark, "select_by_mixed_score")
+    grid, tried = _try_settings(*_emotion_frames(spark, data_dir), root)
+    rows = sorted((f"alpha={a}, {feature}", auc, f, 0.5 * (auc or 0.0) + 0.5 * f, a, feature) for a, feature, auc, f in tried)
+    best = max(rows, key=lambda r: r[3])  # the first of equals, so the smaller setting
+    grid.model(*best[4:]).save(f"{root}/model")
+    return spark.createDataFrame([(*r[:4], r is best) for r in rows],
+                                 "setting string, macro_auc double, macro_f double, score double, chosen boolean")
 
 
 def _train_emotion(spark: SparkSession, data_dir: str):
     pos, cats = _emotion_frames(spark, data_dir)
-    grid = _select(pos, cats)
-    best = grid.filter("chosen").first()
-    model = MultiLabelBayes(cats, best.alpha, best.feature).fit(pos.filter(F.col("split") == "train"))
     root = work_path(spark, "emotion_model")
-    model.save(f"{root}/model")
-    return pos, cats, grid, root
+    grid, tried = _select(pos, cats, root)
+    best = tried.filter("chosen").first()
+    grid.model(best.alpha, best.feature).save(f"{root}/model")
+    return pos, cats, tried, root
 
 
 def train_emotion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

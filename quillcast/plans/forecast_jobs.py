@@ -195,6 +195,12 @@ def sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_backtest(spark, "sentiment_forecast", s, FC.select_cutoffs(s, "range"), spec)
 
 
+def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the day's mean headline sentiment goes before a pair's returns or follows them."""
+    daily = _store_params(spark, daily_sentiment(spark, data_dir), "daily_sentiment")
+    return S.lead_lag_correlation(S.daily_returns(closes(spark, data_dir)), daily, "sentiment")
+
+
 def sentiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair: directional accuracy with and without the sentiment regressor, same rows and cutoffs."""
     s = _sentiment_series(spark, data_dir)

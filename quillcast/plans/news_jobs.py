@@ -49,8 +49,8 @@ def attach_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """``T0, T1, ...`` over clean headlines ordered by day, then id."""
-    return ordering.assign_text_ids(headlines(spark, data_dir), [F.col("news_date"), F.col("news_id")]) \
-        .select("news_id", "text_id")
+    numbered = headlines(spark, data_dir).select("news_date", "news_id")  # texts aren't needed to number them
+    return ordering.assign_text_ids(numbered, [F.col("news_date"), F.col("news_id")]).select("news_id", "text_id")
 
 
 def busiest_ticker(series_df: DataFrame) -> str:
@@ -70,6 +70,14 @@ def label_news_direction(spark: SparkSession, data_dir: str, ticker: str | None
     return h.join(fut, "news_date").select("news_id", "txt", F.col("up").alias("y_difference"))
 
 
+def signal_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words come before a rise of the busiest pair."""
+    labelled = label_news_direction(spark, data_dir)
+    path = f"{work_path(spark, 'signal_words')}/labelled"
+    labelled.write.mode("errorifexists").parquet(path)
+    return news.signal_words(spark.read.schema(labelled.schema).parquet(path))
+
+
 def corpus_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The direction corpus cut 70/20/10 by a seeded order; each split written as headerless TSV."""
     corpus = label_news_direction(spark, data_dir).cache()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillcast.operators import web
+from quillcast.operators import news, web
+from quillcast.plans.inputs import headlines
 from quillcast.session import work_path
 from quillcast.sources.files import write_csv
 from quillcast.sources.tables import read_table
@@ -35,3 +36,13 @@ def scrape_news_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = spark.read.parquet(f"{root}/archive")
     write_csv(out, f"{root}/csv")
     return out
+
+
+def merge_news_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headlines of the scraped feed and of the archive pages in one table without repeats, written and read back."""
+    archive, undated = news.dated_archive(scrape_news_archive(spark, data_dir))
+    root = work_path(spark, "merge_news_archives")
+    undated.write.mode("errorifexists").parquet(f"{root}/quarantine_undated")
+    merged = news.merge_archives(headlines(spark, data_dir), archive)
+    merged.write.mode("errorifexists").parquet(f"{root}/headlines")
+    return spark.read.schema(merged.schema).parquet(f"{root}/headlines")

@@ -6,18 +6,20 @@ multi-line values allowed), so whatever a writer quotes its reader restores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillcast.functions.columns import iso_date, tokenize
+
 _CSV = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, date_cols: dict[str, str] | None = None) -> DataFrame:
-    """A headed CSV with a declared schema; ``date_cols`` maps column -> date pattern to parse."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, date_cols: dict[str, str | None] | None = None) -> DataFrame:
+    """A headed CSV with a declared schema; ``date_cols`` maps columns to their date pattern, None for ISO dates."""
     df = spark.read.options(header="true", **_CSV).schema(schema).csv(path)
     for c, pattern in (date_cols or {}).items():
-        df = df.withColumn(c, F.try_to_date(F.col(c).cast("string"), pattern))
+        df = df.withColumn(c, F.try_to_date(F.col(c).cast("string"), pattern) if pattern else iso_date(F.col(c).cast("string")))
     return df
 
 
@@ -26,15 +28,34 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(header="true", **_CSV).csv(path)
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_pos, value)``: every line of a text file, or of a folder's files in name order, from 0.
+
+    A line ends at a newline, a carriage return, or both in this order. Spark reads a large
+    file in pieces; their line counts, one small row per piece, give each piece the number
+    of lines before it. The lines themselves are neither sorted nor moved, and their
+    numbers don't depend on how the file was cut.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("id"))
+    pieces = lines.groupBy("file", "start").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file", "start")) - F.col("n")
+    offsets = pieces.select("file", "start", (before - F.col("first")).alias("offset"))
+    return lines.join(offsets, ["file", "start"]).select((F.col("id") + F.col("offset")).alias("line_pos"), "value")
+
+
 def read_labeled_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``sentence@label`` lines with their line number (file order), blank lines dropped.
+    """``(line_pos, text, label)`` of a ``sentence@label`` file, split at the last ``@``.
 
-    Lines are numbered by their byte offset order within each file, using the
-    file name and the position reported by the text source.
+    Blank lines are dropped but counted; a line without ``@`` has a NULL label. Case,
+    spaces and repeated lines are kept.
     """
-    df = spark.read.text(path).select(F.col("value"), F.col("_metadata.file_path").alias("file"))
-    df = df.withColumn("line_no", F.monotonically_increasing_id())
-    return df.filter(~F.col("value").rlike(r"^\s*$")).select("line_no", "value")
+    label = F.when(F.contains("value", F.lit("@")), F.substring_index("value", "@", -1))
+    text = F.when(label.isNull(), F.col("value")).otherwise(
+        F.substring("value", F.lit(1), F.length("value") - F.length(label) - 1))
+    return numbered_lines(spark, path).where(F.col("value").rlike(r"(?U)\S")).select(
+        "line_pos", text.alias("text"), label.alias("label"))
 
 
 def write_splits(df: DataFrame, path: str, cols: list[str], split_col: str = "split") -> None:
@@ -59,9 +80,9 @@ def read_categories_file(spark: SparkSession, path: str) -> DataFrame:
         F.col("label_id").cast("int"), "label")
 
 
-def write_corpus(df: DataFrame, path: str, split_col: str = "split") -> None:
-    """Tokens and targets per split as Parquet, partitioned by split."""
-    df.write.mode("errorifexists").partitionBy(split_col).parquet(path)
+def write_corpus(df: DataFrame, path: str, split_col: str = "split", text_col: str = "text") -> None:
+    """Texts with their ``tokens`` and targets as Parquet, partitioned by split: what training reads need not be split anew."""
+    df.withColumn("tokens", tokenize(text_col)).write.mode("errorifexists").partitionBy(split_col).parquet(path)
 
 
 def write_metrics(df: DataFrame, path: str) -> None:

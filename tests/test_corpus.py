@@ -1,10 +1,12 @@
 """Corpus builders checked against direct computations on the same tables."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from quillcast.operators import corpus as C
 from quillcast.operators import ordering as O
+from quillcast.operators.classify import BayesGrid, MultiLabelBayes
 from quillcast.plans import corpus_jobs, news_jobs
 from quillcast.sources.tables import read_table
 
@@ -78,3 +80,23 @@ def test_sentiment_model_beats_majority_class(spark):
     bad = scored.filter((F.col("score_negative") < 0) | (F.col("score_positive") > 1) |
                         ~F.col("sentiment").isin("negative", "neutral", "positive"))
     assert bad.count() == 0
+
+
+def test_all_settings_at_once_equal_one_model_each(spark, sf001, tmp_run):
+    pos, cats = corpus_jobs._emotion_frames(spark, sf001)
+    grid = BayesGrid(cats, (0.1, 1.0), ("tokens", "norms")).fit(pos.filter("split = 'train'"), f"{tmp_run}/counts")
+    dev = pos.filter("split = 'dev'").cache()
+    together = {r.r: np.array(r.scores).reshape(4, -1) for r in grid.transform(dev, "r").collect()}
+    for i, (alpha, feature) in enumerate(grid.settings):
+        for model in (MultiLabelBayes(cats, alpha, feature).fit(pos.filter("split = 'train'")), grid.model(alpha, feature)):
+            alone = {r.r: r.scores for r in model.transform(dev, ["r"]).collect()}
+            assert alone.keys() == together.keys()
+            assert all(np.allclose(together[r][i], alone[r]) for r in alone)
+
+
+def test_mixed_score_chooses_the_best_setting(spark, sf001):
+    rows = corpus_jobs.select_by_mixed_score(spark, sf001).collect()
+    aucs = {f"alpha={r.alpha}, {r.feature}": r.dev_macro_auc for r in corpus_jobs.select_model(spark, sf001).collect()}
+    assert len(rows) == 6 and {r.setting: r.macro_auc for r in rows} == aucs
+    assert all(r.score == 0.5 * r.macro_auc + 0.5 * r.macro_f and 0 <= r.macro_f <= 1 for r in rows)
+    assert [r.setting for r in rows if r.chosen] == [min(rows, key=lambda r: (-r.score, r.setting)).setting]
