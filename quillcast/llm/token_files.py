@@ -103,6 +103,7 @@ class WordEncoder:
         self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.n_bytes[i] = len(token)  # byte-level: one character stands for one byte
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ".,"}
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -112,7 +113,8 @@ class WordEncoder:
 
     def encode_new(self, words: list[str]) -> None:
         """Encodes ``words``, each after a space, in one go and cuts the ids where words end."""
-        ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, np.uint32)
+        joined = " " + " ".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
         cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
         data, start = ids.tobytes(), 0
@@ -127,10 +129,14 @@ class WordEncoder:
         if len(self.cache) > CACHED_WORDS // 2:  # words not met again by the next time are forgotten
             self.older, self.cache = self.cache, {}
         missing = set(itertools.chain.from_iterable(p[1:] for p in parts)).difference(self.cache)
+        # The tokenizer parts a letter from a full stop or comma after it, so such words are known with the bare ones.
+        closed = [w for w in missing if w[-1:] in self.marks and w[-2:-1].isalpha()]
+        missing = missing.difference(closed).union(w[:-1] for w in closed).difference(self.cache)
         self.cache.update((w, self.older[w]) for w in missing if w in self.older)
         new = [w for w in missing if w not in self.older]
-        for i in range(0, len(new), 2000):
-            self.encode_new(new[i:i + 2000])
+        for i in range(0, len(new), 20000):
+            self.encode_new(new[i:i + 20000])
+        self.cache.update((w, self.cache[w[:-1]] + self.marks[w[-1]]) for w in closed)
         get, out = self.cache.__getitem__, []
         for text, w, part in zip(texts, whole, parts):
             first = text if w else part[0]
