@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.llm.common import packed, read, unpacked
+from quillcast.llm.common import packed, read, stored, unpacked
 
 SHARE_POWER = 0.7  # sources keep their order by size, but large ones lose share to small ones
 
@@ -54,7 +54,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
     same documents. ``copy`` numbers the copies from 1. Rows that agree in key and
     text are repeated alike; a document may be left out or appear several times.
     """
-    steps = source_rates(docs, weights).select(F.col("source"), poisson_steps(F.col("rate")).alias("steps"))
+    # Written first, so that Spark knows the table's size and only moves documents to it if it is large.
+    steps = stored(source_rates(docs, weights).select("source", poisson_steps(F.col("rate")).alias("steps")), "source-steps")
     identity = [F.col("row").getField(c) for c in (key, "text")]
     uniform = F.pmod(F.xxhash64(*identity, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     counted = (packed(docs).withColumn("uniform", uniform)
