@@ -70,8 +70,6 @@ def shard_rows(rows: DataFrame, keys: list[str], n_shards: int = 16, seed: int =
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with its size in bytes plus one; documents without text have size 1."""
     text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-    rows = read(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = shard_rows(rows, ["doc_id", "text_crc32", "size"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    return shard_rows(read(spark, data_dir, "documents"), ["doc_id", "text"]).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
