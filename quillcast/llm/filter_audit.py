@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from itertools import permutations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 from pyspark.sql.window import Window
 
-from quillcast.llm.common import read, stored
+from quillcast.llm.common import all_marked, read, sketch_cells, stored
 
 #: The filters by letter; bit i of a mask of failed filters stands for letter i.
 FILTERS = {"A": "fewer than 200 words", "B": "under half of the words distinct", "C": "over 2% capitals A-Z",
@@ -26,8 +25,6 @@ FILTERS = {"A": "fewer than 200 words", "B": "under half of the words distinct",
 LETTERS = "".join(FILTERS)
 CAPITALS = bytes(range(65, 91))
 SIGNS = b"#$%&*|"
-CELLS_PER_TEXT = 3
-LARGEST_SKETCH = 1 << 30  # cells, 128 MB as bits; serves 67 million documents at the usual 16 cells each
 
 
 @F.pandas_udf(IntegerType())
@@ -49,25 +46,9 @@ def possible_copy(texts: DataFrame) -> Column:
     About 3% of the unique texts are true as well. Beyond the largest sketch that share
     grows, so that more digests are grouped later; nothing else changes.
     """
-    n_cells = min(LARGEST_SKETCH, 1 << max(20, (16 * texts.count() - 1).bit_length()))
-    cells = [F.pmod(F.xxhash64("digest", F.lit(i)), F.lit(n_cells)) for i in range(CELLS_PER_TEXT)]
-    shared = (texts.select(F.explode(F.array(*[c + 1 for c in cells])).alias("cell")).groupBy("cell").count().where("count > 1")
-              .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")))
-    sketch = np.zeros(n_cells // 8, np.uint8)
-    for bucket, bits in shared.toLocalIterator():
-        sketch[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    sent = texts.sparkSession.sparkContext.broadcast(sketch)
-
-    @F.pandas_udf("boolean")
-    def all_shared(first: pd.Series, second: pd.Series, third: pd.Series) -> pd.Series:
-        hit = np.ones(len(first), bool)
-        for cell in (first, second, third):
-            at = cell.to_numpy()
-            hit &= (sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-        return pd.Series(hit)
-
-    return all_shared(*cells)
+    cells, n_cells = sketch_cells(F.col("digest"), texts.count())
+    shared = texts.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count().where("count > 1")
+    return all_marked(shared, n_cells, cells)
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
