@@ -90,6 +90,24 @@ def test_every_passage_with_half_its_words_in_place_is_found(spark, monkeypatch)
     assert found() == expected
 
 
+def test_short_items_are_found_at_any_place_and_equal_all_alignments(spark):
+    r = random.Random(5)
+    vocabulary = ["blue", "heron", "a", "of", "river", "stone", "it", "was", "evening"]
+    items = [" ".join(r.choices(vocabulary, k=n)) for n in (1, 2, 2, 3, 4, 6, 7, 8, 12, 13, 20)]
+    docs = [" ".join(r.choices([*vocabulary, "x", "y", "z"], k=r.randrange(1, 60))) for _ in range(60)] + ["I saw a blue heron there"]
+    expected = set()
+    for d, text in enumerate(docs):
+        words = text.lower().split()
+        for i, item in enumerate(x.split() for x in items):
+            most = max(sum(0 <= at + k < len(words) and words[at + k] == w for k, w in enumerate(item))
+                       for at in range(1 - len(item), len(words)))
+            if 2 * most >= len(item):
+                expected.add((d, i, most))
+    got = contaminated(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_same) for r in got} == expected
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 8, 255, 256, 257, 5000])
 def test_packed_ids_round_trip_and_random_access(n):
     ids = np.random.default_rng(n).integers(0, 2 ** 32, n, dtype=np.uint64).astype(np.uint32) >> np.arange(n) % 33 % 32
