@@ -35,7 +35,7 @@ TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
 ]
 THRESHOLD = 0.8
-BLOCK_WORDS = 64  # blocks overlap by half, so a notice of up to 32 words always lies in one
+BLOCK_WORDS = 64  # at least; blocks overlap by half and are twice as long as the longest template, so each notice lies in one
 
 
 def word_hashes(phrase: str) -> list[int]:
@@ -64,19 +64,20 @@ def known(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, -1)
 
 
-def matching_blocks(ids: np.ndarray, templates: list[list[int]], threshold: float) -> list[tuple[int, int, float]]:
+def matching_blocks(ids: np.ndarray, templates: list[list[int]], threshold: float,
+                    block_words: int = BLOCK_WORDS) -> list[tuple[int, int, float]]:
     """``(template, first word of the block, containment)`` of each block of one text that meets the threshold.
 
     ``ids`` are the text's word numbers (-1: in no template). A template lists its
     distinct words from the rarest to the most frequent.
     """
-    found, step = [], BLOCK_WORDS // 2
+    found, step = [], block_words // 2
     for t, template in enumerate(templates):
         needed = int(np.ceil(threshold * len(template) - 1e-9))
         rare = template[:len(template) - needed + 1]
         near = np.flatnonzero(np.isin(ids, rare)) // step
         for block in sorted({int(b) for b in near} | {int(b) - 1 for b in near if b}):
-            held = set(ids[block * step:block * step + BLOCK_WORDS].tolist())
+            held = set(ids[block * step:block * step + block_words].tolist())
             if len(held) - (-1 in held) < needed:
                 continue
             first = next((i for i, w in enumerate(rare) if w in held), len(template))
@@ -103,6 +104,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     number = {int(h): i for i, h in enumerate(vocabulary)}
     phrase_ids = [([number[h] for h in p], label) for p, label in phrase_words]
     ordered = [sorted({number[h] for h in word_hashes(t)}, key=lambda i: (counts[i], i)) for _, t in templates]
+    block_words = max(BLOCK_WORDS, 2 * max((len(word_hashes(t)) for _, t in templates), default=0))
     rarest = np.unique([w for t in ordered for w in t[:len(t) - int(np.ceil(threshold * len(t) - 1e-9)) + 1]])
 
     def scan(texts: list[bytes]) -> pd.DataFrame:
@@ -129,7 +131,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
         base_labels = [",".join(sorted(x)) for x in labels]
         for text in np.unique(w.text[np.isin(ids, rarest)]).tolist():
             own = ids[w.first[text]:w.first[text] + w.count[text]]
-            for t, _, share in matching_blocks(own, ordered, threshold):
+            for t, _, share in matching_blocks(own, ordered, threshold, block_words):
                 labels[text] = labels[text] | {templates[t][0]}
                 score[text] = max(score[text], share)
         return pd.DataFrame({"n_words": w.count, "n_base": n_base,

@@ -24,7 +24,6 @@ from quillcast.llm.hashing import Spans, chunks, mixed
 
 LENGTH = 200
 GRAM = 100
-POSITION_BITS = np.uint64(28)
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -46,8 +45,9 @@ def stretches(texts: list[bytes], length: int, gram: int) -> pd.DataFrame:
     spans = Spans(data)
     grams = spans.all(gram)
     places = np.arange(len(grams), dtype=np.uint64)
-    smallest = sliding_minimum(grams >> POSITION_BITS << POSITION_BITS | places, length - gram + 1)
-    chosen = (smallest & np.uint64((1 << 28) - 1)).astype(np.int64)
+    bits = np.uint64(max(28, len(data).bit_length()))  # room for every position, however long a text is
+    smallest = sliding_minimum(grams >> bits << bits | places, length - gram + 1)
+    chosen = (smallest & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
     sizes = np.array([len(t) for t in texts])
     begin = np.cumsum(sizes) - sizes
     starts = np.concatenate([np.arange(b, b + n - length + 1) for b, n in zip(begin, sizes) if n >= length]
@@ -91,11 +91,11 @@ def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held.assign(whole=equal, look=not equal)[OUTPUT]
 
 
-OUTPUT = ["doc_id", "first", "last", "whole", "look"]
+OUTPUT = ["doc_id", "mark", "first", "last", "whole", "look"]
 
 
 def repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``(doc_id, first)`` of the rows ``(string, doc_id, first)``, sorted by ``string``, whose string occurs again."""
+    """``(doc_id, mark, first)`` of the rows ``(string, doc_id, mark, first)``, sorted by ``string``, whose string occurs again."""
     held, again = None, False
     for batch in batches:
         if not len(batch):
@@ -105,9 +105,9 @@ def repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         same = np.concatenate([[again], string[1:] == string[:-1]])
         found = rows[same | np.append(same[1:], False)]
         held, again = rows[-1:], bool(same[-1])
-        yield found[found.index != rows.index[-1]][["doc_id", "first"]]
+        yield found[found.index != rows.index[-1]][["doc_id", "mark", "first"]]
     if held is not None and again:
-        yield held[["doc_id", "first"]]
+        yield held[["doc_id", "mark", "first"]]
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -115,53 +115,56 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A string of ``length`` bytes repeats if it starts at any other place of the corpus,
     the same document included; all of its places go, overlaps count, and matches
-    never cross documents. No text counts as an empty one. Rows that share an id are different
-    documents with the same spans to remove; rows without an id are compared as one.
+    never cross documents. No text counts as an empty one. Rows are told apart by their id
+    and a hash of their text, so shared and missing ids do no harm.
     """
     gram = length // 2
     rows = docs.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("mark", F.xxhash64("text"))
+    row = ["doc_id", "mark"]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met: set[bytes] = set()
         for batch in batches:
             new = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
+            for doc_id, mark, text in zip(batch.doc_id, batch.mark, batch.text):
                 raw = text.encode()
-                mark = hashlib.blake2b(raw, digest_size=12).digest()
-                if len(raw) >= length and mark not in met:
-                    met.add(mark)
-                    new.append((doc_id, raw))
-            texts, ids = [t for _, t in new], np.array([i for i, _ in new], np.int64)
+                digest = hashlib.blake2b(raw, digest_size=12).digest()
+                if len(raw) >= length and digest not in met:
+                    met.add(digest)
+                    new.append((doc_id, mark, raw))
+            texts, ids, marks = [t for *_, t in new], np.array([i for i, *_ in new], np.int64), np.array([m for _, m, _ in new], np.int64)
             for a, b in chunks(texts):
                 out = stretches(texts[a:b], length, gram)
-                yield out.assign(doc_id=ids[a:b][out.text])[["bucket", "stretch", "doc_id", "first", "last"]]
+                yield out.assign(doc_id=ids[a:b][out.text], mark=marks[a:b][out.text])[["bucket", "stretch", *row, "first", "last"]]
 
-    places = "doc_id long, first int, last int"
+    places = "doc_id long, mark long, first int, last int"
     refined = stored(rows.mapInPandas(find, f"bucket long, stretch long, {places}")
                      .repartition("bucket").sortWithinPartitions("bucket", "stretch")
                      .mapInPandas(refine, f"{places}, whole boolean, look boolean"), "stretches")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, look in zip(batch.doc_id, batch.text, batch["look"]):
+            for doc_id, mark, text, look in zip(batch.doc_id, batch.mark, batch.text, batch["look"]):
                 spans = Spans(np.frombuffer(text.encode(), np.uint8))
                 first = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in look])
                 first = first[first + length < len(spans.sums)]
-                yield pd.DataFrame({"string": spans.hash(first, first + length).astype(np.int64), "doc_id": doc_id, "first": first})
+                yield pd.DataFrame({"string": spans.hash(first, first + length).astype(np.int64), "doc_id": doc_id, "mark": mark,
+                                    "first": first})
 
-    looks = refined.where("look").groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("look"))
-    single = (rows.join(looks, "doc_id").select("doc_id", "text", "look")
-              .mapInPandas(strings, "string long, doc_id long, first int")
-              .repartition("string").sortWithinPartitions("string").mapInPandas(repeated_strings, "doc_id long, first int"))
+    looks = refined.where("look").groupBy(*row).agg(F.collect_set(F.struct("first", "last")).alias("look"))
+    single = (rows.join(looks, row).select(*row, "text", "look")
+              .mapInPandas(strings, "string long, doc_id long, mark long, first int")
+              .repartition("string").sortWithinPartitions("string").mapInPandas(repeated_strings, "doc_id long, mark long, first int"))
 
     size = F.octet_length(F.encode("text", "UTF-8"))
-    text_id = [F.xxhash64("text").alias("h"), F.crc32(F.encode("text", "UTF-8")).alias("c"), size.alias("n")]
+    text_id = ["mark", F.crc32(F.encode("text", "UTF-8")).alias("c"), size.alias("n")]
     copies = rows.select("doc_id", *text_id).where(F.col("n") >= length)
-    copied = copies.join(copies.groupBy("h", "c", "n").agg(F.count("*").alias("times")).where("times > 1"), ["h", "c", "n"])
-    covers = (refined.where("whole").select("doc_id", "first", "last")
-              .union(single.select("doc_id", "first", F.col("first").alias("last")))
-              .union(copied.select("doc_id", F.lit(0).alias("first"), (F.col("n") - length).alias("last")))
-              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("covers")))
+    copied = copies.join(copies.groupBy("mark", "c", "n").agg(F.count("*").alias("times")).where("times > 1"), ["mark", "c", "n"])
+    covers = (refined.where("whole").select(*row, "first", "last")
+              .union(single.select(*row, "first", F.col("first").alias("last")))
+              .union(copied.select(*row, F.lit(0).alias("first"), (F.col("n") - length).alias("last")))
+              .groupBy(*row).agg(F.collect_list(F.struct("first", "last")).alias("covers")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,7 +183,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             result.insert(0, "doc_id", batch.doc_id.array)
             yield result
 
-    return (rows.join(covers, "doc_id", "left").select("doc_id", "text", "covers")
+    return (rows.join(covers, row, "left").select("doc_id", "text", "covers")
             .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumn("doc_id", F.when(F.col("doc_id") != -1 << 63, F.col("doc_id"))))
 

@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from quillcast.llm.common import labelled_sample, packed, read, unpacked
+from quillcast.llm.common import labelled_sample, read
 from quillcast.llm.hashing import ALPHANUMERIC, Spans, Words, chunks, words
 from quillcast.llm.quality import held_out, training_rows
 
@@ -36,8 +37,8 @@ APART = r"[ .,;:/\-_*]"
 DISGUISED = re.compile(rf"(?<![^\W_])(?:[^\W_]({APART})(?:[\w@$!|+](?:\1)){{2,}}[\w@$!|+](?![^\W_])"
                        rf"|(?=[^\W_]*[^\W\d_]?[\d{SIGNS}]+[^\W\d_])[\w{SIGNS}]*[^\W\d_][\d@$]*"
                        rf"|(?=\w*([^\W\d_])\2\2)\w+)")
-LONGEST_WORD = 40  # characters searched at once; no word beginning reaches further
-OVERLAP = 8  # letters that two searched pieces of a spelled-out run share on either side
+PIECE = 40  # characters searched at once
+OVERLAP = 8  # characters that two searched pieces share on either side
 KEPT_WORDS = 50_000
 LETTERS = 27  # a-z and the border of a word
 
@@ -103,22 +104,28 @@ class Restorer:
         if re.fullmatch(rf"\w(?:{APART}[\w@$!|+])+", written):
             return self.spelled_out(written)
         letters = re.sub(r"(.)\1{2,}", r"\1\1", written.lower())
-        return self.search(letters[:LONGEST_WORD]) + letters[LONGEST_WORD:]
+        return self.in_pieces(letters)
+
+    def in_pieces(self, letters: str, drop: bool = True) -> str:
+        """``search`` over a run of any length: each piece is found together with a few letters around it."""
+        if len(letters) <= PIECE:
+            return self.search(letters, drop)
+        step = PIECE - 2 * OVERLAP
+        return "".join(self.search(letters[max(i - OVERLAP, 0):i + step + OVERLAP], drop, min(i, OVERLAP), step)
+                       for i in range(0, len(letters), step))
 
     def spelled_out(self, written: str) -> str:
         """Letters for the signs of a run of single characters. The separators stay, as words may begin at each."""
         letters = [c.lower()[0] for c in written[::2]]
         if any(map(str.isalpha, letters)) and not all(map(str.isalpha, letters)):
-            step = LONGEST_WORD - 2 * OVERLAP
-            found = ""
-            for i in range(0, len(letters), step):
-                before = min(i, OVERLAP)
-                found += self.search("".join(letters[i - before:i + step + OVERLAP]), drop=False)[before:before + step]
-            letters = list(found)
+            letters = list(self.in_pieces("".join(letters), drop=False))
         return "".join(c + gap for c, gap in zip(letters, [*written[1::2], ""]))
 
-    def search(self, letters: str, drop: bool = True) -> str:
-        """Viterbi search over the last two letters; with ``drop`` a repeated letter may also be left out."""
+    def search(self, letters: str, drop: bool = True, start: int = 0, length: int = PIECE) -> str:
+        """Viterbi search over the last two letters; with ``drop`` a repeated letter may also be left out.
+
+        Returns what ``length`` characters from ``start`` on stand for.
+        """
         best = {(0, 0): (0.0, "")}
         for i, c in enumerate(letters):
             options = STANDS_FOR.get(c, c)
@@ -127,7 +134,7 @@ class Restorer:
                 steps = [(b, text, -1.5, a)] if drop and i and c == letters[i - 1] else []
                 for o in options:
                     k = ord(o) - 96 if "a" <= o <= "z" else 0
-                    steps.append((k, text + o, self.model[a][b][k], b))
+                    steps.append((k, text + o if start <= i < start + length else text, self.model[a][b][k], b))
                 for k, new, gain, previous in steps:
                     if (previous, k) not in after or after[previous, k][0] < score + gain:
                         after[previous, k] = (score + gain, new)
@@ -274,8 +281,8 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``(doc_id, score)`` for every document, higher for texts more likely to have label 1.
+def toxicity_of(docs: DataFrame, labelled: DataFrame) -> Column:
+    """The toxicity score of ``text`` in a row of ``docs``, higher for texts more likely to have label 1.
 
     Up to ``MAX_LABELLED`` rows of ``labelled (text, label)``, picked by a hash of the
     text, train the weights; the character model counts all texts. Without both
@@ -297,15 +304,19 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         line, weights = logistic(strength, label), feature_weights(parts[0] + parts[1], share)
         stems = toxic_stems(texts, label, share)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            score = np.zeros(len(batch))
-            if weights is not None:
-                strength = strongest_words(restorer.texts(batch.text.tolist()), weights, stems)
-                score = 1 / (1 + np.exp(-(line[0] + strength @ line[1:])))
-            yield pd.DataFrame({"doc_id": batch.doc_id, "score": score})
+    @F.pandas_udf(DoubleType())
+    def score(text: pd.Series) -> pd.Series:
+        if weights is None:
+            return pd.Series(np.zeros(len(text)))
+        strength = strongest_words(restorer.texts(text.tolist()), weights, stems)
+        return pd.Series(1 / (1 + np.exp(-(line[0] + strength @ line[1:]))))
+
+    return score(F.coalesce("text", F.lit("")))
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, "doc_id long, score double")
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``(doc_id, score)`` for every row of ``docs``."""
+    return docs.select("doc_id", toxicity_of(docs, labelled).alias("score"))
 
 
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +327,5 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more. Rows that share an id go together; null ids stay."""
-    toxic = score_toxicity(docs, labelled).where(F.col("score") >= threshold).select(F.col("doc_id").alias("bad_id"))
-    return unpacked(packed(docs).join(toxic.distinct(), F.col("row.doc_id") == F.col("bad_id"), "left_anti"))
+    """``docs`` without the rows whose text scores ``threshold`` or more; each row is judged by itself, whatever its id."""
+    return docs.where(toxicity_of(docs, labelled) < threshold)

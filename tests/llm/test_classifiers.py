@@ -29,6 +29,9 @@ def test_disguised_insults_are_scored_like_plain_ones(spark):
     assert min(scores[i] for i in (1, 2, 3, 4, 7)) > 0.3 > max(scores[i] for i in (5, 6, 9001, 9002, 9003))
     kept = without_toxic(docs, labelled)
     assert kept.columns == docs.columns and {1, 2, 3} & {r.doc_id for r in kept.collect()} == set()
+    same_id = spark.createDataFrame([(None, "you blockhead"), (1, "the river"), (1, "a numbskull")], "doc_id long, text string")
+    assert [(r.doc_id, r.text) for r in without_toxic(docs.union(same_id), labelled).where("text IN ('the river', 'a numbskull', 'you blockhead')")
+            .where("doc_id = 1 OR text != 'the river'").collect()] == [(1, "the river")]
     assert score_toxicity(docs.limit(3), labelled.limit(0)).where("score = 0").count() == 3
 
 
@@ -52,6 +55,7 @@ def test_restorer_leaves_plain_text(spark):
     text = sentences(6, 1)[0] + " It's 25% of 1,000 -- fine!"
     assert restorer.texts([text, ""]) == [text.encode(), b""]
     assert restorer.text("br1dg3") == "bridge"
+    assert restorer.text("_".join(["quiet"] * 20 + ["br1dg3"])).endswith("bridge")  # however long the run is
 
 
 def test_quality_follows_similar_texts(spark):
@@ -68,6 +72,15 @@ def test_quality_follows_similar_texts(spark):
     assert score_quality(docs.limit(0), labelled).count() == 0
 
 
+def test_a_long_template_is_found_at_any_place(spark):
+    template = " ".join(f"term{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, "x " * i + template + " y" * 90) for i in range(0, 200, 9)] + [(999, None), (999, None)],
+                                 "doc_id long, text string")
+    rows = scan_licenses(docs, templates=[("own", template)]).collect()
+    assert [r.labels for r in rows] == ["own"] * 23 + ["", ""]
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("text, n_base, first, last, base, labels", [
     ("All rights reserved. Under CC-BY and cc by!", 3, 0, 7, "cc-by,reserved", "cc-by,reserved"),
     ("GNU General\nPublic License", 1, 1, 1, "gpl", "gpl"),

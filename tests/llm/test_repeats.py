@@ -42,11 +42,22 @@ def test_removed_bytes_match_every_string(spark):
     assert remove_repeats(docs.limit(0), 40).count() == 0
 
 
+def test_shared_and_missing_ids_do_no_harm(spark):
+    r = random.Random(9)
+    texts = ["".join(r.choices("abcde", k=n)) for n in (300, 900, 300, 500)]
+    texts += [texts[0][50:200] + texts[3][:30], texts[2], None]
+    ids = [1, 1, None, None, 1, 2, None]
+    got = remove_repeats(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"), 40).collect()
+    expected = brute(list(enumerate(texts)), 40)
+    assert sorted((str(x.doc_id), x.n_bytes, x.n_removed, x.n_spans, bytes(x.kept)) for x in got) == sorted(
+        (str(i), *expected[k]) for k, i in enumerate(ids))
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 7, 1000])
 def test_streams_give_the_same_for_any_batches(size):
     r = np.random.default_rng(6)
     rows = pd.DataFrame({"bucket": np.sort(r.integers(0, 60, 300)), "stretch": r.integers(0, 4, 300)})
-    rows = rows.sort_values(["bucket", "stretch"], ignore_index=True).assign(doc_id=range(300), first=0, last=0)
+    rows = rows.sort_values(["bucket", "stretch"], ignore_index=True).assign(doc_id=range(300), mark=0, first=0, last=0)
     got = pd.concat(refine(rows[i:i + size] for i in range(0, 300, size)))
     times = rows.groupby(["bucket", "stretch"]).doc_id.transform("size")
     assert set(got[got.whole].doc_id) == set(rows[times > 1].doc_id)
