@@ -7,6 +7,8 @@ Buckets with one member are done. The others are refined by the text at later
 offsets: first by the whole stretch of positions that the q-gram stands for, and
 only where stretches differ, position by position with the identifier of the full
 string. Buckets are compared between neighbours of a sorted stream, so none is ever held whole.
+What the texts of one batch settle among themselves is dealt out evenly instead, so a
+passage that stands almost everywhere sends only a few rows a batch to its bucket.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.llm.common import read, stored
+from quillcast.llm.common import read, run_bounds, stored
 from quillcast.llm.hashing import Spans, chunks, mixed
 
 LENGTH = 200
@@ -62,14 +64,38 @@ def stretches(texts: list[bytes], length: int, gram: int) -> pd.DataFrame:
                          "bucket": grams[anchor].astype(np.int64), "stretch": stretch.astype(np.int64)})
 
 
+def settle(found: pd.DataFrame) -> pd.DataFrame:
+    """``found`` stretches with the columns ``settled, whole, look``: what is certain from these rows alone.
+
+    Two of each of a bucket's first two stretches stay open. They show all other rows of the
+    bucket, wherever these are, that it has several stretches and which ones repeat. The
+    rest is settled here and gets buckets of its own, which spread it evenly.
+    """
+    found = found.sort_values(["bucket", "stretch"], kind="stable", ignore_index=True)
+    bucket, stretch = found.bucket.to_numpy(), found.stretch.to_numpy()
+    of_bucket, of_stretch = run_bounds(bucket)[:-1], run_bounds(bucket, stretch)
+    times = np.repeat(np.diff(of_stretch), np.diff(of_stretch))
+    nth = np.arange(len(found)) - np.repeat(of_stretch[:-1], np.diff(of_stretch))
+    number = np.cumsum(nth == 0)
+    other = number - np.repeat(number[of_bucket], np.diff(np.append(of_bucket, len(found)))) >= 2
+    settled = other | (nth >= 2)
+    own = mixed(stretch.astype(np.uint64) + found.mark.to_numpy().astype(np.uint64) + found["first"].to_numpy().astype(np.uint64))
+    return found.assign(bucket=np.where(settled, own.astype(np.int64), bucket), settled=settled,
+                        whole=settled & (times > 1), look=other & (nth == 0))
+
+
 def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From stretches sorted by ``bucket, stretch``: those that repeat as a whole, and those to look at position by position.
 
-    The second kind is one of each different stretch in a bucket that has several.
+    The second kind is one of each different stretch in a bucket that has several. Rows
+    that ``settle`` has decided pass unchanged.
     """
     head, open_head = None, False  # first row of the current bucket, while all its stretches are equal
     held, inside, equal = None, False, False  # the last row, undecided; whether it goes on its bucket and its stretch
     for batch in batches:
+        if batch.settled.any():
+            yield batch[batch.settled][OUTPUT]
+            batch = batch[~batch.settled].reset_index(drop=True)
         if not len(batch):
             continue
         rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
@@ -136,10 +162,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             texts, ids, marks = [t for *_, t in new], np.array([i for i, *_ in new], np.int64), np.array([m for _, m, _ in new], np.int64)
             for a, b in chunks(texts):
                 out = stretches(texts[a:b], length, gram)
-                yield out.assign(doc_id=ids[a:b][out.text], mark=marks[a:b][out.text])[["bucket", "stretch", *row, "first", "last"]]
+                if len(out):
+                    yield settle(out.assign(doc_id=ids[a:b][out.text], mark=marks[a:b][out.text]))[["bucket", "stretch", "settled", *OUTPUT]]
 
     places = "doc_id long, mark long, first int, last int"
-    refined = stored(rows.mapInPandas(find, f"bucket long, stretch long, {places}")
+    refined = stored(rows.mapInPandas(find, f"bucket long, stretch long, settled boolean, {places}, whole boolean, look boolean")
                      .repartition("bucket").sortWithinPartitions("bucket", "stretch")
                      .mapInPandas(refine, f"{places}, whole boolean, look boolean"), "stretches")
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from quillcast.llm.near_duplicates import shared_keys
-from quillcast.llm.repeats import refine, remove_repeats, sliding_minimum
+from quillcast.llm.repeats import refine, remove_repeats, settle, sliding_minimum
 
 
 def brute(rows, length):
@@ -57,7 +57,7 @@ def test_shared_and_missing_ids_do_no_harm(spark):
 def test_streams_give_the_same_for_any_batches(size):
     r = np.random.default_rng(6)
     rows = pd.DataFrame({"bucket": np.sort(r.integers(0, 60, 300)), "stretch": r.integers(0, 4, 300)})
-    rows = rows.sort_values(["bucket", "stretch"], ignore_index=True).assign(doc_id=range(300), mark=0, first=0, last=0)
+    rows = rows.sort_values(["bucket", "stretch"], ignore_index=True).assign(doc_id=range(300), mark=0, first=0, last=0, settled=False)
     got = pd.concat(refine(rows[i:i + size] for i in range(0, 300, size)))
     times = rows.groupby(["bucket", "stretch"]).doc_id.transform("size")
     assert set(got[got.whole].doc_id) == set(rows[times > 1].doc_id)
@@ -76,3 +76,18 @@ def test_sliding_minimum():
     x = np.random.default_rng(7).integers(0, 1000, 97).astype(np.uint64)
     for width in (1, 5, 97):
         assert sliding_minimum(x, width).tolist() == [min(x[i:i + width]) for i in range(97 - width + 1)]
+
+
+def test_a_frequent_bucket_gets_few_rows_of_a_batch_and_loses_none():
+    r = np.random.default_rng(8)
+    rows = pd.DataFrame({"bucket": r.choice([1, 2, 3], 900, p=[.8, .1, .1]), "stretch": r.integers(0, 200, 900) ** 2 // 300})
+    rows["stretch"] += rows.bucket * 1000
+    rows = rows.assign(doc_id=range(900), mark=r.integers(0, 1 << 62, 900), first=0, last=0)
+    sent = pd.concat(settle(rows[i:i + 300]) for i in range(0, 900, 300))
+    assert len(sent) == 900 and (~sent.settled).sum() <= 3 * 3 * 4
+    got = pd.concat(refine(iter([sent.sort_values(["bucket", "stretch"], ignore_index=True)])))
+    alike = rows.groupby(["bucket", "stretch"]).doc_id.transform("size") > 1
+    assert set(got[got.whole].doc_id) | set(got[got["look"]].doc_id) == set(rows.doc_id)
+    assert not set(got[got.whole].doc_id) - set(rows[alike].doc_id)
+    looked = rows[rows.doc_id.isin(got[got["look"]].doc_id)]
+    assert set(looked.stretch) == set(rows.stretch)
