@@ -56,11 +56,6 @@ def iso_date(col: Column | str) -> Column:
     return F.try_to_date(_c(col), "yyyy-MM-dd")
 
 
-def shift_date(col: Column | str, days: int) -> Column:
-    """Move a date by calendar days (negative moves back)."""
-    return F.date_add(_c(col), days)
-
-
 def horizon_days(ds: Column | str, cutoff: Column | str) -> Column:
     """Whole calendar days from the cutoff to ``ds``."""
     return F.datediff(_c(ds), _c(cutoff))

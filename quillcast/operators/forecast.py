@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillcast.operators.frames import between_dates
 from quillcast.session import ensure_importable, task_partitions
 
 EPOCH = pd.Timestamp("1970-01-01")
@@ -345,7 +346,7 @@ def select_cutoffs(series: DataFrame, rule: str = "range", lo: str = "2024-01-01
     from the latest row (``last``)."""
     from quillcast.operators.series import by_ticker
     if rule == "range":
-        c = series.filter(F.col("ds").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).select("ticker", "ds").distinct()
+        c = between_dates(series, "ds", lo, hi).select("ticker", "ds").distinct()
     elif rule == "last":
         r = series.withColumn("_r", F.row_number().over(by_ticker(F.col("ds").desc())))
         c = r.filter(F.col("_r").between(skip + 1, skip + last)).select("ticker", "ds")

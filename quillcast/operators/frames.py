@@ -1,30 +1,21 @@
-"""Small frame operators: projections, date filters, membership, missing values,
-deduplication, unions and the joins that attach actuals and cutoff values.
-
-Each is a thin, declarative wrapper so the planner can push its filters and
-column choices into the scans.
-"""
+"""Steps that many operators share: the series layout, date filters, missing values and unions."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def to_series(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Project to the ``(ticker, ds, y)`` series layout."""
+    """The ``(ticker, ds, y)`` layout that all series operators read."""
     return df.select(F.col(key).alias("ticker"), F.col(time).alias("ds"), F.col(value).alias("y"))
 
 
-def rename(df: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Rename columns by a name map."""
-    return df.withColumnsRenamed(names)
-
-
 def between_dates(df: DataFrame, col: str = "ds", lo: str | None = None, hi: str | None = None) -> DataFrame:
-    """Inclusive date filter; either end may be open."""
+    """Rows from ``lo`` to ``hi``, both included; either end may be open, and one date is found as both ends."""
     c = F.col(col)
     if lo is not None:
         df = df.filter(c >= F.lit(lo).cast("date"))
@@ -33,64 +24,20 @@ def between_dates(df: DataFrame, col: str = "ds", lo: str | None = None, hi: str
     return df
 
 
-def at_dates(df: DataFrame, dates: list[str], col: str = "ds") -> DataFrame:
-    """Rows on one or several dates."""
-    return df.filter(F.col(col).isin([F.lit(d).cast("date") for d in dates]))
-
-
-def filter_members(df: DataFrame, col: str, values: list) -> DataFrame:
-    """Keep rows whose ``col`` is listed."""
-    keys = df.sparkSession.createDataFrame([(v,) for v in values], df.select(col).schema).distinct()
-    return df.join(keys, col, "left_semi")
+def present(field: T.StructField) -> Column:
+    """Whether a column holds a value: neither NULL nor NaN."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return c.isNotNull() & ~F.isnan(c)
+    return c.isNotNull()
 
 
 def rows_with_missing(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Rows with any missing value (NULL, or NaN in floating columns) among ``cols``."""
-    from pyspark.sql import types as T
-    cols = cols or df.columns
-    kinds = {f.name: f.dataType for f in df.schema.fields}
-    conds = [F.col(c).isNull() | (F.isnan(c) if isinstance(kinds[c], (T.DoubleType, T.FloatType)) else F.lit(False))
-             for c in cols]
-    return df.filter(reduce(lambda a, b: a | b, conds))
-
-
-def drop_missing(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Drop rows with any NULL among ``cols``."""
-    return df.dropna(subset=cols)
-
-
-def fill_constant(df: DataFrame, values: dict) -> DataFrame:
-    """Fill NULLs per column with constants (e.g. unmatched case counts with 0)."""
-    return df.fillna(values)
-
-
-def deduplicate(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Project to ``cols`` and keep distinct rows."""
-    return df.select(*cols).distinct()
+    """Rows with a missing value in any of ``cols`` (all columns if not given)."""
+    fields = [f for f in df.schema.fields if cols is None or f.name in cols]
+    return df.filter(~reduce(Column.__and__, map(present, fields)))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping duplicates; missing columns become NULL."""
+    """All rows of the frames, matched by column name; columns that one lacks become NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def attach_actuals(forecast: DataFrame, actuals: DataFrame, keys: tuple[str, ...] = ("ticker", "ds")) -> DataFrame:
-    """Predictions joined to observations on series and date (inner)."""
-    return forecast.join(actuals.select(*keys, "y"), list(keys), "inner")
-
-
-def value_at_cutoff(backtest: DataFrame, series: DataFrame) -> DataFrame:
-    """Each backtest row with the observed value on its cutoff date (NULL when none)."""
-    at = series.select("ticker", F.col("ds").alias("cutoff"), F.col("y").alias("y_cutoff"))
-    return backtest.join(at, ["ticker", "cutoff"], "left")
-
-
-def first_rows(series: DataFrame, n: int = 20) -> DataFrame:
-    """Each ticker's ``n`` earliest rows; ``rn`` is 1 for the earliest."""
-    from quillcast.operators.series import by_ticker
-    return series.withColumn("rn", F.row_number().over(by_ticker())).filter(F.col("rn") <= n)
-
-
-def to_wide(aligned: DataFrame, tickers: list[str], value: str = "y") -> DataFrame:
-    """One row per date and one column per listed ticker, for output only."""
-    return aligned.groupBy("ds").pivot("ticker", sorted(tickers)).agg(F.first(value))

@@ -13,35 +13,27 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quillcast.operators.frames import present, union_all
 from quillcast.session import ensure_importable
 
 
-def _present(field: T.StructField):
-    c = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return c.isNotNull() & ~F.isnan(c)
-    return c.isNotNull()
-
-
 def missing_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, present values, missing share and an any-missing flag.
 
     One aggregation per table computes every column's present count in a single
     scan; ``unpivot`` then turns the wide row into one row per column.
     """
-    out = None
+    profiles = []
     for name, df in tables.items():
         fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("n_rows")] + [F.count_if(_present(f)).alias(f"p{i}") for i, f in enumerate(fields)]
+        aggs = [F.count(F.lit(1)).alias("n_rows")] + [F.count_if(present(f)).alias(f"p{i}") for i, f in enumerate(fields)]
         wide = df.agg(*aggs)
         long = wide.unpivot(["n_rows"], [f"p{i}" for i in range(len(fields))], "slot", "n_present")
         names = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f"p{i}"), F.lit(f.name))])
-        long = long.select(F.lit(name).alias("table_name"), names[F.col("slot")].alias("column_name"),
-                           "n_rows", "n_present")
-        out = long if out is None else out.unionByName(long)
-    return out.select("table_name", "column_name", "n_rows", "n_present",
+        profiles.append(long.select(F.lit(name).alias("table_name"), names[F.col("slot")].alias("column_name"),
+                                    "n_rows", "n_present"))
+    return union_all(profiles).select("table_name", "column_name", "n_rows", "n_present",
                       (1 - F.try_divide(F.col("n_present"), F.col("n_rows"))).alias("missing_share"),
                       (F.col("n_present") < F.col("n_rows")).alias("any_missing"))
 

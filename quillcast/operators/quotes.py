@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import is_weekend, nan_to_null, normalize_ticker, ticker_name
+from quillcast.operators.frames import to_series
 
 KEY = ["ticker", "date"]
 MERGED_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "n_deliveries", "last_ingested_at"]
@@ -94,7 +95,7 @@ def merged_close_series(raw: DataFrame) -> DataFrame:
 
 def clean_closes(merged: DataFrame) -> DataFrame:
     """``(ticker, ds, y)`` with NULL closes removed: the series every forecast reads."""
-    return merged.filter(F.col("close").isNotNull()).select("ticker", F.col("date").alias("ds"), F.col("close").alias("y"))
+    return to_series(merged.filter(F.col("close").isNotNull()), "ticker", "date", "close")
 
 
 def close_prices(merged: DataFrame, tickers: list[str] | None = None, start: str = "2020-01-01",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import direction
+from quillcast.operators.frames import rows_with_missing
 
 SERIES = ["ticker", "ds", "y"]
 
@@ -47,7 +48,7 @@ def align_series(merged_series: DataFrame) -> DataFrame:
 
 def missing_rows(aligned: DataFrame) -> DataFrame:
     """Dates on which any ticker (within its own range) has no value, with those tickers."""
-    return (aligned.filter(F.col("y").isNull()).groupBy("ds")
+    return (rows_with_missing(aligned, ["y"]).groupBy("ds")
             .agg(F.count(F.lit(1)).alias("n_missing"), F.sort_array(F.collect_list("ticker")).alias("missing_tickers")))
 
 

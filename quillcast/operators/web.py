@@ -24,7 +24,14 @@ LISTING_MARK = "archive.php?start="
 ARTICLE_MARK = "article.php?id="
 
 
-class _NewsTableCells(HTMLParser):
+class _PageParser(HTMLParser):
+    """Reads any page to its end: ``<![...`` is a comment up to the next ``>``, as in browsers, and never an error."""
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)
+
+
+class _NewsTableCells(_PageParser):
     """Cells of the ``table_index``-th table (0-based): text and first link per td."""
 
     def __init__(self, table_index: int = 1):
@@ -90,7 +97,7 @@ class _NewsTableCells(HTMLParser):
         return self.cells
 
 
-class _NthElementText(HTMLParser):
+class _NthElementText(_PageParser):
     """Text of the n-th (0-based) element with a tag in document order, nested ones counted."""
 
     def __init__(self, index: int = 3, tag: str = "div"):
@@ -124,11 +131,8 @@ class _NthElementText(HTMLParser):
 
 
 def _parse(parser: HTMLParser, html: str) -> HTMLParser:
-    try:
-        parser.feed(html or "")
-        parser.close()
-    except Exception:
-        pass
+    parser.feed(html or "")
+    parser.close()
     return parser
 
 

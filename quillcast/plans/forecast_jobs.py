@@ -16,6 +16,7 @@ from quillcast.operators import forecast as FC
 from quillcast.operators import news as N
 from quillcast.operators import regressors as R
 from quillcast.operators import series as S
+from quillcast.operators.frames import union_all
 from quillcast.operators.profile import histogram
 from quillcast.plans.inputs import cases, closes, headlines
 from quillcast.session import work_path
@@ -90,12 +91,11 @@ def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-mean forecast errors on the test rows, with and without the current value."""
     split = S.chronological_split(closes(spark, data_dir))
-    out = None
+    variants = []
     for variant, cur in (("with_current", True), ("past_only", False)):
         m = E.forecast_metrics(S.rolling_mean(split, include_current=cur, out="yhat").filter(F.col("split") == "test"))
-        m = m.select("ticker", F.lit(variant).alias("variant"), F.col("n").alias("n_test"), "mae", "pct_mae", "rmse", "bias")
-        out = m if out is None else out.unionByName(m)
-    return out
+        variants.append(m.select("ticker", F.lit(variant).alias("variant"), F.col("n").alias("n_test"), "mae", "pct_mae", "rmse", "bias"))
+    return union_all(variants)
 
 
 def _stand_in_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(acc_sent.select("ticker", F.lit("additive_sentiment").alias("model"), "accuracy"))
             .unionByName(acc_vac.select("ticker", F.lit("additive_sentiment_vaccination").alias("model"), "accuracy"))
             .filter(F.col("ticker") != "ALL"))
-    return rm.unionByName(add).unionByName(sent).unionByName(vac).join(accs, ["ticker", "model"], "left")
+    return union_all([rm, add, sent, vac]).join(accs, ["ticker", "model"], "left")
 
 
 def _regular_cutoffs(series: DataFrame, period_days: int, initial_days: int | None = None,
@@ -319,12 +319,11 @@ def forecast_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest MAE of each setting per ticker over regular cutoffs in the last year; best setting flagged."""
     c = closes(spark, data_dir)
     cut = _regular_cutoffs(c, 30, lookback_days=365)
-    out = None
+    settings = []
     for i, g in enumerate(TUNING_GRID):
         spec = replace(FC.ModelSpec(), changepoint_prior=g["changepoint_prior"], seasonality_prior=g["seasonality_prior"])
-        m = E.forecast_metrics(FC.backtest(c, cut, HORIZON, spec)).select(
+        settings.append(E.forecast_metrics(FC.backtest(c, cut, HORIZON, spec)).select(
             "ticker", F.lit(i).alias("setting"), F.lit(g["changepoint_prior"]).alias("changepoint_prior"),
-            F.lit(g["seasonality_prior"]).alias("seasonality_prior"), "n", "mae", "rmse")
-        out = m if out is None else out.unionByName(m)
+            F.lit(g["seasonality_prior"]).alias("seasonality_prior"), "n", "mae", "rmse"))
     w = Window.partitionBy("ticker").orderBy(F.col("mae").asc_nulls_last(), "setting")
-    return out.withColumn("best", F.row_number().over(w) == 1)
+    return union_all(settings).withColumn("best", F.row_number().over(w) == 1)

@@ -210,11 +210,7 @@ def test_frame_helpers(spark):
     df = spark.createDataFrame([("A", D0, 1.0), ("A", D0 + dt.timedelta(days=1), float("nan")),
                                 ("B", D0, None)], "ticker string, ds date, y double")
     assert FR.rows_with_missing(df).count() == 2
+    assert FR.rows_with_missing(df, ["ticker"]).count() == 0
     assert FR.between_dates(df, lo="2024-01-02").count() == 1
-    assert FR.at_dates(df, ["2024-01-01"]).count() == 2
-    assert FR.filter_members(df, "ticker", ["B"]).count() == 1
-    assert FR.filter_members(df, "ticker", [f"X{i}" for i in range(1500)] + ["A"]).count() == 2
-    assert FR.fill_constant(df, {"y": 0.0}).filter("y IS NULL").count() == 0
-    wide = FR.to_wide(df, ["A", "B"]).orderBy("ds").collect()
-    assert wide[0].A == 1.0 and wide[0].B is None
+    assert FR.between_dates(df, lo="2024-01-01", hi="2024-01-01").count() == 2
     assert FR.union_all([df, df.drop("y")]).count() == 6

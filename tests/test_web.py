@@ -47,3 +47,12 @@ def test_fourth_div_and_latest_fetch(spark):
 def test_archive_urls(spark):
     urls = [r.url for r in web.archive_urls(spark).collect()]
     assert len(urls) == 75 and urls[0].endswith("start=2100") and urls[-1].endswith("start=2988")
+
+
+def test_pages_with_unknown_marked_sections_are_read_to_the_end(spark):
+    listing = LISTING.replace("<td>no link here", "<![foo bar]><![ ><td><![if x]>no link here<![endif]>")
+    pages = _pages(spark, [("http://archive.fxdesk.example/archive.php?start=0", listing),
+                           ("http://archive.fxdesk.example/article.php?id=1", "<![temp x>" + ARTICLE_OK)])
+    assert [c.txt for c in web.listing_cells(pages).orderBy("cell_no").collect()] == [
+        "First & best new", "no link here", "Secondx", "Next »", "Third"]
+    assert str(web.article_dates(pages).first().news_date) == "2021-03-05"
