@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillcast.llm.common import packed, read, unpacked
+from quillcast.llm.common import packed, read, stored, unpacked
 
 #: Every way to take three of five words: no passage with half its words in place can avoid all of them for long.
 MASKS = ("111", "1101", "1011", "11001", "10101", "10011")
@@ -103,12 +103,12 @@ def contaminated(docs: DataFrame, items: DataFrame, masks: tuple[str, ...] = MAS
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat an item. Rows that share an id go together; each without one is judged by its text."""
+    """``docs`` without the documents that repeat an item. Each row is judged by its own text, whatever its id."""
     def own_id(doc_id: str, text: str) -> Column:
-        return F.coalesce(F.col(doc_id), F.xxhash64(F.col(text), F.lit("no id")))
+        return F.xxhash64(doc_id, text)
 
     bad = contaminated(docs.select(own_id("doc_id", "text").alias("doc_id"), "text"), items)
-    bad = bad.select(F.col("doc_id").alias("bad_id")).distinct()
+    bad = stored(bad.select(F.col("doc_id").alias("bad_id")).distinct(), "contaminated")
     return unpacked(packed(docs).join(bad, own_id("row.doc_id", "row.text") == F.col("bad_id"), "left_anti"))
 
 

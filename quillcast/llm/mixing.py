@@ -46,13 +46,14 @@ def poisson_steps(rate: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0,
-                key: str = "doc_id") -> DataFrame:
+                key: str = "doc_id", number: str | None = "copy") -> DataFrame:
     """Every document repeated a Poisson number of times, in an order that is random over the whole table.
 
     A document's count is the inverse of its source's Poisson distribution at a
     number in [0, 1) hashed from ``key``, its text and ``seed``, so any rerun repeats the
-    same documents. ``copy`` numbers the copies from 1. Rows that agree in key and
-    text are repeated alike; a document may be left out or appear several times.
+    same documents. The column ``number`` counts the copies from 1 and replaces an input
+    column of that name; without it, the columns stay those of ``docs``. Rows that agree in
+    key and text are repeated alike; a document may be left out or appear several times.
     """
     # Written first, so that Spark knows the table's size and only moves documents to it if it is large.
     steps = stored(source_rates(docs, weights).select("source", poisson_steps(F.col("rate")).alias("steps")), "source-steps")
@@ -63,7 +64,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
                .where("steps IS NOT NULL")
                .withColumn("times", F.size(F.filter("steps", lambda s: s <= F.col("uniform")))).where("times > 0"))
     copies = counted.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-    return unpacked(copies.orderBy(F.xxhash64(*identity, "copy", F.lit(seed + 1))), "copy")
+    shuffled = copies.orderBy(F.xxhash64(*identity, "copy", F.lit(seed + 1)))
+    return unpacked(shuffled.withColumnRenamed("copy", number), number) if number else unpacked(shuffled)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -390,9 +390,24 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id. Rows without an id stay."""
-    extra = link_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("bad_id")).distinct()
-    return unpacked(packed(docs).join(extra, F.col("row.doc_id") == F.col("bad_id"), "left_anti"))
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id; rows without words stay.
+
+    Rows are told apart by a hash of their id and text. So shared and missing ids do no
+    harm, and of a row that is repeated one stays.
+    """
+    rows = packed(docs).withColumn("own", F.xxhash64("row.doc_id", "row.text"))
+    linked = stored(link_documents(rows.select(F.col("own").alias("doc_id"), "row.text")).where("n_shingles > 0")
+                    .groupBy("component_id", F.col("doc_id").alias("own")).agg(F.count("*").alias("times")), "linked")
+    groups = linked.groupBy("component_id").agg(F.sum("times").alias("n")).where("n > 1").select("component_id")
+    members = stored(linked.join(groups, "component_id", "left_semi"), "members")
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "own", "times")
+    heads = stored(rows.join(members, "own").groupBy("component_id").agg(F.min(order).alias("head")).select("head.own", "head.times"), "heads")
+    extra = stored(members.select("own").join(heads, "own", "left_anti"), "extra")
+    repeated = heads.where("times > 1").select("own")
+    if repeated.isEmpty():
+        return unpacked(rows.join(extra, "own", "left_anti"))
+    single = rows.join(repeated, "own", "left_semi").dropDuplicates(["own"])
+    return unpacked(rows.join(stored(extra.union(repeated), "extra"), "own", "left_anti").union(single))
 
 
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,14 @@ def test_groups_match_all_pairs(spark, monkeypatch, limit):
         assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(
             i for i, (_, c) in expected.items() if i == c)
         assert link_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_or_lack_an_id_are_judged_by_themselves(spark):
+    text = lambda a, n=40: " ".join(f"{a}{i}" for i in range(n))
+    rows = [(1, text("a")), (1, text("b")), (0, text("b") + " end"), (None, text("c")), (None, text("d")), (7, text("d")),
+            (8, text("e")), (8, text("e")), (9, None), (9, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, own string")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    expected = [rows[k] for k in (0, 2, 3, 5, 6, 8, 9, 10)]
+    assert sorted(map(str, [(r.doc_id, r.text) for r in kept.collect()])) == sorted(map(str, expected))
