@@ -6,12 +6,17 @@ halving radii group the vectors into nested nodes. Two nodes whose centres are
 further apart than the threshold allows, plus both covering radii, hold no link, so
 neither do their children. What is left is compared exactly.
 
+Each block is stored once, as one row, and a task reads the blocks that it compares.
+So the disk used grows with the vectors, though the comparisons grow with their square.
+
 Links between many similar vectors are not written out: a task reports how many
 links each vector has, and which vectors its links connect.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,7 @@ THRESHOLD = 0.9
 BLOCK = 2048  # vectors: a pair of blocks needs about 50 MB
 MAX_PIVOTS = 1024
 RADII = (0.125, 0.25, 0.5, 1.0)  # from the leaves up; unit vectors are at most 2 apart
+PARTS = {"ids": np.int64, "copies": np.int64, "vectors": np.float64, "path": np.int64}  # of a block, each in one binary value
 
 
 def unit(embeddings: pd.Series) -> np.ndarray:
@@ -99,7 +105,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     equal vectors are linked. An empty table gives an empty result.
     """
     spark, reach = vectors.sparkSession, float(np.sqrt(2 - 2 * threshold))
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select("vec_id", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
@@ -137,52 +143,69 @@ def link_distinct(vectors: DataFrame, n: int, threshold: float, reach: float) ->
             cell = apart.argmin(axis=1)
             yield batch.assign(cell=cell, apart=apart[np.arange(len(batch)), cell])
 
+    kind = vectors.schema["embedding"].dataType.simpleString()
     placed = stored(vectors.select("id", "copies", "embedding")
-                    .mapInPandas(place, "id long, copies long, embedding array<double>, cell int, apart double"), "cells")
+                    .mapInPandas(place, f"id long, copies long, embedding {kind}, cell int, apart double"), "cells")
     cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("apart").alias("radius")).toPandas()
     near = (distances(pivots[cells.cell], pivots[cells.cell])
             <= reach + cells.radius.to_numpy()[:, None] + cells.radius.to_numpy() + 1e-6)
-    blocks = (-(-cells.n // BLOCK)).to_numpy()
-    first = np.cumsum(blocks) - blocks
-    spark = vectors.sparkSession
-    table = spark.createDataFrame(pd.DataFrame({"cell": cells.cell, "first": first, "blocks": blocks}))
-    partners = spark.createDataFrame(pd.DataFrame(
-        [(int(cells.cell[i]), int(first[j]), int(first[j] + blocks[j] - 1)) for i, j in zip(*np.nonzero(near))],
-        columns=["cell", "low", "high"]))
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        return group.assign(path=nets(unit(group.embedding)).tolist(), row=np.arange(len(group)))
-
-    blocked = (placed.join(F.broadcast(table), "cell")
-               .withColumn("block", F.col("first") + F.pmod(F.xxhash64("id"), F.col("blocks")))
-               .select("id", "copies", "embedding", "cell", "block")
-               .groupBy("block").applyInPandas(build, "id long, copies long, embedding array<double>, cell int, block long, "
-                                                      "path array<long>, row long"))
-    pairs = (blocked.join(F.broadcast(partners), "cell")
-             .withColumn("other", F.explode(F.sequence("low", "high")))
-             .select("id", "copies", "embedding", "path", "row", "block",
-                     F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
-
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        sides = []
-        for block in key:
-            side = group[group.block == block].sort_values("row")
-            sides.append((side.id.to_numpy(), side.copies.to_numpy(), unit(side.embedding), np.stack(side.path.to_numpy())))
-        (a_id, a_n, a, a_path), (b_id, b_n, b, b_path) = sides
-        rows, columns = near_rows(a, a_path, b, b_path, reach)
-        links = linked(a[rows], b[columns], threshold)
-        if key[0] == key[1]:
-            links &= rows[:, None] != columns
-        some, any_of = links.any(axis=1), links.any(axis=0)
-        rows, columns, links = rows[some], columns[any_of], links[some][:, any_of]
-        in_row, in_column = connected(links | (rows[:, None] == columns) if key[0] == key[1] else links)
-        root = a_id[rows]
-        out = [pd.DataFrame({"id": a_id[rows], "links": links @ b_n[columns], "root": root[in_row]})]
-        if key[0] != key[1]:
-            out.append(pd.DataFrame({"id": b_id[columns], "links": links.T @ a_n[rows], "root": root[in_column]}))
-        return pd.concat(out)
-
-    return pairs.groupBy("a", "b").applyInPandas(compare, "id long, links long, root long")
+    near_cells = {int(cell): cells.cell[others].tolist() for cell, others in zip(cells.cell, near)}
+    n_blocks = (-(-cells.n // BLOCK)).to_numpy()
+    table = vectors.sparkSession.createDataFrame(
+        pd.DataFrame({"cell": cells.cell, "first": np.cumsum(n_blocks) - n_blocks, "blocks": n_blocks}))
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        x = unit(group.embedding)
+        cell = int(group.cell.iloc[0])
+        return pd.DataFrame([(int(group.block.iloc[0]), cell, near_cells[cell], *[part.tobytes() for part in (
+            group.id.to_numpy(np.int64), group.copies.to_numpy(np.int64), x, nets(x))])], columns=["block", "cell", "near", *PARTS])
+
+    blocks = stored(placed.join(F.broadcast(table), "cell")
+                    .withColumn("block", F.col("first") + F.pmod(F.xxhash64("id"), F.col("blocks")))
+                    .select("id", "copies", "embedding", "cell", "block").groupBy("block")
+                    .applyInPandas(pack, "block long, cell int, near array<int>, " + ", ".join(f"{p} binary" for p in PARTS)),
+                    "blocks")
+
+    def side(name: str) -> DataFrame:
+        return blocks.select(*[F.col(c).alias(f"{name}_{c}") for c in blocks.columns])
+
+    # Of the two orders of a pair one counts, each as often as the other, so that tasks get equal shares.
+    in_turn = (F.col("a_block") < F.col("b_block")) == ((F.col("a_block") + F.col("b_block")) % 2 == 0)
+    pairs = side("a").join(side("b").hint("shuffle_replicate_nl"), F.array_contains("a_near", F.col("b_cell"))
+                           & ((F.col("a_block") == F.col("b_block")) | in_turn))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.to_dict("records"):
+                same = pair["a_block"] == pair["b_block"]
+                yield from compare_blocks(unpack(pair, "a"), unpack(pair, "b"), same, threshold, reach)
+
+    return (pairs.select("a_block", "b_block", *[f"{side}_{p}" for side in "ab" for p in PARTS])
+            .mapInPandas(compare, "id long, links long, root long"))
+
+
+def unpack(pair: dict, side: str) -> tuple[np.ndarray, ...]:
+    """Ids, copies, unit vectors and net centres of one block of ``pair``."""
+    ids, copies, x, path = (np.frombuffer(pair[f"{side}_{part}"], kind) for part, kind in PARTS.items())
+    return ids, copies, x.reshape(len(ids), -1), path.reshape(len(ids), -1)
+
+
+def compare_blocks(a_side: tuple, b_side: tuple, same: bool, threshold: float, reach: float) -> Iterator[pd.DataFrame]:
+    """``(id, links, root)`` of the vectors that have links between two blocks, or within one."""
+    (a_id, a_n, a, a_path), (b_id, b_n, b, b_path) = a_side, b_side
+    rows, columns = near_rows(a, a_path, b, b_path, reach)
+    links = linked(a[rows], b[columns], threshold)
+    if same:
+        links &= rows[:, None] != columns
+    some, any_of = links.any(axis=1), links.any(axis=0)
+    rows, columns, links = rows[some], columns[any_of], links[some][:, any_of]
+    if not len(rows):
+        return
+    in_row, in_column = connected(links | (rows[:, None] == columns) if same else links)
+    root = a_id[rows]
+    yield pd.DataFrame({"id": a_id[rows], "links": links @ b_n[columns], "root": root[in_row]})
+    if not same:
+        yield pd.DataFrame({"id": b_id[columns], "links": links.T @ a_n[rows], "root": root[in_column]})
 
 
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

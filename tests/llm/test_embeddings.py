@@ -34,3 +34,12 @@ def test_links_match_brute_force(spark, monkeypatch, block):
     assert all(got[i].kept == (got[i].component_id == i) for i in ids)
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
     assert link_vectors(rows.limit(0)).count() == 0
+
+
+def test_comparing_blocks_moves_no_vector(spark, monkeypatch, capsys):
+    monkeypatch.setattr(embeddings, "BLOCK", 10)
+    x = np.random.default_rng(2).normal(size=(200, 8))
+    rows = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "id long, copies long, embedding array<double>")
+    found = embeddings.link_distinct(rows, len(x), 0.9, float(np.sqrt(0.2)))
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
