@@ -57,6 +57,17 @@ def clean_headlines(raw: DataFrame, start: str = NEWS_START) -> tuple[DataFrame,
     return split_dated(clean_from_state(dedupe_state(raw)), start)
 
 
+def headline_texts(raw: DataFrame, start: str = NEWS_START) -> DataFrame:
+    """``news_id, txt, news_date`` of the clean table, reading only the columns these need.
+
+    The smallest id alone, unlike one with its url and site, is found without sorting the texts.
+    """
+    first = F.when(F.count("news_id") == F.count(F.lit(1)), F.min("news_id")).alias("news_id")
+    texts = raw.filter(F.col("txt").isNotNull()).groupBy(_key_hash(), "txt", "date").agg(first)
+    return (texts.select("news_id", clean_text("txt").alias("txt"), parse_day_first("date").alias("news_date"))
+            .where(F.col("news_date") >= F.lit(start).cast("date")))
+
+
 def news_date_audit(raw: DataFrame) -> DataFrame:
     """Raw date texts counted by parse outcome: parsed, invalid or null."""
     outcome = (F.when(F.col("date").isNull(), "null")

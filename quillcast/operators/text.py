@@ -2,22 +2,23 @@
 
 Everything is array arithmetic on one row (``transform``, ``slice``,
 ``posexplode``), so no feature needs a shuffle except the word-vector lookup,
-whose join side (the vocabulary) the planner broadcasts when its size
-statistics allow and otherwise sort-merge joins with adaptive skew splitting.
+which moves each vector once per block of rows that uses it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import token_shape, token_suffix, tokenize
+from quillcast.session import ensure_importable, work_path
 
 # Hash-bucket counts for the four token attributes, as the text models use them.
 ATTRIBUTE_BUCKETS = {"norm": 10000, "prefix": 5000, "suffix": 5000, "shape": 5000}
+POOLED_TOKENS = 1 << 18  # tokens, about, whose vectors one task adds up at once
 
 
 def tokenize_text(df: DataFrame, key: str = "news_id", col: str = "txt") -> DataFrame:
@@ -69,17 +70,41 @@ def limit_length(df: DataFrame, limit: int = 500, col: str = "text") -> DataFram
 
 
 def pooled_vectors(tokens_df: DataFrame, vectors: DataFrame, key: str = "news_id") -> DataFrame:
-    """Element-wise mean of the vectors of each row's tokens (exact, else lower-case lookup)."""
-    toks = tokens_df.select(key, F.posexplode("tokens").alias("pos", "token"))
-    exact = vectors.select(F.col("token").alias("token"), F.col("vector").alias("v1"))
+    """Element-wise mean of the vectors of each row's tokens (exact, else lower-case lookup).
+
+    Rows are stored and taken in blocks of neighbours. A block gets the vector of each of
+    its distinct tokens once, so no vector is moved per token, and no task needs all vectors.
+    """
+    spark = tokens_df.sparkSession
+    ensure_importable(spark)
+    path = work_path(spark, "tokens")
+    tokens_df.select(F.col(key).alias("key"), "tokens").write.parquet(path)
+    rows = spark.read.parquet(path)
+    mean_tokens = rows.agg(F.avg(F.size("tokens"))).first()[0] or 1.0
+    block = F.floor(F.col("_metadata.row_index") / max(1, int(POOLED_TOKENS / max(mean_tokens, 1.0))))
+    rows = rows.select("key", "tokens", F.col("_metadata.file_name").alias("file"), block.alias("block"))
+
+    needed = rows.select(F.col("file").alias("in_file"), F.col("block").alias("in_block"), F.explode("tokens").alias("token")).distinct()
+    exact = vectors.select("token", F.col("vector").alias("v1"))
     lower = vectors.select(F.col("token").alias("_lt"), F.col("vector").alias("v2"))
-    j = (toks.join(exact, "token", "left").withColumn("_lt", F.lower("token"))
-         .join(lower, "_lt", "left").withColumn("v", F.coalesce("v1", "v2")).filter(F.col("v").isNotNull()))
-    dense = j.select(key, array_to_vector(F.transform("v", lambda x: x.cast("double"))).alias("vec"))
-    pooled = dense.groupBy(key).agg(F.count(F.lit(1)).alias("n_found"), Summarizer.mean(F.col("vec")).alias("m"))
-    return (tokens_df.select(key).join(pooled, key, "left")
-            .select(key, F.coalesce("n_found", F.lit(0)).cast("int").alias("n_found"),
-                    F.when(F.col("m").isNotNull(), vector_to_array("m")).alias("vector")))
+    known = (needed.select("token").distinct().join(exact, "token", "left").withColumn("_lt", F.lower("token"))
+             .join(lower, "_lt", "left").select("token", F.coalesce("v1", "v2").alias("vector")).where("vector IS NOT NULL"))
+
+    def pool(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame({"key": texts["key"], "n_found": 0, "vector": None})
+        if not len(texts) or not len(words):
+            return out
+        at = pd.Index(words["token"]).get_indexer(np.concatenate(texts["tokens"].to_numpy()))
+        row = np.repeat(np.arange(len(texts)), texts["tokens"].str.len())[at >= 0]
+        table, at = np.stack(words["vector"].to_numpy()).astype(float), at[at >= 0]
+        n = np.bincount(row, minlength=len(texts))
+        sums = np.column_stack([np.bincount(row, column[at], len(texts)) for column in table.T])
+        means = sums / np.maximum(n, 1)[:, None]
+        return out.assign(n_found=n, vector=[mean if found else None for mean, found in zip(means, n)])
+
+    kind = tokens_df.schema[key].dataType.simpleString()
+    return (rows.groupBy("file", "block").cogroup(needed.join(known, "token").groupBy("in_file", "in_block"))
+            .applyInPandas(pool, f"key {kind}, n_found int, vector array<double>").withColumnRenamed("key", key))
 
 
 def hashed_feature_stages(tokens: str = "tokens", out: str = "features"):

@@ -37,6 +37,11 @@ def headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+def headline_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, texts and days of ``headlines``."""
+    return news.headline_texts(read_table(spark, data_dir, "news_raw"))
+
+
 def cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return continent_daily_cases(read_table(spark, data_dir, "health_daily"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillcast.operators import news, ordering, series, text
-from quillcast.plans.inputs import closes, headlines
+from quillcast.plans.inputs import closes, headline_texts, headlines
 from quillcast.session import work_path
 from quillcast.sources.files import write_csv, write_splits
 from quillcast.sources.tables import read_table
@@ -91,7 +91,7 @@ def corpus_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.tokenize_text(headlines(spark, data_dir))
+    return text.tokenize_text(headline_texts(spark, data_dir))
 
 
 def token_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,16 @@ def test_pooled_vectors_matches_brute_force(spark):
     assert out[2] == (0, None)
 
 
+def test_pooled_vectors_move_no_vector_per_token(spark, monkeypatch, capsys):
+    monkeypatch.setattr(TX, "POOLED_TOKENS", 12, raising=False)
+    vecs = spark.createDataFrame([(f"w{i}", [float(i), 1.0]) for i in range(5)], "token string, vector array<float>")
+    toks = spark.createDataFrame([(i, ["w1", f"W{i % 5}", "w1"]) for i in range(40)], "news_id bigint, tokens array<string>")
+    out = TX.pooled_vectors(toks, vecs)
+    assert {r.news_id: r.vector for r in out.collect()} == {i: [(2 + i % 5) / 3, 1.0] for i in range(40)}
+    out.explain()
+    assert "posexplode" not in capsys.readouterr().out
+
+
 def _brute_auc(gold, scores):
     pos = [s for g, s in zip(gold, scores) if g]
     neg = [s for g, s in zip(gold, scores) if not g]
