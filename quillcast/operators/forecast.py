@@ -16,12 +16,13 @@ coefficient group, so the solution is closed form and deterministic) inside
 the calendar. Fitted parameters form a coefficient table; prediction and the
 component breakdown are Spark SQL array expressions over that table, so
 scoring never leaves the JVM. Backtests refit at every cutoff inside the
-ticker's task, which avoids copying the history once per cutoff.
+ticker's task, from running sums over its history.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -66,7 +67,7 @@ PARAMS_SCHEMA = T.StructType([
 
 # ---------------------------------------------------------------- numpy side
 def _days(ds: pd.Series) -> np.ndarray:
-    return ((pd.to_datetime(ds) - EPOCH) / pd.Timedelta(days=1)).to_numpy(dtype=float)
+    return ((pd.to_datetime(ds, cache=False) - EPOCH) / pd.Timedelta(days=1)).to_numpy(dtype=float)
 
 
 def _fourier(d: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -150,14 +151,83 @@ def fit_series(ds: pd.Series, y: np.ndarray, spec: ModelSpec, regs: np.ndarray |
     return p
 
 
+def fit_growing(d: np.ndarray, y: np.ndarray, ends: np.ndarray, spec: ModelSpec, regs: np.ndarray) -> Iterator[dict | None]:
+    """What ``fit_series`` gives for the first ``end`` rows, for every one of the ascending ``ends``.
+
+    ``d`` holds ascending days. The cross products of all columns are running sums over the
+    rows, so a further fit costs little more than its solution, however long the series is.
+    """
+    span = (d[-1] - d[0]) or 1.0
+    u = (d - d[0]) / span
+    middle, spread = regs.mean(axis=0), regs.std(axis=0)
+    spread[spread == 0] = 1.0
+    yearly, weekly = _fourier(d, YEAR_DAYS, spec.yearly_order), _fourier(d, WEEK_DAYS, spec.weekly_order)
+    base = np.column_stack([np.ones(len(d)), u, yearly, weekly, (regs - middle) / spread])
+    columns = np.column_stack([base, y])
+    sums = np.vstack([np.zeros(columns.shape[1]), np.cumsum(columns, axis=0)])
+    timed = np.vstack([np.zeros(columns.shape[1]), np.cumsum(columns * u[:, None], axis=0)])
+    products, done = np.zeros((columns.shape[1],) * 2), 0
+    for n in ends:
+        products += columns[done:n].T @ columns[done:n]
+        done = n
+        if n < 2:
+            yield None
+            continue
+        span_days = d[n - 1] - d[0]
+        t_span = span_days if span_days > 0 else 1.0
+        y_scale = float(np.max(np.abs(y[:n]))) or 1.0
+        n_hist = int(math.floor(n * spec.changepoint_range))
+        n_cp = max(0, min(spec.n_changepoints, n_hist - 1))
+        at = np.round(np.linspace(0, n_hist - 1, n_cp + 1)).astype(int)[1:] if n_cp else np.empty(0, int)
+        orders = (spec.yearly_order if span_days >= 2 * YEAR_DAYS else 0, spec.weekly_order if span_days >= 2 * WEEK_DAYS else 0)
+        binary = np.isin(regs[:n], (0.0, 1.0)).all(axis=0)
+        constant = (regs[:n] == regs[0]).all(axis=0)
+        mean = np.where(binary, 0.0, np.where(constant, regs[0], regs[:n].mean(axis=0)))
+        std = np.where(binary | constant, 1.0, regs[:n].std(axis=0))
+
+        # The slope changes' products with the other columns, and with each other.
+        c = u[at]
+        bent = timed[n] - timed[at + 1] - c[:, None] * (sums[n] - sums[at + 1])
+        later = np.maximum(at[:, None], at) + 1
+        both = (timed[n, 1] - timed[later, 1] - (c[:, None] + c) * (sums[n, 1] - sums[later, 1])
+                + c[:, None] * c * (sums[n, 0] - sums[later, 0]))
+        first_reg = 2 + yearly.shape[1] + weekly.shape[1]
+        kept = np.concatenate([np.arange(2, 2 + 2 * orders[0]), 2 + yearly.shape[1] + np.arange(2 * orders[1]),
+                               np.arange(first_reg, base.shape[1])]).astype(int)
+        trend = np.arange(2)
+        left = np.block([[products[np.ix_(trend, trend)], bent[:, trend].T, products[np.ix_(trend, kept)]],
+                         [bent[:, trend], both, bent[:, kept]],
+                         [products[np.ix_(kept, trend)], bent[:, kept].T, products[np.ix_(kept, kept)]]])
+        right = np.concatenate([products[trend, -1], bent[:, -1], products[kept, -1]]) / y_scale
+
+        # From columns over the whole series to those scaled by the first n rows.
+        scaled = np.eye(len(right))
+        scaled[range(1, 2 + n_cp), range(1, 2 + n_cp)] = span / t_span
+        of_regs = np.arange(len(right) - regs.shape[1], len(right))
+        scaled[of_regs, of_regs], scaled[0, of_regs] = spread / std, (middle - mean) / std
+        prior = np.concatenate([[1e3, 1e3], np.full(n_cp, spec.changepoint_prior), np.full(2 * sum(orders), spec.seasonality_prior),
+                                np.full(regs.shape[1], spec.regressor_prior)])
+        beta = np.linalg.solve(scaled.T @ left @ scaled + np.diag((spec.noise_scale / prior) ** 2), scaled.T @ right)
+        own = scaled @ beta
+        fitted = base[:n, :2] @ own[:2] + np.maximum(u[:n, None] - c, 0.0) @ own[2:2 + n_cp] + base[:n, kept] @ own[2 + n_cp:]
+        yield {"t0_days": float(d[0]), "t_span": float(t_span), "changepoints": c * span / t_span, "yearly_order": orders[0],
+               "weekly_order": orders[1], "reg_mean": mean, "reg_std": std, "n_train": n, "y_scale": y_scale, "beta": beta,
+               "sigma": float(np.sqrt(np.mean((y[:n] / y_scale - fitted) ** 2))),
+               "mean_abs_delta": float(np.mean(np.abs(beta[2:2 + n_cp]))) if n_cp else 0.0}
+
+
 def predict_series(p: dict, ds: pd.Series, spec: ModelSpec, regs: np.ndarray | None = None) -> pd.DataFrame:
     """yhat and its interval for the given dates."""
-    d = _days(ds)
+    return pd.DataFrame(dict(zip(("yhat", "yhat_lower", "yhat_upper"), predict_days(p, _days(ds), spec, regs))))
+
+
+def predict_days(p: dict, d: np.ndarray, spec: ModelSpec, regs: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """yhat and its bounds for days since 1970."""
     X = _design(d, p, regs)
     yhat = X @ np.asarray(p["beta"]) * p["y_scale"]
     t = (d - p["t0_days"]) / p["t_span"]
     half = _z(spec.interval_width) * p["y_scale"] * np.sqrt(p["sigma"] ** 2 + (p["mean_abs_delta"] * np.maximum(t - 1.0, 0.0)) ** 2)
-    return pd.DataFrame({"yhat": yhat, "yhat_lower": yhat - half, "yhat_upper": yhat + half})
+    return yhat, yhat - half, yhat + half
 
 
 def _z(width: float) -> float:
@@ -268,25 +338,22 @@ def backtest(series: DataFrame, cutoffs: DataFrame, horizon_days: int = 14, spec
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.dropna(subset=["y", *regs]).sort_values("ds", kind="stable").reset_index(drop=True)
-        ds = pd.to_datetime(pdf["ds"])
+        names = ["ticker", "cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper"]
+        if not pdf["is_cutoff"].any():
+            return pd.DataFrame(columns=names)
+        d, y, x = _days(pdf["ds"]), pdf["y"].to_numpy(dtype=float), pdf[list(regs)].to_numpy(dtype=float)
+        cuts = d[pdf["is_cutoff"].to_numpy()]
+        ends, stops = np.searchsorted(d, cuts, "right"), np.searchsorted(d, cuts + horizon_days, "right")
+        ahead = stops > ends
         out = []
-        for cut in ds[pdf["is_cutoff"].to_numpy()]:
-            train = pdf[ds <= cut]
-            test_mask = (ds > cut) & (ds <= cut + pd.Timedelta(days=horizon_days))
-            if not test_mask.any():
-                continue
-            p = fit_series(train["ds"], train["y"].to_numpy(), spec, train[list(regs)].to_numpy() if regs else None)
-            if p is None:
-                continue
-            test = pdf[test_mask]
-            pr = predict_series(p, test["ds"], spec, test[list(regs)].to_numpy() if regs else None)
-            out.append(pd.DataFrame({"ticker": test["ticker"].to_numpy(), "cutoff": cut.date(),
-                                     "ds": test["ds"].to_numpy(), "y": test["y"].to_numpy(),
-                                     "yhat": pr["yhat"].to_numpy(), "yhat_lower": pr["yhat_lower"].to_numpy(),
-                                     "yhat_upper": pr["yhat_upper"].to_numpy()}))
+        for end, stop, p in zip(ends[ahead], stops[ahead], fit_growing(d, y, ends[ahead], spec, x)):
+            if p is not None:
+                out.append((np.full(stop - end, end - 1), np.arange(end, stop), *predict_days(p, d[end:stop], spec, x[end:stop])))
         if not out:
-            return pd.DataFrame(columns=["ticker", "cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper"])
-        return pd.concat(out, ignore_index=True)
+            return pd.DataFrame(columns=names)
+        cut, at, *predicted = map(np.concatenate, zip(*out))
+        ds = pdf["ds"].to_numpy()
+        return pd.DataFrame(dict(zip(names, (pdf["ticker"].iloc[0], ds[cut], ds[at], y[at], *predicted))))
 
     data = data.repartition(task_partitions(series.sparkSession), "ticker")
     return data.groupBy("ticker").applyInPandas(run, BACKTEST_SCHEMA)

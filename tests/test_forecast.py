@@ -99,3 +99,25 @@ def test_backtest_metrics_match_pandas(spark):
     assert got["horizon_days"].tolist() == exp["h"].tolist()
     assert got["n"].tolist() == exp["n"].tolist()
     assert np.allclose(got["mae"], exp["mae"]) and np.allclose(got["coverage"], exp["coverage"])
+
+
+def test_growing_fits_equal_single_fits_and_read_each_row_once(monkeypatch):
+    r = np.random.default_rng(5)
+    n = 1500
+    ds = pd.Series(pd.bdate_range("2018-01-01", periods=n))
+    y = 50 + np.cumsum(r.normal(size=n))
+    regs = np.column_stack([r.normal(3, 2, n), r.integers(0, 2, n), np.r_[np.full(900, 0.1), r.normal(size=n - 900)]])
+    spec = FC.ModelSpec(regressors=("a", "b", "c"))
+    ends = np.array([1, 2, 5, 30, 400, 700, 1000, 1499])
+    design_rows = []
+    fourier = FC._fourier
+    monkeypatch.setattr(FC, "_fourier", lambda d, *a: design_rows.append(len(d)) or fourier(d, *a))
+    got = list(FC.fit_growing(FC._days(ds), y, ends, spec, regs))
+    assert design_rows == [n, n]
+    assert got[0] is None
+    for end, p in zip(ends[1:], got[1:]):
+        one = FC.fit_series(ds[:end], y[:end], spec, regs[:end])
+        ahead = slice(end - 1, end)
+        a, b = (FC.predict_series(q, ds[ahead], spec, regs[ahead]) for q in (p, one))
+        assert np.allclose(a, b, rtol=1e-7), end
+        assert np.isclose(p["sigma"], one["sigma"], rtol=1e-6, atol=1e-9)
