@@ -31,10 +31,12 @@ from quillcast.operators.text import hashed_feature_stages
 from quillcast.session import task_partitions
 
 _TOKENS_SQL = ("SELECT *, regexp_extract_all(coalesce(__COL__, ''), r'" + TOKEN_PATTERN + "', 0) AS _tokens FROM __THIS__")
+# Shapes are taken of all tokens at once, joined by blanks, which no token holds: one call per text instead of one per token.
 _ATTRS_SQL = ("SELECT *, transform(_tokens, x -> lower(x)) AS _norm, transform(_tokens, x -> substring(x, 1, 1)) AS _prefix, "
               "transform(_tokens, x -> CASE WHEN length(x) <= 3 THEN x ELSE substring(x, -3, 3) END) AS _suffix, "
-              "transform(_tokens, x -> regexp_replace(regexp_replace(regexp_replace(regexp_replace(x, r'\\p{Lu}', 'X'), "
-              "r'\\p{Ll}', 'x'), r'\\p{Nd}', 'd'), r'(.)\\1{4,}', '$1$1$1$1')) AS _shape FROM __THIS__")
+              "CASE WHEN size(_tokens) = 0 THEN _tokens ELSE split(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+              "array_join(_tokens, ' '), r'\\p{Lu}', 'X'), r'\\p{Ll}', 'x'), r'\\p{Nd}', 'd'), r'(.)\\1{4,}', '$1$1$1$1'), ' ') END "
+              "AS _shape FROM __THIS__")
 
 
 def text_pipeline(text_col: str = "text", label_col: str = "label", reg_param: float = 0.01,

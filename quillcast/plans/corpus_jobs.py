@@ -11,7 +11,7 @@ from quillcast.operators import corpus as C
 from quillcast.operators import evaluation as E
 from quillcast.operators import text
 from quillcast.operators.classify import BayesGrid, MultiLabelBayes, score_text, train_text_classifier
-from quillcast.plans.inputs import categories, headlines
+from quillcast.plans.inputs import categories, headline_texts
 from quillcast.session import work_path
 from quillcast.sources.files import write_corpus, write_metrics, write_splits
 from quillcast.sources.tables import read_table
@@ -183,7 +183,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every clean headline with the saved sentiment model (trained on first use)."""
     root = saved_sentiment_model(spark, data_dir)
-    scored = score_text(PipelineModel.load(f"{root}/model"), headlines(spark, data_dir), "txt", SENTIMENT_NAMES,
+    scored = score_text(PipelineModel.load(f"{root}/model"), headline_texts(spark, data_dir), "txt", SENTIMENT_NAMES,
                         ["news_id", "news_date"])
     return scored.select("news_id", "news_date", F.col("label").alias("sentiment"), F.col("label_id").alias("sentiment_id"),
                          *[F.element_at("scores", i + 1).alias(f"score_{n}") for i, n in enumerate(SENTIMENT_NAMES)])

@@ -133,3 +133,27 @@ def test_roc_auc_with_many_distinct_scores(spark):
     diff = pos[:, None] - neg[None, :]
     exp = ((diff > 0).sum() + 0.5 * (diff == 0).sum()) / (len(pos) * len(neg))
     assert got["a"] == pytest.approx(exp, rel=1e-12)
+
+
+def test_headline_texts_are_found_without_sorting(spark, capsys):
+    from quillcast.operators import news
+    # Headlines made up for the test.
+    rows = [(3, "a\nb", "u3", "01-02-2021", "s"), (2, "a\nb", "u2", "01-02-2021", "s"), (4, "c", "u4", "soon", "s"),
+            (5, "c", "u5", "01-02-2019", "s"), (None, "d", "u6", "02-02-2021", "s"), (7, "d", "u7", "02-02-2021", "s")]
+    raw = spark.createDataFrame(rows, "news_id long, txt string, url string, date string, site string")
+    texts = news.headline_texts(raw)
+    clean = news.clean_headlines(raw)[0].select("news_id", "txt", "news_date")
+    assert set(texts.collect()) == set(clean.collect()) and texts.count() == 2
+    texts.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_saved_models_take_the_same_token_shapes(spark):
+    from quillcast.functions.columns import token_shape, tokenize
+    from quillcast.operators import classify
+    texts = spark.createDataFrame([("EUR/USD  gaaaaains 123456 !!!!!! Été ǅ \U0001f600x",), ("",), (" \n",), (None,)], "text string")
+    tokens = texts.select("text", tokenize("text").alias("_tokens"))
+    tokens.createOrReplaceTempView("tokens_of_texts")
+    got = spark.sql(classify._ATTRS_SQL.replace("__THIS__", "tokens_of_texts")).select("text", "_shape").collect()
+    want = tokens.select("text", F.transform("_tokens", lambda t: token_shape(t))).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
