@@ -17,7 +17,11 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
@@ -25,10 +29,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillcast.functions.columns import TOKEN_PATTERN, top_label, tokenize
-from quillcast.operators.text import hashed_feature_stages
-from quillcast.session import task_partitions
+from quillcast.operators.text import feature_positions, hashed_feature_stages
+from quillcast.session import ensure_importable, task_partitions
 
 _TOKENS_SQL = ("SELECT *, regexp_extract_all(coalesce(__COL__, ''), r'" + TOKEN_PATTERN + "', 0) AS _tokens FROM __THIS__")
 # Shapes are taken of all tokens at once, joined by blanks, which no token holds: one call per text instead of one per token.
@@ -57,10 +62,30 @@ def train_text_classifier(train: DataFrame, text_col: str, label_col: str, reg_p
 
 
 def score_text(model: PipelineModel, df: DataFrame, text_col: str, categories: list[str], keep: list[str]) -> DataFrame:
-    """Per-category probabilities, the top category (earliest id wins ties) and its id."""
-    scored = model.transform(df.select(*keep, F.col(text_col).alias("text")))
-    probs = vector_to_array("probability")
-    out = scored.select(*keep, probs.alias("scores"))
+    """Per-category probabilities, the top category (earliest id wins ties) and its id.
+
+    The model is linear, so a text's score is the sum of its tokens' weights. These are looked
+    up once per distinct token of a batch, and a larger model costs no more than a small one.
+    """
+    ensure_importable(df.sparkSession)
+    weights = model.stages[-1].coefficientMatrix.toArray().T
+    intercepts = model.stages[-1].interceptVector.toArray()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weigh = lru_cache(1 << 16)(lambda token: weights[feature_positions(token)].sum(axis=0))
+        for batch in batches:
+            texts = batch.column(len(keep))
+            tokens = texts.flatten().dictionary_encode()
+            table = np.array([weigh(t) for t in tokens.dictionary.to_pylist()]).reshape(-1, len(intercepts))
+            row, at = np.repeat(np.arange(len(texts)), texts.value_lengths()), tokens.indices.to_numpy()
+            margins = intercepts + np.column_stack([np.bincount(row, column[at], len(texts)) for column in table.T])
+            odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+            probs = pa.array((odds / odds.sum(axis=1, keepdims=True)).ravel())
+            ends = np.arange(len(texts) + 1, dtype=np.int32) * np.int32(len(intercepts))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(ends, probs)], [*keep, "scores"])
+
+    texts = df.select(*keep, tokenize(text_col).alias("_tokens"))
+    out = texts.mapInArrow(score, T.StructType([*texts.schema.fields[:-1], T.StructField("scores", T.ArrayType(T.DoubleType()))]))
     names = F.array(*[F.lit(c) for c in categories])
     best = top_label("scores")
     return out.withColumn("label_id", (best - 1).cast("int")).withColumn("label", F.element_at(names, best))

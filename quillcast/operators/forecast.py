@@ -71,13 +71,8 @@ def _days(ds: pd.Series) -> np.ndarray:
 
 
 def _fourier(d: np.ndarray, period: float, order: int) -> np.ndarray:
-    if order <= 0:
-        return np.zeros((len(d), 0))
-    cols = []
-    for k in range(1, order + 1):
-        a = 2.0 * math.pi * k * d / period
-        cols += [np.sin(a), np.cos(a)]
-    return np.column_stack(cols)
+    a = 2.0 * math.pi * np.arange(1, order + 1) * d[:, None] / period
+    return np.stack([np.sin(a), np.cos(a)], axis=2).reshape(len(d), 2 * order)
 
 
 def _design(d: np.ndarray, p: dict, regs: np.ndarray | None) -> np.ndarray:
@@ -167,6 +162,9 @@ def fit_growing(d: np.ndarray, y: np.ndarray, ends: np.ndarray, spec: ModelSpec,
     sums = np.vstack([np.zeros(columns.shape[1]), np.cumsum(columns, axis=0)])
     timed = np.vstack([np.zeros(columns.shape[1]), np.cumsum(columns * u[:, None], axis=0)])
     products, done = np.zeros((columns.shape[1],) * 2), 0
+    largest, by_reg = np.maximum.accumulate(np.abs(y)), np.ascontiguousarray(regs.T)
+    all_binary = np.logical_and.accumulate(np.isin(by_reg, (0.0, 1.0)), axis=1)
+    all_equal = np.logical_and.accumulate(by_reg == by_reg[:, :1], axis=1)
     for n in ends:
         products += columns[done:n].T @ columns[done:n]
         done = n
@@ -175,15 +173,14 @@ def fit_growing(d: np.ndarray, y: np.ndarray, ends: np.ndarray, spec: ModelSpec,
             continue
         span_days = d[n - 1] - d[0]
         t_span = span_days if span_days > 0 else 1.0
-        y_scale = float(np.max(np.abs(y[:n]))) or 1.0
+        y_scale = float(largest[n - 1]) or 1.0
         n_hist = int(math.floor(n * spec.changepoint_range))
         n_cp = max(0, min(spec.n_changepoints, n_hist - 1))
         at = np.round(np.linspace(0, n_hist - 1, n_cp + 1)).astype(int)[1:] if n_cp else np.empty(0, int)
         orders = (spec.yearly_order if span_days >= 2 * YEAR_DAYS else 0, spec.weekly_order if span_days >= 2 * WEEK_DAYS else 0)
-        binary = np.isin(regs[:n], (0.0, 1.0)).all(axis=0)
-        constant = (regs[:n] == regs[0]).all(axis=0)
-        mean = np.where(binary, 0.0, np.where(constant, regs[0], regs[:n].mean(axis=0)))
-        std = np.where(binary | constant, 1.0, regs[:n].std(axis=0))
+        binary, constant = all_binary[:, n - 1], all_equal[:, n - 1]
+        mean = np.where(binary, 0.0, np.where(constant, regs[0], by_reg[:, :n].mean(axis=1)))
+        std = np.where(binary | constant, 1.0, by_reg[:, :n].std(axis=1))
 
         # The slope changes' products with the other columns, and with each other.
         c = u[at]
@@ -209,7 +206,11 @@ def fit_growing(d: np.ndarray, y: np.ndarray, ends: np.ndarray, spec: ModelSpec,
                                 np.full(regs.shape[1], spec.regressor_prior)])
         beta = np.linalg.solve(scaled.T @ left @ scaled + np.diag((spec.noise_scale / prior) ** 2), scaled.T @ right)
         own = scaled @ beta
-        fitted = base[:n, :2] @ own[:2] + np.maximum(u[:n, None] - c, 0.0) @ own[2:2 + n_cp] + base[:n, kept] @ own[2 + n_cp:]
+        # The trend is straight between its bends, so only those are computed.
+        bends, others = np.concatenate([u[:1], c, u[n - 1:n]]), np.zeros(base.shape[1])
+        others[kept] = own[2 + n_cp:]
+        trend_at = own[0] + own[1] * bends + np.maximum(bends[:, None] - c, 0.0) @ own[2:2 + n_cp]
+        fitted = np.interp(u[:n], bends, trend_at) + base[:n] @ others
         yield {"t0_days": float(d[0]), "t_span": float(t_span), "changepoints": c * span / t_span, "yearly_order": orders[0],
                "weekly_order": orders[1], "reg_mean": mean, "reg_std": std, "n_train": n, "y_scale": y_scale, "beta": beta,
                "sigma": float(np.sqrt(np.mean((y[:n] / y_scale - fitted) ** 2))),
@@ -293,7 +294,8 @@ def predict(params: DataFrame, frame: DataFrame, spec: ModelSpec = ModelSpec(),
     ``frame`` has ``ticker, ds`` plus any regressor columns the model uses.
     """
     parts = _feature_parts(tuple(spec.regressors))
-    j = frame.join(params, "ticker", "inner")
+    # Few bytes but much arithmetic a row: without a set number of partitions they would meet in very few tasks.
+    j = frame.repartition(task_partitions(frame.sparkSession), "ticker").join(params, "ticker", "inner")
     n_trend = F.size("changepoints") + 2
     n_year = 2 * F.col("yearly_order")
     n_week = 2 * F.col("weekly_order")

@@ -7,6 +7,9 @@ which moves each vector once per block of rows that uses it.
 
 from __future__ import annotations
 
+import re
+from unicodedata import category
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -115,6 +118,34 @@ def hashed_feature_stages(tokens: str = "tokens", out: str = "features"):
     return {f"_{a}": c for a, c in attrs.items()}, stages
 
 
+def murmur3(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 (32 bits, signed), which ``HashingTF`` documents as its hash."""
+    mask, h = 0xFFFFFFFF, seed
+    for i in range(0, len(data), 4):
+        part = data[i:i + 4]
+        k = int.from_bytes(part, "little") * 0xCC9E2D51 & mask
+        h ^= (k << 15 | k >> 17) * 0x1B873593 & mask
+        if len(part) == 4:
+            h = ((h << 13 | h >> 19) & mask) * 5 + 0xE6546B64 & mask
+    h ^= len(data)
+    h = (h ^ h >> 16) * 0x85EBCA6B & mask
+    h = (h ^ h >> 13) * 0xC2B2AE35 & mask
+    h ^= h >> 16
+    return h - (h >> 31 << 32)
+
+
+def feature_positions(token: str) -> list[int]:
+    """Where the stages of ``hashed_feature_stages`` count a token: one position per attribute in their joined vector."""
+    mapped = "".join({"Lu": "X", "Ll": "x", "Nd": "d"}.get(category(c), c) for c in token)
+    attributes = {"norm": token.lower(), "prefix": token[:1], "suffix": token[-3:],
+                  "shape": re.sub(r"(.)\1{4,}", r"\1\1\1\1", mapped)}
+    positions, start = [], 0
+    for name, buckets in ATTRIBUTE_BUCKETS.items():
+        positions.append(start + murmur3(attributes[name].encode()) % buckets)
+        start += buckets
+    return positions
+
+
 def hashed_features(tokens_df: DataFrame, key: str = "news_id") -> DataFrame:
     """Sparse count vector per row over hashed norm, prefix, suffix and shape buckets."""
     cols, stages = hashed_feature_stages()

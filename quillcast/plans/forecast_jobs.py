@@ -32,6 +32,13 @@ def _store_params(spark: SparkSession, params: DataFrame, name: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def _store_series(spark: SparkSession, series: DataFrame, name: str) -> DataFrame:
+    """A series written once and read back, for jobs that fit, test and compare it: its raw rows are merged only once."""
+    path = f"{work_path(spark, name)}/series"
+    series.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ fits
 def fit_additive(spark: SparkSession, data_dir: str, holdout: bool = False) -> DataFrame:
     """Per-ticker trend and seasonality parameters fitted on all rows; with ``holdout`` on the first 70% only."""
@@ -70,6 +77,7 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ holdout
 def _holdout_additive(split: DataFrame, spec: FC.ModelSpec, name: str) -> DataFrame:
     spark = split.sparkSession
+    split = _store_series(spark, split, f"{name}_split")
     params = _store_params(spark, FC.fit_additive(split.filter(F.col("split") == "train"), spec), name)
     pred = FC.predict(params, split.filter(F.col("split") == "test"), spec)
     return pred
@@ -174,18 +182,21 @@ def daily_sentiment(spark: SparkSession, data_dir: str, relevant_only: bool = Fa
     return s.groupBy(F.col("news_date").alias("ds")).agg(F.avg("sentiment_id").alias("sentiment"))
 
 
-def _sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sentiment_series(spark: SparkSession, data_dir: str, series: DataFrame | None = None) -> DataFrame:
     """Closes on days with headlines, with the day's mean sentiment (an inner join: days without headlines drop out).
 
-    The daily means are written once and read back, so headlines are scored once per job.
+    ``series`` holds the closes if the job has them already. Headlines are scored once per job.
     """
-    return closes(spark, data_dir).join(_store_params(spark, daily_sentiment(spark, data_dir), "daily_sentiment"), "ds", "inner")
+    daily = _store_params(spark, daily_sentiment(spark, data_dir), "daily_sentiment")
+    series = closes(spark, data_dir) if series is None else series
+    return _store_series(spark, series.join(daily, "ds", "inner"), "sentiment_series")
 
 
 def _with_vaccination(spark: SparkSession, data_dir: str, sentiment_series: DataFrame) -> DataFrame:
     """The sentiment series with the member countries' mean vaccination rate, complete rows only."""
     vac = R.member_vaccination_mean(read_table(spark, data_dir, "health_daily")).select("ds", "vaccination_rate")
-    return sentiment_series.join(vac, "ds", "inner").dropna(subset=["sentiment", "vaccination_rate"])
+    complete = sentiment_series.join(vac, "ds", "inner").dropna(subset=["sentiment", "vaccination_rate"])
+    return _store_series(spark, complete, "vaccination_series")
 
 
 def sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,11 +270,11 @@ def regressor_efficacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout errors per model and ticker, with backtest direction accuracy where one exists."""
-    c = closes(spark, data_dir)
+    c = _store_series(spark, closes(spark, data_dir), "closes")
     split = S.chronological_split(c)
     rm = _metrics_as(S.rolling_mean(split, out="yhat").filter(F.col("split") == "test"), "rolling_mean")
     add = _metrics_as(_holdout_additive(split, FC.ModelSpec(), "compare_additive"), "additive")
-    sent_series = _sentiment_series(spark, data_dir)
+    sent_series = _sentiment_series(spark, data_dir, c)
     sspec = FC.ModelSpec(regressors=("sentiment",))
     sent = _metrics_as(_holdout_additive(S.chronological_split(sent_series), sspec, "compare_sentiment"), "additive_sentiment")
     acc_add = E.direction_accuracy(_score_backtest(spark, "compare_additive_bt", c, FC.select_cutoffs(c, "range"), FC.ModelSpec()))

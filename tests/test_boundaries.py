@@ -77,6 +77,17 @@ def test_a_changed_sentence_file_gets_a_new_model_key(spark, tmp_run):
     assert len(keys) == 2
 
 
+def test_a_series_with_regressors_is_joined_once(spark, tmp_run):
+    day = dt.date(2024, 1, 2)
+    spark.createDataFrame([("AAA", "Europe", "Aland", day, 1.0, 20.0)], SCHEMAS["health_daily"]).write.parquet(
+        f"{tmp_run}/health_daily.parquet")
+    series = spark.createDataFrame([("ABCXYZ=X", day, 1.5, 2.0), ("ABCXYZ=X", day, 1.5, None)],
+                                   "ticker string, ds date, y double, sentiment double")
+    joined = forecast_jobs._with_vaccination(spark, tmp_run, series)
+    assert [tuple(r) for r in joined.select("ticker", "y", "sentiment", "vaccination_rate").collect()] == [("ABCXYZ=X", 1.5, 2.0, 20.0)]
+    assert not [f for f in joined.inputFiles() if "health_daily" in f]
+
+
 def test_all_four_models_are_compared(spark):
     rows = forecast_jobs.compare_models(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
     by = {}

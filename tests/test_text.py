@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from quillcast.functions.columns import tokenize
@@ -117,6 +118,18 @@ def test_text_classifier_beats_majority(spark):
     assert acc > 0.9
 
 
+def test_summed_token_weights_are_the_models_scores(spark):
+    # Texts made up for the test: tokens of every length up to nine bytes, long runs, other scripts, an empty and a missing text.
+    texts = ["a ab abc abcd abcde abcdef", "EURUSD2024 gaaaaains!!!!!! 1.05", "ΟΔΟΣ İstanbul ǅ 東東東東東東 😀 ½ café", "٣٤٥ _x_ a\u0301", "", None]
+    df = spark.createDataFrame([(i, t, i % 3) for i, t in enumerate(texts * 3)], "r int, words string, gold int")
+    model = train_text_classifier(df, "words", "gold")
+    expected = model.transform(df.select("r", F.col("words").alias("text"))).select("r", vector_to_array("probability").alias("p"))
+    scored = score_text(model, df, "words", ["a", "b", "c"], ["r"])
+    for r in scored.join(expected, "r").collect():
+        assert r.scores == pytest.approx(r.p, abs=1e-12)
+    assert scored.count() == len(texts) * 3 and "UDF(" not in scored._jdf.queryExecution().toString()
+
+
 def test_roc_auc_with_many_distinct_scores(spark):
     rng = np.random.default_rng(11)
     rows = []
